@@ -92,3 +92,16 @@ def heavy_lanes(df: DataFrame, share: float = 0.01) -> DataFrame:
         .filter(F.col("orders_estimate") >= F.lit(share) * F.col("__n"))
         .select(*LANE, F.col("orders_estimate").cast("long"))
     )
+
+
+def _clean(body: str) -> str:
+    from shipstats.operators.cleaning import with_cleaning_steps
+
+    return with_cleaning_steps(body)
+
+
+# Heavy lanes are counted exactly, so their result has a reference statement.
+APPROX_TOP_LANES_SQL = _clean("""
+WITH c AS (SELECT origin_region, destination_region, count(*) AS orders_estimate FROM clean_orders GROUP BY 1, 2)
+SELECT * FROM c WHERE orders_estimate >= 0.01 * (SELECT count(*) FROM clean_orders)
+""")

@@ -289,34 +289,59 @@ class CleaningRun:
     def segment_mode(self):
         return most_frequent(self.kept, "customer_segment")
 
-    @cached_property
-    def weight_median(self):
-        w = self.kept.filter(F.col("weight_kg") <= F.lit(self.weight_limit))
-        return exact_median_value(w, "weight_kg")
-
     def _abs_cost(self) -> Column:
         return F.abs(F.col("freight_cost"))
 
+    @cached_property
+    def medians(self) -> SmallTable:
+        """Every median the rules need, from one exact-median run over a long projection:
+        series 'weight' (weights at most the limit), 'cost' (all donor costs) and
+        'cost_group' (donor costs per mode and carrier, both non-NULL)."""
+        w = F.col("weight_kg")
+        c = self._abs_cost()
+        keyed = _keys_present(COST_GROUP)
+        no_key = F.lit(None).cast("string")
+        entries = F.array(
+            F.struct(F.lit("weight").alias("series"), no_key.alias("shipping_mode"), no_key.alias("carrier"),
+                     F.when(w <= F.lit(self.weight_limit), w).alias("v")),
+            F.struct(F.lit("cost").alias("series"), no_key.alias("shipping_mode"), no_key.alias("carrier"),
+                     F.when(c <= F.lit(self.cost_limit), c).alias("v")),
+            F.struct(F.lit("cost_group").alias("series"),
+                     F.when(keyed, F.col("shipping_mode")).alias("shipping_mode"),
+                     F.when(keyed, F.col("carrier")).alias("carrier"),
+                     F.when(keyed & (c <= F.lit(self.cost_limit)), c).alias("v")),
+        )
+        long = self.kept.select(F.explode(entries).alias("e")).select("e.*").filter(F.col("v").isNotNull())
+        return materialize_small(exact_medians(long, "v", ["series", *COST_GROUP]))
+
+    def _scalar_median(self, series: str):
+        rows = self.medians.frame.filter(F.col("series") == series).select("median").collect()
+        return rows[0]["median"] if rows else None
+
+    @cached_property
+    def weight_median(self):
+        return self._scalar_median("weight")
+
     @cached_property
     def donor_median(self):
-        donors = self.kept.select(self._abs_cost().alias("c")).filter(F.col("c") <= F.lit(self.cost_limit))
-        return exact_median_value(donors, "c")
+        return self._scalar_median("cost")
 
     @cached_property
     def cost_groups(self) -> SmallTable:
         """Per (mode, carrier): donor median, donor, extreme and NULL counts, and the group's
         median after rule 5 (adding copies of a median leaves it unchanged, so it is the donor
         median, or the overall donor median for a group whose extremes were all replaced)."""
-        keyed = self.kept.filter(F.col("shipping_mode").isNotNull() & F.col("carrier").isNotNull())
+        keyed = self.kept.filter(_keys_present(COST_GROUP))
         c = self._abs_cost()
         counts = keyed.groupBy(*COST_GROUP).agg(
             F.count_if(c <= F.lit(self.cost_limit)).alias("donor_count"),
             F.count_if(c > F.lit(self.cost_limit)).alias("extreme_count"),
             F.count_if(c.isNull()).alias("null_cost_count"),
         )
-        donors = keyed.select(*COST_GROUP, c.alias("c")).filter(F.col("c") <= F.lit(self.cost_limit))
-        med = exact_medians(donors, "c", COST_GROUP).select(*COST_GROUP, F.col("median").alias("donor_median"))
-        table = counts.join(med, COST_GROUP, "left")
+        med = self.medians.frame.filter(F.col("series") == "cost_group").select(
+            *COST_GROUP, F.col("median").alias("donor_median")
+        )
+        table = join_small(counts, SmallTable(med, self.medians.broadcastable), COST_GROUP, how="left")
         after5 = F.coalesce(
             F.col("donor_median"),
             F.when(F.col("extreme_count") > 0, F.lit(self.donor_median).cast("double")),
@@ -480,6 +505,15 @@ def with_cleaning_steps(body: str) -> str:
 
 
 CLEAN_ORDERS_SQL = with_cleaning_steps("SELECT * FROM clean_orders")
+RAW_ORDERS_SQL = """
+SELECT order_id, order_date, shipping_mode, carrier, origin_region, destination_region,
+       CASE WHEN isnan(order_value) THEN NULL ELSE order_value END AS order_value,
+       CASE WHEN isnan(weight_kg) THEN NULL ELSE weight_kg END AS weight_kg,
+       customer_segment, promised_delivery_date, actual_delivery_date,
+       CASE WHEN isnan(freight_cost) THEN NULL ELSE freight_cost END AS freight_cost, ingested_at
+FROM freight_orders
+"""
+MONTHLY_PARTITIONS_SQL = with_cleaning_steps("SELECT *, strftime(order_date, '%Y-%m') AS order_month FROM clean_orders")
 DROP_CHRONOLOGY_VIOLATIONS_SQL = with_cleaning_steps("SELECT * FROM s1")
 IMPUTE_SEGMENT_MODE_SQL = with_cleaning_steps("SELECT * FROM s2")
 REPAIR_WEIGHT_OUTLIERS_SQL = with_cleaning_steps("SELECT * FROM s3")

@@ -134,3 +134,79 @@ def cost_per_km(df_with_km: DataFrame) -> DataFrame:
         F.avg(F.try_divide(F.col("freight_cost"), F.col("km").cast("double"))).alias("cpk"),
     )
     return agg.select("carrier", "shipping_mode", F.col("orders").cast("long"), round2("cpk").alias("avg_cost_per_km"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements over ``clean_orders`` (see ``cleaning.with_cleaning_steps``), ``lanes`` and ``service_modes``.
+
+LANE_KM_SQL = """
+lane_km AS (SELECT origin_region, destination_region, km FROM (
+              SELECT origin AS origin_region, destination AS destination_region, km, 0 AS p FROM lanes
+              UNION ALL SELECT destination, origin, km, 1 FROM lanes)
+            QUALIFY row_number() OVER (PARTITION BY origin_region, destination_region ORDER BY p) = 1),
+with_km AS (SELECT c.*, CAST(CASE WHEN c.origin_region = c.destination_region THEN 50
+                                  ELSE coalesce(l.km, 1000) END AS INTEGER) AS km
+            FROM clean_orders c LEFT JOIN lane_km l
+              ON l.origin_region = c.origin_region AND l.destination_region = c.destination_region),
+priced AS (SELECT w.*, m.sla_days, m.base_rate, m.weight_rate, m.surcharge, m.value_floor_pct, m.value_cap_pct,
+                  CASE WHEN m.surcharge IS NOT NULL THEN m.surcharge + w.km * m.base_rate + w.weight_kg * m.weight_rate
+                       ELSE w.km * (m.base_rate + w.weight_kg * m.weight_rate) END AS rated_cost
+           FROM with_km w LEFT JOIN service_modes m ON m.shipping_mode = w.shipping_mode),
+clamped AS (SELECT *, CASE WHEN rated_cost IS NOT NULL THEN round(100 * (
+                 CASE WHEN value_floor_pct IS NOT NULL
+                      THEN greatest(CASE WHEN value_cap_pct IS NOT NULL
+                                         THEN least(rated_cost, order_value * value_cap_pct / 100.0)
+                                         ELSE rated_cost END, order_value * value_floor_pct / 100.0)
+                      ELSE CASE WHEN value_cap_pct IS NOT NULL
+                                THEN least(rated_cost, order_value * value_cap_pct / 100.0)
+                                ELSE rated_cost END END)) / 100 + 0.0 END AS priced_cost
+            FROM priced)
+"""
+
+
+def _with_km(body: str) -> str:
+    from shipstats.operators.cleaning import with_cleaning_steps
+
+    return with_cleaning_steps(f"WITH {LANE_KM_SQL.strip()}\n{body}")
+
+
+LANE_DISTANCE_SQL = _with_km("SELECT DISTINCT origin_region, destination_region, km FROM with_km")
+PROMISED_DATE_SQL = _with_km("""
+SELECT order_id, sla_days, CAST(order_date + sla_days AS DATE) AS sla_promised_date,
+       CAST(order_date + sla_days AS DATE) = promised_delivery_date AS matches_stored
+FROM priced
+""")
+RATE_CARD_COST_SQL = _with_km("SELECT order_id, km, rated_cost FROM priced")
+SAME_DAY_COST_CLAMP_SQL = _with_km("SELECT order_id, priced_cost FROM clamped")
+BILLING_VS_RATE_CARD_SQL = _with_km("""
+SELECT carrier, shipping_mode, count(*) AS orders, sum(freight_cost) AS billed_total, sum(priced_cost) AS priced_total,
+       round(100 * (sum(freight_cost) * 100.0 / nullif(sum(priced_cost), 0))) / 100 + 0.0 AS billed_to_priced_pct
+FROM clamped WHERE freight_cost IS NOT NULL AND priced_cost IS NOT NULL GROUP BY carrier, shipping_mode
+""")
+COST_PER_KM_BY_CARRIER_SQL = _with_km("""
+SELECT carrier, shipping_mode, count(*) AS orders,
+       round(100 * avg(freight_cost / CAST(km AS DOUBLE))) / 100 + 0.0 AS avg_cost_per_km
+FROM with_km GROUP BY carrier, shipping_mode
+""")
+LANE_SCORECARD_SQL = _with_km("""
+SELECT origin_region, destination_region, max(km) AS km, count(*) AS total_orders,
+       count(*) FILTER (WHERE actual_delivery_date IS NOT NULL) AS delivered_orders,
+       round(100 * (CAST(count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date) AS DOUBLE) * 100.0
+             / nullif(count(*) FILTER (WHERE actual_delivery_date IS NOT NULL), 0))) / 100 + 0.0 AS on_time_percentage,
+       round(100 * avg(datediff('day', promised_delivery_date, actual_delivery_date))) / 100 + 0.0 AS avg_delay_days,
+       round(100 * avg(freight_cost / CAST(km AS DOUBLE))) / 100 + 0.0 AS avg_cost_per_km
+FROM with_km GROUP BY origin_region, destination_region
+""")
+
+
+def _rerate_sql() -> str:
+    from shipstats.operators.cleaning import CURRENT_ORDERS_SQL
+
+    body = LANE_KM_SQL.replace("FROM clean_orders c", "FROM cur c")
+    return f"""WITH cur AS ({CURRENT_ORDERS_SQL}),
+{body.strip()}
+SELECT order_id, km, CAST(order_date + sla_days AS DATE) AS sla_promised_date, rated_cost, priced_cost, freight_cost
+FROM clamped"""
+
+
+RERATE_ORDERS_SQL = _rerate_sql()

@@ -508,6 +508,8 @@ SELECT *, CAST(on_time_orders AS DOUBLE) / total_orders * 100 AS on_time_rate,
 FROM g
 """)
 
+LANE_KPI_SCORECARD_SQL_WARNINGS = f"SELECT * FROM ({LANE_KPI_SCORECARD_SQL}) WHERE kpi_status = 'warning'"
+
 LANE_MONTHLY_DELAY_SQL = _clean(f"""
 WITH m AS (SELECT origin_region, destination_region, strftime(order_date, '%Y-%m') AS order_month,
                   avg({DELAY_SQL}) AS a, count(*) AS n

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,12 +67,24 @@ def route_matrix(df: DataFrame, destinations: list[str] | None = None) -> DataFr
     if destinations is None:
         dest = materialize_small(d.select("destination_region").distinct().filter(F.col("destination_region").isNotNull()))
         destinations = sorted(r[0] for r in dest.rows())
-    return (
-        d.groupBy("origin_region")
-        .pivot("destination_region", destinations)
-        .agg(F.avg(delay_days()))
-        .orderBy(F.col("origin_region").asc_nulls_first())
-    )
+    wide = d.groupBy("origin_region").pivot("destination_region", destinations).agg(F.avg(delay_days()))
+    names = column_names(destinations)
+    return wide.select(
+        "origin_region", *[F.col(f"`{dst}`").alias(n) for dst, n in zip(destinations, names)]
+    ).orderBy(F.col("origin_region").asc_nulls_first())
+
+
+def column_names(values: list[str]) -> list[str]:
+    """Snake-case column names for pivoted values, made unique."""
+    out, seen = [], set()
+    for v in values:
+        base = "to_" + (re.sub(r"\W+", "_", v.strip().lower()).strip("_") or "blank")
+        name, i = base, 2
+        while name in seen:
+            name, i = f"{base}_{i}", i + 1
+        seen.add(name)
+        out.append(name)
+    return out
 
 
 def status_by_segment(df: DataFrame, segments: list[str] | None = None) -> DataFrame:
@@ -95,3 +109,47 @@ def status_by_segment(df: DataFrame, segments: list[str] | None = None) -> DataF
         .orderBy("pos")
         .select("customer_segment", "late", "on_time")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _clean(body: str) -> str:
+    from shipstats.operators.cleaning import with_cleaning_steps
+
+    return with_cleaning_steps(body)
+
+
+PANEL_CARRIER_OTD_SQL = _clean("""
+SELECT carrier, avg(CASE WHEN actual_delivery_date <= promised_delivery_date THEN 1.0 ELSE 0.0 END) AS on_time,
+       round(100 * (avg(CASE WHEN actual_delivery_date <= promised_delivery_date THEN 1.0 ELSE 0.0 END) * 100)) / 100 + 0.0
+         AS on_time_pct
+FROM clean_orders WHERE actual_delivery_date IS NOT NULL GROUP BY carrier
+""")
+
+PANEL_DELAY_DISTRIBUTION_SQL = _clean("""
+WITH d AS (SELECT shipping_mode, CAST(datediff('day', promised_delivery_date, actual_delivery_date) AS DOUBLE) AS delay
+           FROM clean_orders WHERE actual_delivery_date IS NOT NULL),
+     q AS (SELECT shipping_mode, quantile_cont(delay, 0.25) AS q1, quantile_cont(delay, 0.5) AS median,
+                  quantile_cont(delay, 0.75) AS q3 FROM d GROUP BY shipping_mode)
+SELECT q.shipping_mode, q.q1, q.median, q.q3,
+       least(min(d.delay) FILTER (WHERE d.delay >= q.q1 - 1.5 * (q.q3 - q.q1)), q.q1) AS whisker_low,
+       greatest(max(d.delay) FILTER (WHERE d.delay <= q.q3 + 1.5 * (q.q3 - q.q1)), q.q3) AS whisker_high
+FROM q JOIN d ON d.shipping_mode IS NOT DISTINCT FROM q.shipping_mode
+GROUP BY q.shipping_mode, q.q1, q.median, q.q3
+""")
+
+PANEL_MONTHLY_TREND_SQL = _clean("""
+SELECT strftime(order_date, '%Y-%m') AS order_month, count(order_id) AS total_orders,
+       avg(datediff('day', promised_delivery_date, actual_delivery_date)) AS avg_delay
+FROM clean_orders GROUP BY 1
+""")
+
+PANEL_SEGMENT_STATUS_SQL = _clean("""
+WITH s(customer_segment, pos) AS (VALUES ('Manufacturing', 0), ('Retail', 1), ('Automotive', 2), ('Pharma', 3)),
+     c AS (SELECT customer_segment,
+                  count(*) FILTER (WHERE NOT (actual_delivery_date <= promised_delivery_date)) AS late,
+                  count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date) AS on_time
+           FROM clean_orders WHERE actual_delivery_date IS NOT NULL GROUP BY customer_segment)
+SELECT s.customer_segment, c.late, c.on_time FROM s LEFT JOIN c USING (customer_segment) ORDER BY s.pos
+""")

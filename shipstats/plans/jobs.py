@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 import datetime as _dt
 
 from shipstats.functions.expressions import month_label
-from shipstats.operators import approx, cleaning, enrich, metrics, panels, perturb, sampling
+from shipstats.operators import approx, cleaning, enrich, metrics, models, network, panels, perturb, sampling, whatif
+from shipstats.plans import refresh
 from shipstats.plans.context import clean, cleaning_run
-from shipstats.schema import CLEAN_COLUMNS, LANE
-from shipstats.sources.tables import lanes_in, orders_in, service_modes_in
+from shipstats.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LANE, RAW_COLUMNS
+from shipstats.sources import csvio, partitions, upsert
+from shipstats.sources.ingest import land_orders
+from shipstats.sources.publish import publish
+from shipstats.sources.storage import scratch_path
+from shipstats.sources.tables import lanes_in, orders_in, service_modes_in, table_path
+from shipstats.streaming import feeds
 
 # ---------------------------------------------------------------- cleaning
 
@@ -359,3 +365,142 @@ def approx_top_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.heavy_lanes(clean(spark, data_dir), 0.01)
 
 
+
+
+# ---------------------------------------------------------------- network, models and what-ifs
+
+
+def lane_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.shortest_paths(lanes_in(spark, data_dir))
+
+
+def reroute_via_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hub options for the lane with the highest mean delay (at least 20 deliveries)."""
+    df = clean(spark, data_dir)
+    lane = network.worst_lane(df, 20) or network.worst_lane(df, 1)
+    if lane is None:
+        return network.reroute_via_hub(df.limit(0), lanes_in(spark, data_dir), "", "")
+    return network.reroute_via_hub(df, lanes_in(spark, data_dir), *lane)
+
+
+def rate_card_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.rate_card_fit(clean(spark, data_dir), lanes_in(spark, data_dir), service_modes_in(spark, data_dir))
+
+
+def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.late_risk_scores(clean(spark, data_dir))
+
+
+def reallocation_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move half of the worst carrier-lane pair's deliveries to the lane's other carriers."""
+    df = clean(spark, data_dir)
+    pick = _worst_carrier_lane(df)
+    if pick is None:
+        return whatif.reallocate(df.limit(0), "", "", "", 0.5)
+    return whatif.reallocate(df, pick["carrier"], pick["origin_region"], pick["destination_region"], 0.5, 42)
+
+
+# ---------------------------------------------------------------- files and tables
+
+
+def raw_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = scratch_path(spark, "raw-orders")
+    return land_orders(spark, table_path(data_dir, "freight_orders"), "parquet", out, f"{out}-quarantine")
+
+
+def rerate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = cleaning.current_orders(orders_in(spark, data_dir))
+    p = enrich.priced(current, lanes_in(spark, data_dir), service_modes_in(spark, data_dir))
+    path = scratch_path(spark, "priced-orders")
+    p.select("order_id", "km", "sla_promised_date", "rated_cost", "priced_cost", "freight_cost").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "published")
+    publish(clean(spark, data_dir), root, "freight_orders_clean")
+    return spark.table("freight_orders_clean")
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "csv-export")
+    csvio.write_csv(orders_in(spark, data_dir), f"{root}/raw")
+    csvio.write_csv(clean(spark, data_dir), f"{root}/clean")
+    return csvio.read_csv(spark, f"{root}/clean", CLEAN_SCHEMA)
+
+
+def monthly_partition_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every month, then refresh the latest month again: only that partition is replaced."""
+    path = scratch_path(spark, "orders-by-month")
+    df = clean(spark, data_dir)
+    partitions.republish_months(df, path)
+    latest = df.agg(F.max(month_label()).alias("m")).collect()[0]["m"]
+    if latest is not None:
+        partitions.republish_months(df, path, [latest])
+    return partitions.read_months(spark, path, CLEAN_COLUMNS)
+
+
+def incremental_order_upsert(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+    """Apply the feed in arrival batches (one per ingest month) to a current-orders table."""
+    raw = orders_in(spark, data_dir)
+    target = scratch_path(spark, "current-orders-upsert")
+    months = [r[0] for r in raw.select(F.date_format("ingested_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
+    for m in months:
+        upsert.apply_batch(spark, target, raw.filter(F.date_format("ingested_at", "yyyy-MM") == m), buckets)
+    return upsert.read_target(spark, target, RAW_COLUMNS)
+
+
+# ---------------------------------------------------------------- composite jobs
+
+
+def standard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight standard reports run on the published clean table, stacked as (report, row_json)."""
+    root = scratch_path(spark, "published")
+    table = publish(clean(spark, data_dir), root, "freight_orders_clean")
+    return refresh.as_rows(refresh.standard_reports(table), "report")
+
+
+def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six panel tables to one folder; returns (table_name, row_count, path)."""
+    return refresh.write_tables(refresh.dashboard_datasets(clean(spark, data_dir)), scratch_path(spark, "dashboard"))
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.daily_refresh(spark, table_path(data_dir, "freight_orders"), scratch_path(spark, "daily-refresh"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_feed(spark, table_path(data_dir, "freight_orders"))
+
+
+def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = scratch_path(spark, "landing")
+    feeds.ingest(_stream(spark, data_dir), landing, f"{landing}-checkpoint")
+    return spark.read.parquet(landing).select(*RAW_COLUMNS)
+
+
+def order_stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = scratch_path(spark, "current-state")
+    feeds.current_state(_stream(spark, data_dir), target, f"{target}-checkpoint", buckets=16)
+    return upsert.read_target(spark, target, RAW_COLUMNS)
+
+
+def stream_carrier_monthly_otd(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-carrier-month")
+    feeds.maintain(_stream(spark, data_dir), feeds.carrier_month_contribution(), root, f"{root}-checkpoint", 16)
+    return feeds.carrier_month_view(feeds.read_result(spark, root))
+
+
+def stream_lane_kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-lane-alerts")
+    feeds.maintain(_stream(spark, data_dir), feeds.lane_month_contribution(), root, f"{root}-checkpoint", 16)
+    return feeds.lane_kpi_view(feeds.warnings_only(feeds.read_result(spark, root)))
+
+
+def stream_weekly_lane_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-lane-week")
+    feeds.maintain(_stream(spark, data_dir), feeds.lane_week_contribution(), root, f"{root}-checkpoint", 16)
+    return feeds.lane_week_view(feeds.read_result(spark, root))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstats.operators.cleaning import latest_versions
-from shipstats.sources.storage import path_exists
+from shipstats.sources.storage import list_dirs
 
 BUCKET = "order_bucket"
 
@@ -24,10 +24,15 @@ def with_bucket(df: DataFrame, buckets: int, key: str = "order_id") -> DataFrame
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
+def has_rows(spark: SparkSession, target: str) -> bool:
+    """Whether the target holds bucket partitions (a dynamic overwrite leaves no root marker)."""
+    return any(name.startswith(f"{BUCKET}=") for name in list_dirs(spark, target))
+
+
 def apply_batch(spark: SparkSession, target: str, batch: DataFrame, buckets: int = 64, key: str = "order_id") -> None:
     columns = batch.columns
     incoming = with_bucket(latest_versions(batch, key), buckets)
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    if has_rows(spark, target):
         touched = incoming.select(BUCKET).distinct()
         stored = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
         merged = latest_versions(stored.unionByName(incoming), key)
