@@ -92,7 +92,9 @@ def exact_medians(
         F.max(F.when(covers("k1"), F.col(_V))).alias("m1"),
         F.max(F.when(covers("k2"), F.col(_V))).alias("m2"),
     )
-    return out.select(*keys, "value_count", ((F.col("m1") + F.col("m2")) / F.lit(2.0)).alias("median"))
+    return out.filter(F.col("value_count").isNotNull()).select(
+        *keys, "value_count", ((F.col("m1") + F.col("m2")) / F.lit(2.0)).alias("median")
+    )
 
 
 def exact_median_value(df: DataFrame, value: str, **kw) -> float | None:
