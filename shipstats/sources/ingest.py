@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipstats.schema import RAW_SCHEMA
-from shipstats.sources.csvio import CSV_OPTIONS
+from shipstats.sources.csvio import CSV_OPTIONS, EMPTY_MARK
 from shipstats.sources.tables import conform
 
 CORRUPT = "_corrupt_record"
@@ -33,7 +33,7 @@ def _parse(c: str, dtype: T.DataType):
     raw = F.col(c)
     if isinstance(dtype, T.StringType):
         return raw
-    return F.try_cast(raw, dtype)
+    return raw.try_cast(dtype)
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> Landed:
@@ -42,11 +42,15 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType = RAW_
     ])
     text = (
         spark.read.options(**CSV_OPTIONS)
+        .option("emptyValue", EMPTY_MARK)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .schema(text_schema)
         .csv(path)
     )
+    text = text.select(*[
+        F.when(F.col(c) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in text.columns
+    ])
     parsed = text.select(
         *[F.col(f.name).alias(f"__raw_{f.name}") for f in schema.fields],
         F.col(CORRUPT),
