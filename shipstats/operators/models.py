@@ -75,6 +75,9 @@ def _risk_features(df: DataFrame) -> DataFrame:
         F.coalesce(F.col("shipping_mode"), F.lit("(none)")).alias("mode"),
         F.coalesce(F.col("carrier"), F.lit("(none)")).alias("carrier_f"),
         F.concat_ws(" -> ", F.coalesce(F.col("origin_region"), F.lit("?")), F.coalesce(F.col("destination_region"), F.lit("?"))).alias("lane"),
+        F.concat_ws(" | ", F.coalesce(F.col("carrier"), F.lit("(none)")),
+                    F.coalesce(F.col("origin_region"), F.lit("?")),
+                    F.coalesce(F.col("destination_region"), F.lit("?"))).alias("carrier_lane"),
         F.log1p(F.coalesce(F.col("weight_kg"), F.lit(0.0))).alias("log_weight"),
         F.month("order_date").cast("string").alias("month_of_year"),
         month_label().alias("order_month"),
@@ -86,25 +89,43 @@ def _risk_features(df: DataFrame) -> DataFrame:
     )
 
 
-def late_risk_scores(clean: DataFrame, reg: float = 0.01, max_iter: int = 50) -> DataFrame:
-    """Fit a logistic regression of late delivery on mode, carrier, lane, weight and month of year
-    over a seeded 80% of delivered orders, and score every order.
+def late_risk_scores(
+    clean: DataFrame, regs: tuple[float, ...] = (0.01, 0.1, 1.0), max_iter: int = 50, seed: int = 7
+) -> DataFrame:
+    """Fit a logistic regression of late delivery on mode, carrier, lane, carrier on lane,
+    weight and month of year over a seeded 80% of delivered orders, and score every order.
+
+    Training is Spark ML's distributed optimiser over sparse one-hot features,
+    so it runs where the data is; categories unseen in training score as the
+    base level.  The L2 strength is chosen from ``regs`` by log loss on a
+    validation part of the training orders, since many lanes and carrier-lane
+    pairs have few orders and an unregularised fit would chase their noise.
 
     Returns (order_id, split, late, risk): split is 'train', 'test' (held out,
     for evaluation) or 'open' (in transit, the orders one would act on).
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
     feats = _risk_features(clean)
-    cats = ["mode", "carrier_f", "lane", "month_of_year"]
+    cats = ["mode", "carrier_f", "lane", "carrier_lane", "month_of_year"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["log_weight"], outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter)
+    stages.append(lr)
     train = feats.filter(F.col("split") == "train").withColumn("label", F.col("late").cast("double"))
-    model = Pipeline(stages=stages).fit(train)
+    search = TrainValidationSplit(
+        estimator=Pipeline(stages=stages),
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, list(regs)).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
+        trainRatio=0.8,
+        seed=seed,
+    )
+    model = search.fit(train).bestModel
     scored = model.transform(feats.withColumn("label", F.col("late").cast("double")))
     from pyspark.ml.functions import vector_to_array
 
