@@ -3,8 +3,8 @@
 The target is stored partitioned by a hash bucket of ``order_id``.  Applying a
 batch reads only the buckets the batch touches (the bucket filter prunes
 partitions), keeps the newest version per order over old and new rows, and
-overwrites just those buckets.  The merged rows are checkpointed first, so the
-overwrite never reads the files it replaces.  Applying a batch twice, or again
+overwrites just those buckets.  The merged rows are staged first in the
+scratch area, so the overwrite never reads the files it replaces.  Applying a batch twice, or again
 after a failure, gives the same table: versions are compared by
 ``ingested_at``, and an older version never replaces a newer one.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstats.operators.cleaning import latest_versions
-from shipstats.sources.storage import list_dirs
+from shipstats.sources.storage import list_dirs, stage
 
 BUCKET = "order_bucket"
 
@@ -38,9 +38,9 @@ def apply_batch(spark: SparkSession, target: str, batch: DataFrame, buckets: int
         merged = latest_versions(stored.unionByName(incoming), key)
     else:
         merged = incoming
-    merged = merged.checkpoint(eager=True)
+    merged = stage(merged.repartition(BUCKET), "upsert-merge")
     (
-        merged.repartition(BUCKET)
+        merged
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
