@@ -217,33 +217,45 @@ def validation_violations(raw: DataFrame) -> DataFrame:
 def duplicate_order_versions(raw: DataFrame) -> DataFrame:
     """Orders stored more than once: rows, versions, arrival span and whether delivery or cost changed.
 
-    Distinct values are counted NULL-inclusively by counting distinct
-    (is-null, value) pairs through a partial aggregate on the order key.
+    The feed is shuffled once by order id; the per-version and per-order
+    aggregates then both run on that partitioning.  "Changed" means more than
+    one distinct value with NULL as a value of its own: the non-NULL values
+    differ, or NULL and non-NULL values are both present.
     """
-    def distinct_with_null(c: str) -> Column:
-        return F.count_distinct(F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")))
-
-    return (
-        raw.groupBy("order_id")
+    per_version = (
+        raw.select("order_id", "ingested_at", "actual_delivery_date", "freight_cost")
+        .repartition("order_id")
+        .groupBy("order_id", "ingested_at")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("ingested_at").alias("version_count"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.max("ingested_at").alias("last_ingested_at"),
-            (distinct_with_null("actual_delivery_date") > 1).alias("actual_changed"),
-            (distinct_with_null("freight_cost") > 1).alias("cost_changed"),
-        )
-        .filter(F.col("row_count") > 1)
-        .select(
-            "order_id",
-            F.col("row_count").cast("long"),
-            F.col("version_count").cast("long"),
-            "first_ingested_at",
-            "last_ingested_at",
-            "actual_changed",
-            "cost_changed",
+            F.count(F.lit(1)).alias("copies"),
+            F.min("actual_delivery_date").alias("a_min"), F.max("actual_delivery_date").alias("a_max"),
+            F.count("actual_delivery_date").alias("a_n"),
+            F.min("freight_cost").alias("c_min"), F.max("freight_cost").alias("c_max"),
+            F.count("freight_cost").alias("c_n"),
         )
     )
+    per_order = per_version.groupBy("order_id").agg(
+        F.sum("copies").alias("row_count"),
+        F.count(F.lit(1)).alias("version_count"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+        F.min("a_min").alias("a_min"), F.max("a_max").alias("a_max"), F.sum("a_n").alias("a_n"),
+        F.min("c_min").alias("c_min"), F.max("c_max").alias("c_max"), F.sum("c_n").alias("c_n"),
+    )
+
+    def changed(lo: str, hi: str, n: str) -> Column:
+        mixed = (F.col(n) > 0) & (F.col(n) < F.col("row_count"))
+        return F.coalesce(F.col(lo) != F.col(hi), F.lit(False)) | mixed
+
+    return per_order.filter(F.col("row_count") > 1).select(
+        "order_id",
+        F.col("row_count").cast("long"),
+        F.col("version_count").cast("long"),
+        "first_ingested_at",
+        "last_ingested_at",
+        changed("a_min", "a_max", "a_n").alias("actual_changed"),
+        changed("c_min", "c_max", "c_n").alias("cost_changed"),
+    )
 
 
 # ---------------------------------------------------------------- the full run
@@ -595,6 +607,13 @@ SELECT DISTINCT order_id, ingested_at, rule FROM (
 )
 """
 
+REPAIR_WEIGHT_BY_SEGMENT_SQL = with_cleaning_steps("""
+, gw AS (SELECT customer_segment, median(weight_kg) AS m FROM s2 WHERE weight_kg <= 50000 GROUP BY customer_segment)
+SELECT s2.order_id, s2.customer_segment,
+       CASE WHEN s2.weight_kg > 50000 THEN coalesce(gw.m, (SELECT m FROM wmed)) ELSE s2.weight_kg END AS weight_kg
+FROM s2 LEFT JOIN gw ON gw.customer_segment IS NOT DISTINCT FROM s2.customer_segment
+""".replace("\n, gw AS", "WITH gw AS", 1))
+
 DUPLICATE_ORDER_VERSIONS_SQL = """
 SELECT order_id, count(*) AS row_count, count(DISTINCT ingested_at) AS version_count,
        min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,

@@ -135,3 +135,40 @@ def inject_defects(df: DataFrame, key: str = "order_id", seed: int = 42, rates:
         ),
     )
     return out.select(*df.columns)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The registered what-if queries pick their cohort from the data: the worst
+# carrier-lane pair by on-time rate (at least 20 deliveries) and the busiest lane.
+
+
+def _clean(body: str) -> str:
+    from shipstats.operators.cleaning import with_cleaning_steps
+
+    return with_cleaning_steps(body)
+
+
+COHORT_DELAY_OVERRIDE_SQL = _clean("""
+WITH pick AS (SELECT carrier, origin_region, destination_region FROM clean_orders
+              WHERE actual_delivery_date IS NOT NULL AND carrier IS NOT NULL
+              GROUP BY carrier, origin_region, destination_region HAVING count(*) >= 20
+              ORDER BY CAST(count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date) AS DOUBLE) / count(*),
+                       carrier, origin_region, destination_region LIMIT 1)
+SELECT c.order_id,
+       CASE WHEN c.actual_delivery_date IS NOT NULL AND p.carrier IS NOT NULL
+            THEN CAST(c.promised_delivery_date + 0 AS DATE) ELSE c.actual_delivery_date END AS actual_delivery_date
+FROM clean_orders c LEFT JOIN pick p
+  ON p.carrier = c.carrier AND p.origin_region = c.origin_region AND p.destination_region = c.destination_region
+""")
+
+LANE_DELAY_DRIFT_SQL = _clean("""
+WITH lane AS (SELECT origin_region, destination_region FROM clean_orders GROUP BY 1, 2
+              ORDER BY count(*) DESC, origin_region, destination_region LIMIT 1)
+SELECT c.order_id,
+       CASE WHEN c.actual_delivery_date IS NOT NULL AND l.origin_region IS NOT NULL
+            THEN CAST(c.actual_delivery_date + CAST(trunc(0.7 * ((year(c.order_date) * 12 + month(c.order_date))
+                                                                  - (2024 * 12 + 10))) AS INTEGER) AS DATE)
+            ELSE c.actual_delivery_date END AS actual_delivery_date
+FROM clean_orders c LEFT JOIN lane l
+  ON l.origin_region = c.origin_region AND l.destination_region = c.destination_region
+""")

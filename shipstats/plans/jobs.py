@@ -14,7 +14,7 @@ import datetime as _dt
 
 from shipstats.functions.expressions import month_label
 from shipstats.operators import approx, cleaning, enrich, metrics, models, network, panels, perturb, sampling, whatif
-from shipstats.plans import refresh
+from shipstats.plans import refresh, report_sql
 from shipstats.plans.context import clean, cleaning_run
 from shipstats.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LANE, RAW_COLUMNS
 from shipstats.sources import csvio, partitions, upsert
@@ -454,10 +454,10 @@ def incremental_order_upsert(spark: SparkSession, data_dir: str, buckets: int =
 
 
 def standard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight standard reports run on the published clean table, stacked as (report, row_json)."""
+    """The eight standard SQL reports run on the published clean table, stacked as (report, row_json)."""
     root = scratch_path(spark, "published")
-    table = publish(clean(spark, data_dir), root, "freight_orders_clean")
-    return refresh.as_rows(refresh.standard_reports(table), "report")
+    publish(clean(spark, data_dir), root, "freight_orders_clean")
+    return refresh.as_rows(report_sql.run_reports(spark, "freight_orders_clean"), "report")
 
 
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shipstats.operators import approx, cleaning, enrich, metrics, models, panels
+from shipstats.operators import approx, cleaning, enrich, metrics, models, panels, perturb
 from shipstats.plans import jobs
 from shipstats.streaming import feeds
 from tests.oracle import assert_same
@@ -72,6 +72,9 @@ CASES = [
     (jobs.stream_carrier_monthly_otd, metrics.CARRIER_MONTHLY_OTD_SQL),
     (jobs.stream_lane_kpi_alerts, metrics.LANE_KPI_SCORECARD_SQL_WARNINGS),
     (jobs.stream_weekly_lane_delay, feeds.STREAM_WEEKLY_LANE_DELAY_SQL),
+    (jobs.repair_weight_by_segment, cleaning.REPAIR_WEIGHT_BY_SEGMENT_SQL),
+    (jobs.cohort_delay_override, perturb.COHORT_DELAY_OVERRIDE_SQL),
+    (jobs.lane_delay_drift, perturb.LANE_DELAY_DRIFT_SQL),
 ]
 
 
