@@ -4,14 +4,19 @@ Each row gets a 64-bit hash of (seed, key).  Ordering by that hash is a
 uniformly random permutation fixed by the seed, so the first ``n`` rows are a
 sample without replacement in which every row has the same chance.
 
-For a small ``n`` the cut is a distributed top-k (each partition keeps its
-``n`` best, one task merges them).  For a large ``n`` the rows are counted per
-hash bucket first; every bucket below the boundary bucket is taken whole and
-only the boundary bucket is sorted, so no task ever holds ``n`` rows.
+Rows are first thinned by a hash threshold: with ``N`` rows, keeping those
+whose hash falls in the lowest fraction ``(n + 8 sqrt(n) + 64) / N`` leaves
+slightly more than ``n`` candidates (checked, and widened if short), so the
+final cut never sees more than about ``n`` rows however many partitions the
+input has.  A small ``n`` is then a distributed top-k; a large ``n`` counts
+candidates per hash bucket, takes every bucket below the boundary bucket whole
+and sorts only the boundary bucket.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,27 +30,42 @@ def _hash(seed: int, key: str):
     return F.xxhash64(F.lit(int(seed)), F.lit("sample"), F.col(key))
 
 
+def _unit(h):
+    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
+
+
 def exact_sample(df: DataFrame, key: str = "order_id", n: int = 2000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows of ``df``; ``key`` must identify rows."""
     columns = df.columns
+    total = df.count()
+    if total <= n:
+        return df
     h = df.withColumn("__h", _hash(seed, key))
+    fraction = min(1.0, (n + 8 * math.sqrt(n) + 64) / total)
+    while True:
+        candidates = h.filter(_unit(F.col("__h")) < F.lit(fraction))
+        if fraction >= 1.0 or candidates.count() >= n:
+            break
+        fraction = min(1.0, fraction * 2)
     if n <= TOP_K_LIMIT:
-        return h.orderBy("__h", key).limit(n).select(*columns)
+        return candidates.orderBy("__h", key).limit(n).select(*columns)
     bucket = F.shiftright(F.col("__h"), 64 - _BUCKET_BITS)
-    h = h.withColumn("__b", bucket)
-    counts = h.groupBy("__b").agg(F.count(F.lit(1)).alias("c"))
-    upto = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("upto", F.sum("c").over(upto))
-    plan = materialize_small(cum, max_rows=1 << _BUCKET_BITS)
-    rows = plan.rows()
-    cut = next((r for r in sorted(rows, key=lambda r: r["__b"]) if r["upto"] >= n), None)
-    if cut is None:
-        return df
-    whole = h.filter(F.col("__b") < F.lit(cut["__b"]))
-    need = int(n - (cut["upto"] - cut["c"]))
-    boundary = h.filter(F.col("__b") == F.lit(cut["__b"]))
+    candidates = candidates.withColumn("__b", bucket)
+    counts = candidates.groupBy("__b").agg(F.count(F.lit(1)).alias("c"))
+    rows = sorted(materialize_small(counts, max_rows=1 << _BUCKET_BITS).rows(), key=lambda r: r["__b"])
+    upto = 0
+    for r in rows:
+        if upto + r["c"] >= n:
+            cut, need = r["__b"], n - upto
+            break
+        upto += r["c"]
+    whole = candidates.filter(F.col("__b") < F.lit(cut))
     rank = Window.partitionBy("__b").orderBy("__h", key)
-    part = boundary.withColumn("__r", F.row_number().over(rank)).filter(F.col("__r") <= need)
+    part = (
+        candidates.filter(F.col("__b") == F.lit(cut))
+        .withColumn("__r", F.row_number().over(rank))
+        .filter(F.col("__r") <= need)
+    )
     return whole.select(*columns).unionByName(part.select(*columns))
 
 
