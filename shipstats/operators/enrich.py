@@ -210,3 +210,13 @@ FROM clamped"""
 
 
 RERATE_ORDERS_SQL = _rerate_sql()
+
+CARRIER_COST_DRIFT_SQL = _with_km("""
+, m AS (SELECT carrier, strftime(order_date, '%Y-%m') AS order_month, count(*) AS orders,
+               avg(freight_cost / CAST(km AS DOUBLE)) AS cpk
+        FROM with_km WHERE freight_cost IS NOT NULL GROUP BY 1, 2)
+SELECT carrier, order_month, orders, round(100 * cpk) / 100 + 0.0 AS avg_cost_per_km,
+       round(100 * ((cpk / lag(cpk) OVER (PARTITION BY carrier ORDER BY order_month) - 1) * 100)) / 100 + 0.0
+         AS change_pct
+FROM m
+""")

@@ -350,6 +350,52 @@ def late_ingest_profile(raw: DataFrame, late_after_days: int = 7) -> DataFrame:
     )
 
 
+def transit_profile(df_with_sla: DataFrame) -> DataFrame:
+    """Actual transit days (delivery minus order date) per lane and mode against the promise.
+
+    Quartiles come from Spark's exact ``percentile``, which keeps one counter
+    per distinct day count, so memory stays small for any group size.
+    """
+    d = delivered(df_with_sla)
+    transit = F.datediff("actual_delivery_date", "order_date")
+    promised = F.datediff("promised_delivery_date", "order_date")
+    agg = d.groupBy(*LANE, "shipping_mode").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.avg(transit).alias("mean_transit"),
+        F.percentile(transit.cast("double"), [0.5, 0.9]).alias("q"),
+        F.avg(promised).alias("mean_promised"),
+        F.count_if(transit <= promised).alias("within"),
+    )
+    return agg.select(
+        *LANE,
+        "shipping_mode",
+        F.col("delivered_orders").cast("long"),
+        round2("mean_transit").alias("avg_transit_days"),
+        F.col("q")[0].alias("p50_transit_days"),
+        F.col("q")[1].alias("p90_transit_days"),
+        round2("mean_promised").alias("avg_promised_days"),
+        round2(F.col("within") / F.col("delivered_orders") * 100.0).alias("within_promise_pct"),
+    )
+
+
+def cost_drift(df_with_km: DataFrame) -> DataFrame:
+    """Billed cost per km per carrier and order month, and its change from the carrier's previous month."""
+    monthly = df_with_km.filter(F.col("freight_cost").isNotNull()).groupBy(
+        "carrier", month_label().alias("order_month")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(F.try_divide(F.col("freight_cost"), F.col("km").cast("double"))).alias("cpk"),
+    )
+    w = Window.partitionBy("carrier").orderBy("order_month")
+    return monthly.select(
+        "carrier",
+        "order_month",
+        F.col("orders").cast("long"),
+        round2("cpk").alias("avg_cost_per_km"),
+        round2((F.col("cpk") / F.lag("cpk").over(w) - 1) * 100.0).alias("change_pct"),
+    )
+
+
 # ---------------------------------------------------------------- correlation
 
 
@@ -622,6 +668,20 @@ SELECT order_id, strftime(order_date, '%Y-%m') AS order_month,
 FROM clean_orders
 """)
 
+LANE_TRANSIT_TIME_PROFILE_SQL = _clean("""
+WITH d AS (SELECT origin_region, destination_region, shipping_mode,
+                  datediff('day', order_date, actual_delivery_date) AS t,
+                  datediff('day', order_date, promised_delivery_date) AS p
+           FROM clean_orders WHERE actual_delivery_date IS NOT NULL)
+SELECT origin_region, destination_region, shipping_mode, count(*) AS delivered_orders,
+       round(100 * avg(t)) / 100 + 0.0 AS avg_transit_days,
+       quantile_cont(CAST(t AS DOUBLE), 0.5) AS p50_transit_days,
+       quantile_cont(CAST(t AS DOUBLE), 0.9) AS p90_transit_days,
+       round(100 * avg(p)) / 100 + 0.0 AS avg_promised_days,
+       round(100 * (CAST(count(*) FILTER (WHERE t <= p) AS DOUBLE) / count(*) * 100)) / 100 + 0.0 AS within_promise_pct
+FROM d GROUP BY 1, 2, 3
+""")
+
 REPORT_HIGHLIGHTS_SQL = _clean(f"""
 WITH otdc AS ({on_time_rate_sql(["carrier"])}),
      otdm AS ({on_time_rate_sql(["shipping_mode"])}),

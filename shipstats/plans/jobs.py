@@ -255,6 +255,14 @@ def lane_delay_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.lane_delay_slope(clean(spark, data_dir), "2024-10")
 
 
+def lane_transit_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.transit_profile(clean(spark, data_dir))
+
+
+def carrier_cost_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.cost_drift(enrich.with_distance(clean(spark, data_dir), lanes_in(spark, data_dir)))
+
+
 def sla_penalty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sla_penalty_exposure(clean(spark, data_dir))
 

@@ -75,6 +75,8 @@ CASES = [
     (jobs.repair_weight_by_segment, cleaning.REPAIR_WEIGHT_BY_SEGMENT_SQL),
     (jobs.cohort_delay_override, perturb.COHORT_DELAY_OVERRIDE_SQL),
     (jobs.lane_delay_drift, perturb.LANE_DELAY_DRIFT_SQL),
+    (jobs.lane_transit_time_profile, metrics.LANE_TRANSIT_TIME_PROFILE_SQL),
+    (jobs.carrier_cost_drift, enrich.CARRIER_COST_DRIFT_SQL),
 ]
 
 
