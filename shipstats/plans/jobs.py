@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import datetime as _dt
+import hashlib
 
 from shipstats.functions.expressions import month_label
 from shipstats.operators import approx, cleaning, enrich, metrics, models, network, panels, perturb, sampling, whatif
@@ -20,13 +21,20 @@ from shipstats.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LANE, RAW_COLUMNS
 from shipstats.sources import csvio, partitions, upsert
 from shipstats.sources.ingest import land_orders
 from shipstats.sources.publish import publish
-from shipstats.sources.storage import scratch_path
+from shipstats.sources.storage import checkpoint_root, scratch_path
 from shipstats.sources.tables import lanes_in, orders_in, service_modes_in, table_path
 from shipstats.streaming import feeds
 
 # ---------------------------------------------------------------- cleaning
 
 
+def output_root(spark: SparkSession, data_dir: str) -> str:
+    """A stable output folder per dataset under the checkpoint folder, so reruns replace outputs."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/shipstats/outputs-{digest}"
+
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = cleaning.null_profile(orders_in(spark, data_dir), "raw")
     return raw.unionByName(cleaning.null_profile(clean(spark, data_dir), "clean"))
@@ -85,7 +93,9 @@ def approx_cost_outlier_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(spark, data_dir)
+    """Clean the feed and publish it, with its audit and null profile, as the new version of
+    the dataset's clean table under the checkpoint folder."""
+    return refresh.publish_clean(cleaning_run(spark, data_dir), output_root(spark, data_dir))
 
 
 # ---------------------------------------------------------------- derived columns
@@ -504,8 +514,9 @@ def stream_carrier_monthly_otd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lane_kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-lane-alerts")
-    feeds.maintain(_stream(spark, data_dir), feeds.lane_month_contribution(), root, f"{root}-checkpoint", 16)
-    return feeds.lane_kpi_view(feeds.warnings_only(feeds.read_result(spark, root)))
+    feeds.maintain(_stream(spark, data_dir), feeds.lane_month_contribution(), root, f"{root}-checkpoint", 16,
+                   views={"alerts": feeds.warnings_only})
+    return feeds.lane_kpi_view(feeds.read_result(spark, root, "alerts"))
 
 
 def stream_weekly_lane_delay(spark: SparkSession, data_dir: str) -> DataFrame:

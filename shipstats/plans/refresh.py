@@ -18,7 +18,7 @@ from shipstats.operators import cleaning, metrics, panels, sampling
 from shipstats.operators.cleaning import CleaningRun
 from shipstats.schema import CLEAN_SCHEMA, LANE, RAW_SCHEMA
 from shipstats.sources.ingest import land_orders
-from shipstats.sources.publish import publish, read_published
+from shipstats.sources.publish import current_version, publish, read_published
 from shipstats.sources.storage import path_exists
 
 
@@ -68,6 +68,18 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     return spark.createDataFrame(index, "table_name string, row_count long, path string")
 
 
+def publish_clean(run: CleaningRun, root: str, name: str = "freight_orders_clean") -> DataFrame:
+    """Publish the clean table as the new version of ``name`` under ``root`` (replacing the
+    previous one), write its cleaning audit and before/after null profile alongside, and
+    return the published table (also registered as view ``name``)."""
+    published = publish(run.table, root, name)
+    version = current_version(published.sparkSession, root, name)
+    run.audit().coalesce(1).write.mode("overwrite").parquet(f"{version}_audit")
+    profile = cleaning.null_profile(run.raw, "raw").unionByName(cleaning.null_profile(published, "clean"))
+    profile.coalesce(1).write.mode("overwrite").parquet(f"{version}_null_profile")
+    return published
+
+
 def _done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 

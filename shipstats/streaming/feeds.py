@@ -150,6 +150,7 @@ def maintain(
     root: str,
     checkpoint: str,
     buckets: int = 64,
+    views: dict | None = None,
 ) -> None:
     """Keep per-group sums of the latest version's contribution of every order under ``root``.
 
@@ -166,7 +167,8 @@ def maintain(
 
     Each step is keyed by the batch id and only starts after the previous one
     is durable, so a batch replayed after a failure at any point gives the
-    same tables.
+    same tables.  ``views`` maps a name to a filter of the result; each is
+    written as ``root/<name>/batch=<id>`` after the result, e.g. an alerts table.
     """
     state_path = f"{root}/state"
 
@@ -190,16 +192,20 @@ def maintain(
                 change = spark.read.parquet(f"{root}/result/{done[-1]}").unionByName(change)
             totals = change.groupBy(*KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES]).filter(F.col("m1") != 0)
             totals.coalesce(1).write.mode("overwrite").parquet(result_path)
+        for name, keep in (views or {}).items():
+            view_path = f"{root}/{name}/batch={batch_id:012d}"
+            if not path_exists(spark, f"{view_path}/_SUCCESS"):
+                keep(spark.read.parquet(result_path)).coalesce(1).write.mode("overwrite").parquet(view_path)
 
     _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
 
 
-def read_result(spark: SparkSession, root: str) -> DataFrame:
-    """The latest complete result table written by :func:`maintain`."""
-    done = [d for d in list_dirs(spark, f"{root}/result") if path_exists(spark, f"{root}/result/{d}/_SUCCESS")]
+def read_result(spark: SparkSession, root: str, name: str = "result") -> DataFrame:
+    """The latest complete result (or view ``name``) written by :func:`maintain`."""
+    done = [d for d in list_dirs(spark, f"{root}/{name}") if path_exists(spark, f"{root}/{name}/{d}/_SUCCESS")]
     if not done:
         return spark.createDataFrame([], _DELTA_SCHEMA)
-    return spark.read.parquet(f"{root}/result/{done[-1]}")
+    return spark.read.parquet(f"{root}/{name}/{done[-1]}")
 
 
 def _counted() -> Column:

@@ -135,3 +135,21 @@ def test_full_refresh_restarts_where_it_stopped(spark, sf0001, scratch):
     assert set(again.values()) == {"skipped"} and set(again) == set(first)
     reports = jobs.standard_reports(spark, sf0001)
     assert {r[0] for r in reports.select("report").distinct().collect()} == set(refresh.standard_reports(clean(spark, sf0001)))
+
+
+def test_clean_publish_writes_audit_and_profile_alongside(spark, sf0001, scratch):
+    from shipstats.operators.cleaning import CleaningRun
+    from shipstats.plans import refresh
+    from shipstats.sources.publish import current_version
+    from shipstats.sources.tables import orders_in
+
+    run = CleaningRun(orders_in(spark, sf0001))
+    first = refresh.publish_clean(run, scratch)
+    v1 = current_version(spark, scratch, "freight_orders_clean")
+    refresh.publish_clean(run, scratch)
+    v2 = current_version(spark, scratch, "freight_orders_clean")
+    assert v1 != v2
+    assert spark.read.parquet(f"{v2}_audit").count() == 8
+    profile = spark.read.parquet(f"{v2}_null_profile")
+    assert profile.count() == 25
+    assert spark.table("freight_orders_clean").count() == first.count()
