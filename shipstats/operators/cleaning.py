@@ -33,6 +33,8 @@ from shipstats.functions.smalltables import SmallTable, join_small, materialize_
 from shipstats.schema import CLEAN_COLUMNS, DOUBLE_COLUMNS, RAW_COLUMNS
 from shipstats.sources.storage import stage
 
+# Heaviest plausible truck load in kg, and highest plausible freight bill in INR;
+# values strictly above them are repaired.
 WEIGHT_LIMIT = 50_000.0
 COST_LIMIT = 1_000_000.0
 COST_GROUP = ["shipping_mode", "carrier"]

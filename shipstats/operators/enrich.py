@@ -14,6 +14,7 @@ from shipstats.functions.expressions import round2
 from shipstats.functions.smalltables import SmallTable, join_small, materialize_small
 from shipstats.schema import LANE
 
+# Distance charged within one city, and for a lane missing from the lane table.
 SAME_CITY_KM = 50
 UNKNOWN_LANE_KM = 1000
 

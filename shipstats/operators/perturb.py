@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shipstats.functions.expressions import hash_uniform, hash_uniform_open, month_index
 
+# The standard shipping-mode mix: share of orders per mode.
 DEFAULT_MODE_WEIGHTS = [("Standard", 0.55), ("Express", 0.25), ("Same Day", 0.08), ("Freight/LTL", 0.12)]
 
 
@@ -93,6 +94,7 @@ def jitter(df: DataFrame, key: str = "order_id", c: str = "freight_cost", sigma:
     return df.withColumn(c, F.col(c) * (F.lit(1.0) + e))
 
 
+# Share of rows hit by each planted defect, in the order they are applied.
 DEFECT_RATES = {
     "null_actual": 0.015,
     "null_cost": 0.01,

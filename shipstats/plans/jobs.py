@@ -36,51 +36,63 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and NULL counts per column of the raw feed and of the clean orders, to show what cleaning changed."""
     raw = cleaning.null_profile(orders_in(spark, data_dir), "raw")
     return raw.unionByName(cleaning.null_profile(clean(spark, data_dir), "clean"))
 
 
 def drop_chronology_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current orders without those delivered before they were ordered (13 columns)."""
     return cleaning_run(spark, data_dir).through(1)
 
 
 def impute_segment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule 2 output: NULL segments filled with the most frequent segment."""
     return cleaning_run(spark, data_dir).through(2)
 
 
 def repair_weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule 3 output: weights above 50,000 kg replaced by the median of the others."""
     return cleaning_run(spark, data_dir).through(3)
 
 
 def fix_negative_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule 4 output: negative costs turned positive."""
     return cleaning_run(spark, data_dir).through(4)
 
 
 def repair_cost_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule 5 output: costs above 1,000,000 replaced by their (mode, carrier) donor median."""
     return cleaning_run(spark, data_dir).through(5)
 
 
 def impute_missing_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule 6 output: NULL costs filled with their (mode, carrier) median after rule 5."""
     return cleaning_run(spark, data_dir).through(6)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each cleaning rule touches, counted on the table as it stands at that step."""
     return cleaning_run(spark, data_dir).audit()
 
 
 def validation_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row version that breaks a data rule, with the rule's name, for review before cleaning."""
     return cleaning.validation_violations(orders_in(spark, data_dir))
 
 
 def duplicate_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders stored more than once: rows, versions, arrival span and whether delivery or cost changed."""
     return cleaning.duplicate_order_versions(orders_in(spark, data_dir))
 
 
 def cost_medians_by_mode_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The donor medians and counts the cost repair uses, per (mode, carrier), for audit."""
     return cleaning_run(spark, data_dir).cost_medians()
 
 
 def repair_weight_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight repair with the segment's median instead of the overall one."""
     segmented = cleaning_run(spark, data_dir).through(2)
     fixed = cleaning.replace_outliers(
         segmented, "weight_kg", cleaning.WEIGHT_LIMIT, by=["customer_segment"], null_key_is_group=True
@@ -89,6 +101,7 @@ def repair_weight_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cost_outlier_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost repair with sketch medians, for tables too large for exact ones."""
     return approx.approx_replace_outliers(cleaning_run(spark, data_dir).through(4)).select("order_id", "freight_cost")
 
 
@@ -102,18 +115,22 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders that have been delivered."""
     return metrics.delivered(clean(spark, data_dir))
 
 
 def delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed delay, on-time flag and status label per clean order."""
     return metrics.with_delivery_status(clean(spark, data_dir)).select("order_id", "delay_days", "on_time", "status")
 
 
 def cost_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight cost as a percentage of order value per clean order."""
     return metrics.with_cost_ratio(clean(spark, data_dir)).select("order_id", "freight_cost_pct")
 
 
 def calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order month and month index since 2024-10 per clean order."""
     return metrics.with_calendar(clean(spark, data_dir)).select("order_id", "order_month", "month_index")
 
 
@@ -121,30 +138,36 @@ def calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lane_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Road distance of every lane the clean orders use."""
     return enrich.lane_distances(clean(spark, data_dir), lanes_in(spark, data_dir))
 
 
 def promised_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promised date recomputed from the mode's service level, and whether it matches the stored one."""
     out = enrich.with_promised_check(clean(spark, data_dir), service_modes_in(spark, data_dir))
     return out.select("order_id", "sla_days", "sla_promised_date", "matches_stored")
 
 
 def rate_card_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate-card cost of each clean order from distance, weight and the mode's rates."""
     with_km = enrich.with_distance(clean(spark, data_dir), lanes_in(spark, data_dir))
     return enrich.with_rated_cost(with_km, service_modes_in(spark, data_dir)).select("order_id", "km", "rated_cost")
 
 
 def same_day_cost_clamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate-card cost held within the mode's share-of-value band and rounded to cents."""
     p = enrich.priced(clean(spark, data_dir), lanes_in(spark, data_dir), service_modes_in(spark, data_dir))
     return p.select("order_id", "priced_cost")
 
 
 def billing_vs_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed against rate-card totals per carrier and mode, to spot billing above the card."""
     p = enrich.priced(clean(spark, data_dir), lanes_in(spark, data_dir), service_modes_in(spark, data_dir))
     return enrich.billing_vs_card(p)
 
 
 def cost_per_km_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean billed cost per km per carrier and mode."""
     return enrich.cost_per_km(enrich.with_distance(clean(spark, data_dir), lanes_in(spark, data_dir)))
 
 
@@ -152,34 +175,42 @@ def cost_per_km_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def otd_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time delivery rate per carrier over delivered clean orders, best first."""
     return metrics.on_time_rate(clean(spark, data_dir), "carrier")
 
 
 def otd_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time delivery rate per shipping mode, best first."""
     return metrics.on_time_rate(clean(spark, data_dir), "shipping_mode")
 
 
 def route_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean signed delay per directed lane, worst first."""
     return metrics.average_delay(clean(spark, data_dir), LANE)
 
 
 def cost_ratio_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cost-to-value ratio and mean cost per carrier over all clean orders."""
     return metrics.cost_profile(clean(spark, data_dir), "carrier")
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and mean delay per order month."""
     return metrics.monthly_trend(clean(spark, data_dir))
 
 
 def cost_ratio_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cost-to-value ratio, mean cost and mean value per customer segment."""
     return metrics.cost_profile(clean(spark, data_dir), "customer_segment", with_value=True, with_count=True)
 
 
 def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five lanes with the highest mean delay, ranked with gaps after ties."""
     return metrics.worst_routes(clean(spark, data_dir), 5)
 
 
 def rolling_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean delay per carrier and the mean of its last three months with deliveries."""
     return metrics.rolling_delay(clean(spark, data_dir), "carrier", 3)
 
 
@@ -197,6 +228,7 @@ def standard_report_frames(df: DataFrame) -> dict[str, DataFrame]:
 
 
 def report_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline row of each standard report."""
     return metrics.highlights(standard_report_frames(clean(spark, data_dir)))
 
 
@@ -204,47 +236,58 @@ def report_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_monthly_otd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly on-time rate per carrier, to see service change over the year."""
     df = clean(spark, data_dir).withColumn("order_month", month_label())
     return metrics.on_time_rate(df, ["carrier", "order_month"])
 
 
 def lane_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly on-time rate per carrier and lane graded against the 85% target and 80% warning line."""
     return metrics.kpi_scorecard(clean(spark, data_dir))
 
 
 def carrier_lane_otd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time rate per carrier on each lane, to find carriers failing on particular corridors."""
     return metrics.on_time_rate(clean(spark, data_dir), ["carrier", *LANE])
 
 
 def lane_monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean delay per lane and month with the change from the lane's previous month."""
     return metrics.lane_trend(clean(spark, data_dir))
 
 
 def cost_ratio_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cost-to-value ratio per shipping mode."""
     return metrics.cost_profile(clean(spark, data_dir), "shipping_mode", with_count=True)
 
 
 def same_day_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same Day orders costing more than 10% of their value, the ones needing approval."""
     return metrics.over_cost_limit(clean(spark, data_dir), "Same Day", 10.0)
 
 
 def carrier_gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage points each carrier's on-time rate lies behind the best carrier."""
     return metrics.gap_to_leader(metrics.on_time_rate(clean(spark, data_dir), "carrier"))
 
 
 def volume_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of monthly volume and monthly mean delay."""
     return metrics.volume_delay_correlation(panels.monthly_panel(clean(spark, data_dir)))
 
 
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, on-time rate, delay, cost ratio and gap to the leader per carrier."""
     return metrics.carrier_scorecard(clean(spark, data_dir))
 
 
 def lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, on-time rate, delay, distance and cost per km per directed lane."""
     return metrics.lane_scorecard(enrich.with_distance(clean(spark, data_dir), lanes_in(spark, data_dir)))
 
 
 def sla_breach_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders that missed their promised date, with days late."""
     return metrics.sla_breaches(clean(spark, data_dir))
 
 
@@ -258,26 +301,32 @@ def overdue_in_transit(spark: SparkSession, data_dir: str, as_of: str | None = N
 
 
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders per carrier and delay value, for a delay histogram."""
     return metrics.delay_histogram(clean(spark, data_dir), "carrier")
 
 
 def lane_delay_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares slope of each lane's monthly mean delay, to find corridors getting worse."""
     return metrics.lane_delay_slope(clean(spark, data_dir), "2024-10")
 
 
 def lane_transit_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual transit days per lane and mode against the promised days."""
     return metrics.transit_profile(clean(spark, data_dir))
 
 
 def carrier_cost_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed cost per km per carrier and month with its month-over-month change."""
     return metrics.cost_drift(enrich.with_distance(clean(spark, data_dir), lanes_in(spark, data_dir)))
 
 
 def sla_penalty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated penalty exposure from late deliveries per lane and quarter."""
     return metrics.sla_penalty_exposure(clean(spark, data_dir))
 
 
 def late_ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late raw rows arrive after their order date, per order month."""
     return metrics.late_ingest_profile(orders_in(spark, data_dir), 7)
 
 
@@ -285,30 +334,37 @@ def late_ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_carrier_otd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: on-time share per carrier as a fraction and a percentage."""
     return panels.carrier_panel(clean(spark, data_dir))
 
 
 def panel_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: box-plot statistics of delay per shipping mode."""
     return panels.box_stats(clean(spark, data_dir), "shipping_mode")
 
 
 def panel_cost_vs_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: 2,000 seeded sample orders against the 10%-of-value line."""
     return sampling.cost_sample(clean(spark, data_dir), 2000, 42)
 
 
 def panel_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: monthly order count and unrounded mean delay."""
     return panels.monthly_panel(clean(spark, data_dir))
 
 
 def panel_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: origin by destination matrix of mean delay."""
     return panels.route_matrix(clean(spark, data_dir))
 
 
 def panel_segment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: late and on-time deliveries for the four main segments."""
     return panels.status_by_segment(clean(spark, data_dir))
 
 
 def exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded sample of exactly 2,000 clean orders, independent of partitioning."""
     return sampling.exact_sample(clean(spark, data_dir), "order_id", 2000, 42)
 
 
@@ -316,6 +372,7 @@ def exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded shipping-mode label per order drawn with the standard mode mix."""
     return perturb.assign_weighted(clean(spark, data_dir), "order_id", "label", seed=42).select("order_id", "label")
 
 
@@ -361,10 +418,12 @@ def lane_delay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight costs multiplied by seeded Gaussian noise (sigma 5%)."""
     return perturb.jitter(clean(spark, data_dir), "order_id", "freight_cost", 0.05, 42).select("order_id", "freight_cost")
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean orders with the seven data defects planted at their rates, to test cleaning at scale."""
     return perturb.inject_defects(clean(spark, data_dir), "order_id", 42).select(*CLEAN_COLUMNS)
 
 
@@ -372,14 +431,17 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch p50, p90 and p99 delay per lane."""
     return approx.delay_quantiles(clean(spark, data_dir))
 
 
 def approx_distinct_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows and estimated distinct orders per order month."""
     return approx.distinct_orders_by_month(orders_in(spark, data_dir))
 
 
 def approx_top_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lanes carrying at least 1% of clean orders."""
     return approx.heavy_lanes(clean(spark, data_dir), 0.01)
 
 
@@ -389,6 +451,7 @@ def approx_top_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lane_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortest road distance between every connected pair of cities, next to the direct distance."""
     return network.shortest_paths(lanes_in(spark, data_dir))
 
 
@@ -402,10 +465,12 @@ def reroute_via_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_card_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-km and per-km-per-kg rates fitted from bills for each distance-priced mode."""
     return models.rate_card_fit(clean(spark, data_dir), lanes_in(spark, data_dir), service_modes_in(spark, data_dir))
 
 
 def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late-delivery risk scores from a model trained on delivered orders."""
     return models.late_risk_scores(clean(spark, data_dir))
 
 
@@ -422,11 +487,13 @@ def reallocation_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed landed as a typed table with the declared schema."""
     out = scratch_path(spark, "raw-orders")
     return land_orders(spark, table_path(data_dir, "freight_orders"), "parquet", out, f"{out}-quarantine")
 
 
 def rerate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current order priced from the lane and rate-card tables, next to its bill."""
     current = cleaning.current_orders(orders_in(spark, data_dir))
     p = enrich.priced(current, lanes_in(spark, data_dir), service_modes_in(spark, data_dir))
     path = scratch_path(spark, "priced-orders")
@@ -435,12 +502,14 @@ def rerate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean orders published as a whole-table replacement and registered for SQL."""
     root = scratch_path(spark, "published")
     publish(clean(spark, data_dir), root, "freight_orders_clean")
     return spark.table("freight_orders_clean")
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and clean orders written as CSV; the clean export read back."""
     root = scratch_path(spark, "csv-export")
     csvio.write_csv(orders_in(spark, data_dir), f"{root}/raw")
     csvio.write_csv(clean(spark, data_dir), f"{root}/clean")
@@ -495,24 +564,28 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed streamed into a landing table, each distinct row exactly once."""
     landing = scratch_path(spark, "landing")
     feeds.ingest(_stream(spark, data_dir), landing, f"{landing}-checkpoint")
     return spark.read.parquet(landing).select(*RAW_COLUMNS)
 
 
 def order_stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed streamed into a current-state table, newest version per order."""
     target = scratch_path(spark, "current-state")
     feeds.current_state(_stream(spark, data_dir), target, f"{target}-checkpoint", buckets=16)
     return upsert.read_target(spark, target, RAW_COLUMNS)
 
 
 def stream_carrier_monthly_otd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly on-time rate per carrier kept current as the feed streams in."""
     root = scratch_path(spark, "stream-carrier-month")
     feeds.maintain(_stream(spark, data_dir), feeds.carrier_month_contribution(), root, f"{root}-checkpoint", 16)
     return feeds.carrier_month_view(feeds.read_result(spark, root))
 
 
 def stream_lane_kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier-lane-months under the 80% warning line, kept current as the feed streams in."""
     root = scratch_path(spark, "stream-lane-alerts")
     feeds.maintain(_stream(spark, data_dir), feeds.lane_month_contribution(), root, f"{root}-checkpoint", 16,
                    views={"alerts": feeds.warnings_only})
@@ -520,6 +593,7 @@ def stream_lane_kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_lane_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly delivered volume, late count and mean delay per lane, maintained from the stream."""
     root = scratch_path(spark, "stream-lane-week")
     feeds.maintain(_stream(spark, data_dir), feeds.lane_week_contribution(), root, f"{root}-checkpoint", 16)
     return feeds.lane_week_view(feeds.read_result(spark, root))
