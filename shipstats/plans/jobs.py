@@ -553,6 +553,7 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full restartable refresh from the raw file to reports and panels; returns each step's status."""
     return refresh.daily_refresh(spark, table_path(data_dir, "freight_orders"), scratch_path(spark, "daily-refresh"))
 
 
