@@ -214,22 +214,9 @@ def rolling_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rolling_delay(clean(spark, data_dir), "carrier", 3)
 
 
-def standard_report_frames(df: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "otd_by_carrier": metrics.on_time_rate(df, "carrier"),
-        "otd_by_mode": metrics.on_time_rate(df, "shipping_mode"),
-        "route_delay": metrics.average_delay(df, LANE),
-        "cost_ratio_by_carrier": metrics.cost_profile(df, "carrier"),
-        "monthly_trend": metrics.monthly_trend(df),
-        "worst_routes": metrics.worst_routes(df, 5),
-        "rolling_carrier_delay": metrics.rolling_delay(df, "carrier", 3),
-        "cost_ratio_by_segment": metrics.cost_profile(df, "customer_segment", with_value=True, with_count=True),
-    }
-
-
 def report_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline row of each standard report."""
-    return metrics.highlights(standard_report_frames(clean(spark, data_dir)))
+    return metrics.highlights(refresh.standard_reports(clean(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- KPIs described in the findings

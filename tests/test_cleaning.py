@@ -139,3 +139,30 @@ def test_exact_medians_agree_with_sorting(spark):
             assert got[g] == pytest.approx(want, rel=1e-12)
         assert "e" not in got
     assert exact_medians(df.filter(F.lit(False)), "v").count() == 0
+
+
+def test_statistics_over_the_broadcast_bound_use_shuffle_joins(spark, monkeypatch):
+    import shipstats.functions.smalltables as st
+
+    rows = cleaning_rows()
+    expected = sorted(CleaningRun(frame(spark, rows), stage_input=False).table.collect(), key=lambda r: int(r[0]))
+    monkeypatch.setattr(st, "DEFAULT_MAX_ROWS", 1)
+    original = st.materialize_small
+
+    def tiny(df, max_rows=1):
+        return original(df, 1)
+
+    monkeypatch.setattr(st, "materialize_small", tiny)
+    import shipstats.functions.medians as md
+    import shipstats.operators.cleaning as cl
+
+    monkeypatch.setattr(md, "materialize_small", tiny)
+    monkeypatch.setattr(cl, "materialize_small", tiny)
+    run = CleaningRun(frame(spark, rows), stage_input=False)
+    assert not run.cost_groups.broadcastable
+    got = sorted(run.table.collect(), key=lambda r: int(r[0]))
+    assert got == expected
+    data = [(g, float(v)) for g in "abc" for v in range(7 if g == "a" else 4)]
+    df = spark.createDataFrame(data, "g string, v double")
+    med = {r["g"]: r["median"] for r in exact_medians(df, "v", ["g"], max_groups=1).collect()}
+    assert med == {"a": 3.0, "b": 1.5, "c": 1.5}
