@@ -24,6 +24,12 @@ def with_bucket(df: DataFrame, buckets: int, key: str = "order_id") -> DataFrame
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
+def touched_buckets(batch: DataFrame, buckets: int, key: str = "order_id") -> DataFrame:
+    """Buckets holding the batch's keys; at most ``buckets`` rows, so broadcast.  Joined on
+    the partition column, it also prunes the target's scan to those buckets."""
+    return F.broadcast(with_bucket(batch.select(key), buckets, key).select(BUCKET).distinct())
+
+
 def has_rows(spark: SparkSession, target: str) -> bool:
     """Whether the target holds bucket partitions (a dynamic overwrite leaves no root marker)."""
     return any(name.startswith(f"{BUCKET}=") for name in list_dirs(spark, target))
@@ -33,8 +39,9 @@ def apply_batch(spark: SparkSession, target: str, batch: DataFrame, buckets: int
     columns = batch.columns
     incoming = with_bucket(latest_versions(batch, key), buckets)
     if has_rows(spark, target):
-        touched = incoming.select(BUCKET).distinct()
-        stored = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*columns, BUCKET)
+        stored = spark.read.parquet(target).join(touched_buckets(batch, buckets), BUCKET, "left_semi").select(
+            *columns, BUCKET
+        )
         merged = latest_versions(stored.unionByName(incoming), key)
     else:
         merged = incoming

@@ -31,7 +31,7 @@ from shipstats.schema import RAW_COLUMNS, RAW_SCHEMA
 from shipstats.operators.cleaning import latest_versions
 from shipstats.sources.storage import list_dirs, path_exists
 from shipstats.sources.tables import conform
-from shipstats.sources.upsert import BUCKET, apply_batch, has_rows, with_bucket
+from shipstats.sources.upsert import BUCKET, apply_batch, has_rows, touched_buckets
 
 KEYS = ["k1", "k2", "k3", "k4"]
 MEASURES = ["m1", "m2", "m3"]
@@ -179,8 +179,7 @@ def maintain(
         if not path_exists(spark, f"{delta_path}/_SUCCESS"):
             stored = None
             if has_rows(spark, state_path):
-                touched = with_bucket(incoming, buckets).select(BUCKET).distinct()
-                stored = spark.read.parquet(state_path).join(touched, BUCKET, "left_semi")
+                stored = spark.read.parquet(state_path).join(touched_buckets(batch, buckets), BUCKET, "left_semi")
             _signed_deltas(incoming, stored).coalesce(1).write.mode("overwrite").parquet(delta_path)
         apply_batch(spark, state_path, incoming, buckets)
         result_path = f"{root}/result/batch={batch_id:012d}"
