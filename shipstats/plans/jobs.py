@@ -514,13 +514,15 @@ def monthly_partition_republish(spark: SparkSession, data_dir: str) -> DataFrame
     return partitions.read_months(spark, path, CLEAN_COLUMNS)
 
 
-def incremental_order_upsert(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
-    """Apply the feed in arrival batches (one per ingest month) to a current-orders table."""
+def incremental_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed in arrival batches (one per ingest month) to a current-orders table
+    partitioned by order month, so each batch rewrites only the months it touches."""
     raw = orders_in(spark, data_dir)
     target = scratch_path(spark, "current-orders-upsert")
     months = [r[0] for r in raw.select(F.date_format("ingested_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
     for m in months:
-        upsert.apply_batch(spark, target, raw.filter(F.date_format("ingested_at", "yyyy-MM") == m), buckets)
+        batch = raw.filter(F.date_format("ingested_at", "yyyy-MM") == m)
+        upsert.apply_batch(spark, target, batch, layout=upsert.by_month("order_date"))
     return upsert.read_target(spark, target, RAW_COLUMNS)
 
 
@@ -561,7 +563,7 @@ def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed streamed into a current-state table, newest version per order."""
     target = scratch_path(spark, "current-state")
-    feeds.current_state(_stream(spark, data_dir), target, f"{target}-checkpoint", buckets=16)
+    feeds.current_state(_stream(spark, data_dir), target, f"{target}-checkpoint", layout=upsert.by_month("order_date"))
     return upsert.read_target(spark, target, RAW_COLUMNS)
 
 

@@ -1,27 +1,58 @@
 """Keyed upsert of order versions into a current-orders table.
 
-The target is stored partitioned by a hash bucket of ``order_id``.  Applying a
-batch reads only the buckets the batch touches (the bucket filter prunes
-partitions), keeps the newest version per order over old and new rows, and
-overwrites just those buckets.  The merged rows are staged first in the
-scratch area, so the overwrite never reads the files it replaces.  Applying a batch twice, or again
-after a failure, gives the same table: versions are compared by
-``ingested_at``, and an older version never replaces a newer one.
+The target is stored partitioned by a partition value computed from each row:
+either the order month (``by_month``) or a hash bucket of the key
+(``by_hash``).  Applying a batch:
+
+1. keeps the newest version per key within the batch;
+2. finds the partitions to rewrite: those the new versions go to, plus, for a
+   layout where a key's partition can change between versions (the order
+   month), those holding a stored version of one of the batch's keys, found by
+   a semi-join on the key and partition columns only;
+3. reads just those partitions (the partition list is broadcast and prunes the
+   scan), keeps the newest version per key over stored and new rows, stages
+   the result in the scratch area and overwrites exactly those partitions.
+
+With the month layout a batch of recent arrivals rewrites the few months it
+touches instead of the whole table.  Versions are compared by ``ingested_at``:
+an older version never replaces a newer one, so applying a batch twice, or
+again after a failure, gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipstats.operators.cleaning import latest_versions
 from shipstats.sources.storage import list_dirs, stage
 
 BUCKET = "order_bucket"
+MONTH = "order_month"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the target is partitioned: column name, its value per row, and whether a key
+    always lands in the same partition."""
+
+    column: str
+    value: Column
+    fixed_per_key: bool
+
+
+def by_hash(buckets: int, key: str = "order_id") -> Layout:
+    return Layout(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"), True)
+
+
+def by_month(date_column: str = "order_date") -> Layout:
+    return Layout(MONTH, F.date_format(F.col(date_column), "yyyy-MM"), False)
 
 
 def with_bucket(df: DataFrame, buckets: int, key: str = "order_id") -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    return df.withColumn(BUCKET, by_hash(buckets, key).value)
 
 
 def touched_buckets(batch: DataFrame, buckets: int, key: str = "order_id") -> DataFrame:
@@ -30,27 +61,41 @@ def touched_buckets(batch: DataFrame, buckets: int, key: str = "order_id") -> Da
     return F.broadcast(with_bucket(batch.select(key), buckets, key).select(BUCKET).distinct())
 
 
-def has_rows(spark: SparkSession, target: str) -> bool:
-    """Whether the target holds bucket partitions (a dynamic overwrite leaves no root marker)."""
-    return any(name.startswith(f"{BUCKET}=") for name in list_dirs(spark, target))
+def has_rows(spark: SparkSession, target: str, column: str = BUCKET) -> bool:
+    """Whether the target holds partitions (a dynamic overwrite leaves no root marker)."""
+    return any(name.startswith(f"{column}=") for name in list_dirs(spark, target))
 
 
-def apply_batch(spark: SparkSession, target: str, batch: DataFrame, buckets: int = 64, key: str = "order_id") -> None:
+def apply_batch(
+    spark: SparkSession,
+    target: str,
+    batch: DataFrame,
+    buckets: int = 64,
+    key: str = "order_id",
+    layout: Layout | None = None,
+) -> None:
+    """Upsert ``batch`` into ``target``; the layout defaults to ``buckets`` hash buckets."""
+    layout = layout or by_hash(buckets, key)
+    part = layout.column
     columns = batch.columns
-    incoming = with_bucket(latest_versions(batch, key), buckets)
-    if has_rows(spark, target):
-        stored = spark.read.parquet(target).join(touched_buckets(batch, buckets), BUCKET, "left_semi").select(
-            *columns, BUCKET
-        )
-        merged = latest_versions(stored.unionByName(incoming), key)
+    incoming = latest_versions(batch, key).withColumn(part, layout.value)
+    if has_rows(spark, target, part):
+        stored = spark.read.parquet(target).withColumn(part, F.col(part).cast("string" if part == MONTH else "int"))
+        parts = incoming.select(part)
+        if not layout.fixed_per_key:
+            holding = stored.select(key, part).join(incoming.select(key), key, "left_semi").select(part)
+            parts = parts.unionByName(holding)
+        # One row per partition value: bounded by the bucket count or the calendar.
+        parts = F.broadcast(parts.distinct())
+        old = stored.join(parts, part, "left_semi").select(*columns, part)
+        merged = latest_versions(old.unionByName(incoming), key)
     else:
         merged = incoming
-    merged = stage(merged.repartition(BUCKET), "upsert-merge")
+    staged = stage(merged.repartition(part), "upsert-merge")
     (
-        merged
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(part)
         .parquet(target)
     )
 

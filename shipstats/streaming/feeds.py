@@ -8,8 +8,9 @@ sinks:
 * ``ingest``: each micro-batch drops exact re-sends within itself and against
   the landing table (restricted by the batch's ingest dates, which partition
   the landing table) and appends the rest, so a replayed batch adds nothing.
-* ``current_state``: each micro-batch is upserted into a bucketed current
-  orders table; an older version never replaces a newer one.
+* ``current_state``: each micro-batch is upserted into a current orders
+  table (by order month or hash bucket); an older version never replaces a
+  newer one.
 * ``maintain``: a KPI table kept current under retractions.  A bucketed table
   holds, per order, the version last counted and its contribution (group key
   and measures).  A newer version contributes the old contribution negated
@@ -83,10 +84,10 @@ def ingest(stream: DataFrame, landing: str, checkpoint: str) -> None:
     _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
 
 
-def current_state(stream: DataFrame, target: str, checkpoint: str, buckets: int = 64) -> None:
+def current_state(stream: DataFrame, target: str, checkpoint: str, buckets: int = 64, layout=None) -> None:
     """Keep ``target`` holding the newest version of every order seen so far."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, target, batch, buckets)
+        apply_batch(batch.sparkSession, target, batch, buckets, layout=layout)
 
     _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
 

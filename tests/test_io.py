@@ -77,21 +77,30 @@ def test_month_refresh_replaces_only_its_partitions(spark, scratch):
     assert out == [("1", "2025-01"), ("9", "2025-02")]
 
 
-def test_upsert_is_order_independent_and_idempotent(spark, scratch):
+import pytest
+
+
+@pytest.mark.parametrize("layout", ["hash", "month"])
+def test_upsert_is_order_independent_and_idempotent(spark, scratch, layout):
     h = dt.timedelta(hours=1)
-    rows = [order(str(i % 7), cost=float(i), ingested=T0 + i * h) for i in range(30)]
+    # Some orders change their order date between versions, so under the month layout
+    # a newer version moves to another partition and the old one must disappear.
+    rows = [order(str(i % 7), cost=float(i), ingested=T0 + i * h, order_date=D(2025, 1 + i % 3, 5))
+            for i in range(30)]
     df = frame(spark, rows)
     batches = [df.filter(F.col("freight_cost") < 10), df.filter(F.col("freight_cost").between(10, 19)),
                df.filter(F.col("freight_cost") >= 20)]
     a, b = f"{scratch}/a", f"{scratch}/b"
+    lay = upsert.by_month("order_date") if layout == "month" else upsert.by_hash(4)
     for x in batches:
-        upsert.apply_batch(spark, a, x, buckets=4)
+        upsert.apply_batch(spark, a, x, layout=lay)
     for x in reversed(batches):
-        upsert.apply_batch(spark, b, x, buckets=4)
-    upsert.apply_batch(spark, b, batches[0], buckets=4)
+        upsert.apply_batch(spark, b, x, layout=lay)
+    upsert.apply_batch(spark, b, batches[0], layout=lay)
     cols = RAW_SCHEMA.fieldNames()
     ra = sorted(upsert.read_target(spark, a, cols).collect())
     rb = sorted(upsert.read_target(spark, b, cols).collect())
     assert ra == rb
     assert {r["order_id"]: r["freight_cost"] for r in ra} == {str(k): float(max(i for i in range(30) if i % 7 == k))
                                                              for k in range(7)}
+    assert len(ra) == 7
