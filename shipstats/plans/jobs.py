@@ -521,11 +521,20 @@ def incremental_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_path(spark, "current-orders-upsert")
     months = [r[0] for r in raw.select(F.date_format("ingested_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
     for m in months:
-        batch = raw.filter(F.date_format("ingested_at", "yyyy-MM") == m)
-        upsert.apply_batch(spark, target, batch, layout=upsert.by_month("order_date"))
+        upsert.apply_batch(spark, target, arrivals_in_month(raw, m), layout=upsert.by_month("order_date"))
     return upsert.read_target(spark, target, RAW_COLUMNS)
 
 
+def arrivals_in_month(raw: DataFrame, month: str) -> DataFrame:
+    """Rows that arrived in ``month`` (yyyy-MM), as a range on ``ingested_at`` so the filter
+    reaches the Parquet scan and skips row groups of other months."""
+    year, mon = (int(x) for x in month.split("-"))
+    nxt = f"{year + mon // 12:04d}-{mon % 12 + 1:02d}"
+    start = F.to_timestamp(F.lit(f"{month}-01 00:00:00"))
+    end = F.to_timestamp(F.lit(f"{nxt}-01 00:00:00"))
+    return raw.filter((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+
+
 # ---------------------------------------------------------------- composite jobs
 
 
