@@ -219,14 +219,14 @@ def validation_violations(raw: DataFrame) -> DataFrame:
 def duplicate_order_versions(raw: DataFrame) -> DataFrame:
     """Orders stored more than once: rows, versions, arrival span and whether delivery or cost changed.
 
-    The feed is shuffled once by order id; the per-version and per-order
-    aggregates then both run on that partitioning.  "Changed" means more than
-    one distinct value with NULL as a value of its own: the non-NULL values
-    differ, or NULL and non-NULL values are both present.
+    Two aggregation levels, each combined map-side before its shuffle: exact
+    re-sends collapse per (order, arrival), then versions collapse per order, so
+    an order re-sent millions of times never lands whole in one task.
+    "Changed" means more than one distinct value with NULL as a value of its
+    own: the non-NULL values differ, or NULL and non-NULL values are both present.
     """
     per_version = (
         raw.select("order_id", "ingested_at", "actual_delivery_date", "freight_cost")
-        .repartition("order_id")
         .groupBy("order_id", "ingested_at")
         .agg(
             F.count(F.lit(1)).alias("copies"),
@@ -280,11 +280,14 @@ class CleaningRun:
 
     ``stage_input`` writes the current orders (with their rule-1 flag) once to
     the scratch area so that every statistic and the final projection scan a
-    staged copy instead of re-running the dedup.
+    staged copy instead of re-running the dedup.  ``approximate`` replaces the
+    exact medians with one-pass sketch medians (rank within n / 10,000 of the
+    middle), for tables where even the banded exact median is too costly.
     """
 
     raw: DataFrame
     stage_input: bool = True
+    approximate: bool = False
     weight_limit: float = WEIGHT_LIMIT
     cost_limit: float = COST_LIMIT
     _cache: dict = field(default_factory=dict, repr=False)
@@ -326,7 +329,13 @@ class CleaningRun:
                      F.when(keyed & (c <= F.lit(self.cost_limit)), c).alias("v")),
         )
         long = self.kept.select(F.explode(entries).alias("e")).select("e.*").filter(F.col("v").isNotNull())
-        return materialize_small(exact_medians(long, "v", ["series", *COST_GROUP]))
+        keys = ["series", *COST_GROUP]
+        if self.approximate:
+            sketch = long.groupBy(*keys).agg(
+                F.count(F.lit(1)).alias("value_count"), F.percentile_approx("v", 0.5, 10_000).alias("median")
+            )
+            return materialize_small(sketch)
+        return materialize_small(exact_medians(long, "v", keys))
 
     def _scalar_median(self, series: str):
         rows = self.medians.frame.filter(F.col("series") == series).select("median").collect()

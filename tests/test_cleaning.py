@@ -166,3 +166,16 @@ def test_statistics_over_the_broadcast_bound_use_shuffle_joins(spark, monkeypatc
     df = spark.createDataFrame(data, "g string, v double")
     med = {r["g"]: r["median"] for r in exact_medians(df, "v", ["g"], max_groups=1).collect()}
     assert med == {"a": 3.0, "b": 1.5, "c": 1.5}
+
+
+def test_approximate_cleaning_repairs_the_same_rows(spark, sf001):
+    from shipstats.sources.tables import orders_in
+
+    raw = orders_in(spark, sf001)
+    exact = CleaningRun(raw).table
+    approx = CleaningRun(raw, approximate=True).table
+    assert exact.count() == approx.count()
+    joined = exact.alias("e").join(approx.alias("a"), "order_id")
+    assert joined.filter(F.col("e.weight_kg").isNull() != F.col("a.weight_kg").isNull()).count() == 0
+    assert joined.filter(F.col("a.weight_kg") > 50000).count() == 0
+    assert joined.filter(F.col("e.customer_segment") != F.col("a.customer_segment")).count() == 0
