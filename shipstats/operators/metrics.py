@@ -396,6 +396,64 @@ def cost_drift(df_with_km: DataFrame) -> DataFrame:
     )
 
 
+def mode_mix(df: DataFrame) -> DataFrame:
+    """Each carrier's share of its orders by shipping mode per order month, and the change in
+    that share from the carrier's previous month with orders of any mode."""
+    counts = df.groupBy("carrier", month_label().alias("order_month"), "shipping_mode").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+    totals = counts.groupBy("carrier", "order_month").agg(F.sum("orders").alias("carrier_orders"))
+    months = totals.withColumn(
+        "previous_month", F.lag("order_month").over(Window.partitionBy("carrier").orderBy("order_month"))
+    )
+    m = months.select(F.col("carrier").alias("m_carrier"), F.col("order_month").alias("m_month"),
+                      "carrier_orders", "previous_month")
+    share = (
+        counts.join(m, counts["carrier"].eqNullSafe(m["m_carrier"]) & (counts["order_month"] == m["m_month"]))
+        .drop("m_carrier", "m_month")
+        .withColumn("share", F.col("orders") / F.col("carrier_orders") * 100.0)
+        .alias("s")
+    )
+    prev = share.select(
+        F.col("carrier").alias("p_carrier"), F.col("order_month").alias("p_month"),
+        F.col("shipping_mode").alias("p_mode"), F.col("share").alias("previous_share"),
+    )
+    cond = (
+        F.col("s.carrier").eqNullSafe(F.col("p_carrier"))
+        & (F.col("s.previous_month") == F.col("p_month"))
+        & F.col("s.shipping_mode").eqNullSafe(F.col("p_mode"))
+    )
+    change = F.col("share") - F.when(F.col("previous_month").isNotNull(), F.coalesce("previous_share", F.lit(0.0)))
+    return share.join(prev, cond, "left").select(
+        F.col("s.carrier").alias("carrier"), F.col("s.order_month").alias("order_month"),
+        F.col("s.shipping_mode").alias("shipping_mode"),
+        F.col("orders").cast("long"), F.col("carrier_orders").cast("long"),
+        round2("share").alias("share_pct"),
+        round2(change).alias("share_change_pp"),
+    )
+
+
+def late_cost_by_segment(df: DataFrame) -> DataFrame:
+    """Freight paid on late deliveries per customer segment and order month, next to all delivered freight."""
+    d = delivered(df)
+    late = ~on_time()
+    agg = d.groupBy("customer_segment", month_label().alias("order_month")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(late).alias("late_orders"),
+        F.sum(F.when(late, F.col("freight_cost").cast("decimal(38,6)"))).alias("late_cost"),
+        F.sum(F.col("freight_cost").cast("decimal(38,6)")).alias("all_cost"),
+    )
+    return agg.select(
+        "customer_segment",
+        "order_month",
+        F.col("delivered_orders").cast("long"),
+        F.col("late_orders").cast("long"),
+        (F.round(F.coalesce("late_cost", F.lit(0)), 2).cast("double") + F.lit(0.0)).alias("late_freight_inr"),
+        round2(F.try_divide(F.coalesce("late_cost", F.lit(0)).cast("double") * 100.0, F.col("all_cost").cast("double")))
+        .alias("late_freight_pct"),
+    )
+
+
 # ---------------------------------------------------------------- correlation
 
 
@@ -682,6 +740,35 @@ SELECT origin_region, destination_region, shipping_mode, count(*) AS delivered_o
 FROM d GROUP BY 1, 2, 3
 """)
 
+CARRIER_MODE_MIX_SHIFT_SQL = _clean("""
+WITH c AS (SELECT carrier, strftime(order_date, '%Y-%m') AS order_month, shipping_mode, count(*) AS orders
+           FROM clean_orders GROUP BY 1, 2, 3),
+     t AS (SELECT carrier, order_month, sum(orders) AS carrier_orders,
+                  lag(order_month) OVER (PARTITION BY carrier ORDER BY order_month) AS previous_month
+           FROM c GROUP BY carrier, order_month),
+     s AS (SELECT c.*, t.carrier_orders, t.previous_month, CAST(c.orders AS DOUBLE) / t.carrier_orders * 100 AS share
+           FROM c JOIN t ON t.carrier IS NOT DISTINCT FROM c.carrier AND t.order_month = c.order_month)
+SELECT s.carrier, s.order_month, s.shipping_mode, s.orders, s.carrier_orders,
+       round(100 * s.share) / 100 + 0.0 AS share_pct,
+       round(100 * (s.share - CASE WHEN s.previous_month IS NOT NULL THEN coalesce(p.share, 0.0) END)) / 100 + 0.0
+         AS share_change_pp
+FROM s LEFT JOIN s p ON p.carrier IS NOT DISTINCT FROM s.carrier AND p.order_month = s.previous_month
+                     AND p.shipping_mode IS NOT DISTINCT FROM s.shipping_mode
+""")
+
+SEGMENT_LATE_COST_SQL = _clean("""
+WITH d AS (SELECT customer_segment, strftime(order_date, '%Y-%m') AS order_month,
+                  NOT (actual_delivery_date <= promised_delivery_date) AS late,
+                  CAST(round(freight_cost * 1000000) AS HUGEINT) AS cost_u
+           FROM clean_orders WHERE actual_delivery_date IS NOT NULL)
+SELECT customer_segment, order_month, count(*) AS delivered_orders, count(*) FILTER (WHERE late) AS late_orders,
+       CAST(round(CAST(coalesce(sum(cost_u) FILTER (WHERE late), 0) AS DOUBLE) / 10000) AS DOUBLE) / 100 + 0.0
+         AS late_freight_inr,
+       round(100 * (CAST(coalesce(sum(cost_u) FILTER (WHERE late), 0) AS DOUBLE) * 100.0
+             / nullif(CAST(sum(cost_u) AS DOUBLE), 0))) / 100 + 0.0 AS late_freight_pct
+FROM d GROUP BY 1, 2
+""")
+
 REPORT_HIGHLIGHTS_SQL = _clean(f"""
 WITH otdc AS ({on_time_rate_sql(["carrier"])}),
      otdm AS ({on_time_rate_sql(["shipping_mode"])}),

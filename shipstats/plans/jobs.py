@@ -307,6 +307,16 @@ def carrier_cost_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cost_drift(enrich.with_distance(clean(spark, data_dir), lanes_in(spark, data_dir)))
 
 
+def carrier_mode_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's monthly share of orders by shipping mode and its change from the previous month."""
+    return metrics.mode_mix(clean(spark, data_dir))
+
+
+def segment_late_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight paid on late deliveries per customer segment and month, for account reviews."""
+    return metrics.late_cost_by_segment(clean(spark, data_dir))
+
+
 def sla_penalty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated penalty exposure from late deliveries per lane and quarter."""
     return metrics.sla_penalty_exposure(clean(spark, data_dir))

@@ -77,6 +77,8 @@ CASES = [
     (jobs.lane_delay_drift, perturb.LANE_DELAY_DRIFT_SQL),
     (jobs.lane_transit_time_profile, metrics.LANE_TRANSIT_TIME_PROFILE_SQL),
     (jobs.carrier_cost_drift, enrich.CARRIER_COST_DRIFT_SQL),
+    (jobs.carrier_mode_mix_shift, metrics.CARRIER_MODE_MIX_SHIFT_SQL),
+    (jobs.segment_late_cost, metrics.SEGMENT_LATE_COST_SQL),
 ]
 
 
