@@ -589,14 +589,14 @@ def order_stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_carrier_monthly_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly on-time rate per carrier kept current as the feed streams in."""
     root = scratch_path(spark, "stream-carrier-month")
-    feeds.maintain(_stream(spark, data_dir), feeds.carrier_month_contribution(), root, f"{root}-checkpoint", 16)
+    feeds.maintain(_stream(spark, data_dir), feeds.carrier_month_contribution(), root, f"{root}-checkpoint")
     return feeds.carrier_month_view(feeds.read_result(spark, root))
 
 
 def stream_lane_kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier-lane-months under the 80% warning line, kept current as the feed streams in."""
     root = scratch_path(spark, "stream-lane-alerts")
-    feeds.maintain(_stream(spark, data_dir), feeds.lane_month_contribution(), root, f"{root}-checkpoint", 16,
+    feeds.maintain(_stream(spark, data_dir), feeds.lane_month_contribution(), root, f"{root}-checkpoint",
                    views={"alerts": feeds.warnings_only})
     return feeds.lane_kpi_view(feeds.read_result(spark, root, "alerts"))
 
@@ -604,5 +604,5 @@ def stream_lane_kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_lane_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly delivered volume, late count and mean delay per lane, maintained from the stream."""
     root = scratch_path(spark, "stream-lane-week")
-    feeds.maintain(_stream(spark, data_dir), feeds.lane_week_contribution(), root, f"{root}-checkpoint", 16)
+    feeds.maintain(_stream(spark, data_dir), feeds.lane_week_contribution(), root, f"{root}-checkpoint")
     return feeds.lane_week_view(feeds.read_result(spark, root))

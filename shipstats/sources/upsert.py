@@ -66,6 +66,33 @@ def has_rows(spark: SparkSession, target: str, column: str = BUCKET) -> bool:
     return any(name.startswith(f"{column}=") for name in list_dirs(spark, target))
 
 
+def _partitions_for(stored: DataFrame, incoming: DataFrame, layout: Layout, key: str) -> DataFrame:
+    """Partitions holding stored versions of ``incoming``'s keys, plus those its rows go to.
+    One row per partition value (bounded by the bucket count or the calendar), broadcast."""
+    part = layout.column
+    parts = incoming.select(part)
+    if not layout.fixed_per_key:
+        parts = parts.unionByName(stored.select(key, part).join(incoming.select(key), key, "left_semi").select(part))
+    return F.broadcast(parts.distinct())
+
+
+def _read(spark: SparkSession, target: str, part: str) -> DataFrame:
+    return spark.read.parquet(target).withColumn(part, F.col(part).cast("string" if part == MONTH else "int"))
+
+
+def stored_versions(
+    spark: SparkSession, target: str, batch: DataFrame, layout: Layout, key: str = "order_id"
+) -> DataFrame | None:
+    """The stored rows of the keys in ``batch``, reading only the partitions that can hold them."""
+    part = layout.column
+    if not has_rows(spark, target, part):
+        return None
+    incoming = batch.withColumn(part, layout.value)
+    stored = _read(spark, target, part)
+    scoped = stored.join(_partitions_for(stored, incoming, layout, key), part, "left_semi")
+    return scoped.join(incoming.select(key).distinct(), key, "left_semi")
+
+
 def apply_batch(
     spark: SparkSession,
     target: str,
@@ -80,14 +107,8 @@ def apply_batch(
     columns = batch.columns
     incoming = latest_versions(batch, key).withColumn(part, layout.value)
     if has_rows(spark, target, part):
-        stored = spark.read.parquet(target).withColumn(part, F.col(part).cast("string" if part == MONTH else "int"))
-        parts = incoming.select(part)
-        if not layout.fixed_per_key:
-            holding = stored.select(key, part).join(incoming.select(key), key, "left_semi").select(part)
-            parts = parts.unionByName(holding)
-        # One row per partition value: bounded by the bucket count or the calendar.
-        parts = F.broadcast(parts.distinct())
-        old = stored.join(parts, part, "left_semi").select(*columns, part)
+        stored = _read(spark, target, part)
+        old = stored.join(_partitions_for(stored, incoming, layout, key), part, "left_semi").select(*columns, part)
         merged = latest_versions(old.unionByName(incoming), key)
     else:
         merged = incoming

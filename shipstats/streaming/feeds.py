@@ -11,9 +11,9 @@ sinks:
 * ``current_state``: each micro-batch is upserted into a current orders
   table (by order month or hash bucket); an older version never replaces a
   newer one.
-* ``maintain``: a KPI table kept current under retractions.  A bucketed table
-  holds, per order, the version last counted and its contribution (group key
-  and measures).  A newer version contributes the old contribution negated
+* ``maintain``: a KPI table kept current under retractions.  A table
+  partitioned by order month holds, per order, the version last counted and
+  its contribution (group key and measures).  A newer version contributes the old contribution negated
   plus the new one; these signed changes are summed per group and added to the
   result.  Every step is keyed by the micro-batch id, so a replayed batch gives
   the same tables.
@@ -32,7 +32,7 @@ from shipstats.schema import RAW_COLUMNS, RAW_SCHEMA
 from shipstats.operators.cleaning import latest_versions
 from shipstats.sources.storage import list_dirs, path_exists
 from shipstats.sources.tables import conform
-from shipstats.sources.upsert import BUCKET, apply_batch, has_rows, touched_buckets
+from shipstats.sources.upsert import apply_batch, by_month, stored_versions
 
 KEYS = ["k1", "k2", "k3", "k4"]
 MEASURES = ["m1", "m2", "m3"]
@@ -112,6 +112,7 @@ def _contribution_columns(c: Contribution) -> list[Column]:
     return [
         F.col("order_id"),
         F.col("ingested_at"),
+        F.col("order_date"),
         F.coalesce(c.counts, F.lit(False)).alias("has"),
         *[k.alias(n) for k, n in zip(keys, KEYS)],
         *[m.alias(n) for m, n in zip(measures, MEASURES)],
@@ -150,7 +151,6 @@ def maintain(
     contribution: Contribution,
     root: str,
     checkpoint: str,
-    buckets: int = 64,
     views: dict | None = None,
 ) -> None:
     """Keep per-group sums of the latest version's contribution of every order under ``root``.
@@ -158,10 +158,10 @@ def maintain(
     Per micro-batch, all on the JVM side:
 
     1. the newest version per order in the batch is compared with the version
-       stored in ``root/state`` (a bucketed table of each order's counted
-       version; only the batch's buckets are read), and the signed per-group
-       change is written to ``root/deltas/batch=<id>`` unless that batch's
-       change is already complete;
+       stored in ``root/state`` (each order's counted version, partitioned by
+       order month; only the months that can hold the batch's orders are
+       read), and the signed per-group change is written to
+       ``root/deltas/batch=<id>`` unless that batch's change is already complete;
     2. the batch's versions are upserted into ``root/state`` (idempotent);
     3. ``root/result/batch=<id>`` = previous result + this batch's change,
        unless already complete.
@@ -172,17 +172,16 @@ def maintain(
     written as ``root/<name>/batch=<id>`` after the result, e.g. an alerts table.
     """
     state_path = f"{root}/state"
+    layout = by_month("order_date")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = latest_versions(batch.select(*_contribution_columns(contribution)))
         delta_path = f"{root}/deltas/batch={batch_id:012d}"
         if not path_exists(spark, f"{delta_path}/_SUCCESS"):
-            stored = None
-            if has_rows(spark, state_path):
-                stored = spark.read.parquet(state_path).join(touched_buckets(batch, buckets), BUCKET, "left_semi")
+            stored = stored_versions(spark, state_path, incoming, layout)
             _signed_deltas(incoming, stored).coalesce(1).write.mode("overwrite").parquet(delta_path)
-        apply_batch(spark, state_path, incoming, buckets)
+        apply_batch(spark, state_path, incoming, layout=layout)
         result_path = f"{root}/result/batch={batch_id:012d}"
         if not path_exists(spark, f"{result_path}/_SUCCESS"):
             done = [d for d in list_dirs(spark, f"{root}/result")

@@ -56,11 +56,11 @@ def test_carrier_kpis_survive_restart_and_replay(spark, feed):
     raw, paths, folder = feed
     root, ckpt = f"{folder}/kpi", f"{folder}/kpi-ckpt"
     land(paths, folder, 3)
-    feeds.maintain(feeds.read_feed(spark, f"{folder}/feed", 1), feeds.carrier_month_contribution(), root, ckpt, 4)
+    feeds.maintain(feeds.read_feed(spark, f"{folder}/feed", 1), feeds.carrier_month_contribution(), root, ckpt)
     land(paths, folder, len(paths))
-    feeds.maintain(feeds.read_feed(spark, f"{folder}/feed", 1), feeds.carrier_month_contribution(), root, ckpt, 4)
+    feeds.maintain(feeds.read_feed(spark, f"{folder}/feed", 1), feeds.carrier_month_contribution(), root, ckpt)
     _drop_last_commit(ckpt)
-    feeds.maintain(feeds.read_feed(spark, f"{folder}/feed", 1), feeds.carrier_month_contribution(), root, ckpt, 4)
+    feeds.maintain(feeds.read_feed(spark, f"{folder}/feed", 1), feeds.carrier_month_contribution(), root, ckpt)
     got = rows(feeds.carrier_month_view(feeds.read_result(spark, root)))
     clean = CleaningRun(raw, stage_input=False).through(1)
     want = rows(metrics.on_time_rate(clean.withColumn("order_month", F.date_format("order_date", "yyyy-MM")),
