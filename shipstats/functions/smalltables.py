@@ -22,18 +22,19 @@ DEFAULT_MAX_ROWS = 20_000
 class SmallTable:
     frame: DataFrame
     broadcastable: bool
+    collected: tuple | None = None
 
     def rows(self):
         """Rows of a broadcastable table (already bounded in size)."""
         if not self.broadcastable:
             raise ValueError("table is too large to bring to the driver")
-        return self.frame.collect()
+        return list(self.collected) if self.collected is not None else self.frame.collect()
 
 
 def materialize_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> SmallTable:
     rows = df.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
-        return SmallTable(df.sparkSession.createDataFrame(rows, df.schema), True)
+        return SmallTable(df.sparkSession.createDataFrame(rows, df.schema), True, tuple(rows))
     return SmallTable(df.checkpoint(eager=True), False)
 
 

@@ -338,7 +338,10 @@ class CleaningRun:
         return materialize_small(exact_medians(long, "v", keys))
 
     def _scalar_median(self, series: str):
-        rows = self.medians.frame.filter(F.col("series") == series).select("median").collect()
+        if self.medians.broadcastable:
+            rows = [r for r in self.medians.rows() if r["series"] == series]
+        else:
+            rows = self.medians.frame.filter(F.col("series") == series).select("median").collect()
         return rows[0]["median"] if rows else None
 
     @cached_property
