@@ -34,3 +34,12 @@ def test_dedup_thins_versions_before_the_shuffle(spark, sf001):
     text = plan(cleaning.current_orders(orders_in(spark, sf001)))
     head, _, tail = text.partition("Exchange hashpartitioning(order_id")
     assert "WindowGroupLimit" in tail and "WindowGroupLimit" in head
+
+
+def test_command_line_lists_every_query_and_runs_one(spark, sf0001, scratch, capsys):
+    from shipstats.__main__ import available, main
+
+    names = available()
+    assert "otd_by_carrier" in names and "output_root" not in names
+    main(["otd_by_mode", sf0001, "--out", f"{scratch}/otd"])
+    assert spark.read.parquet(f"{scratch}/otd").count() > 0
