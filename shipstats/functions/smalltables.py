@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipstats.sources.storage import checkpoint_root
+
 DEFAULT_MAX_ROWS = 20_000
 
 
@@ -35,6 +37,7 @@ def materialize_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> SmallT
     rows = df.limit(max_rows + 1).collect()
     if len(rows) <= max_rows:
         return SmallTable(df.sparkSession.createDataFrame(rows, df.schema), True, tuple(rows))
+    checkpoint_root(df.sparkSession)
     return SmallTable(df.checkpoint(eager=True), False)
 
 

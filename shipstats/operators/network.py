@@ -17,6 +17,7 @@ from shipstats.functions.smalltables import SmallTable, join_small, materialize_
 from shipstats.operators.enrich import SAME_CITY_KM, UNKNOWN_LANE_KM, lane_km_table
 from shipstats.operators.metrics import delivered
 from shipstats.schema import LANE
+from shipstats.sources.storage import checkpoint_root
 
 
 def road_edges(lanes: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def road_edges(lanes: DataFrame) -> DataFrame:
 
 def shortest_paths(lanes: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(origin, destination, shortest_km, direct_km) for every connected ordered pair of cities."""
+    checkpoint_root(lanes.sparkSession)
     edges = materialize_small(road_edges(lanes))
     best = edges.frame.select("src", "dst", "km").checkpoint(eager=True)
     frontier = best
