@@ -113,10 +113,11 @@ def priced(df: DataFrame, lanes: DataFrame, service_modes: DataFrame) -> DataFra
 def billing_vs_card(priced_orders: DataFrame) -> DataFrame:
     """Billed against rate-card totals per (carrier, mode) where both are known."""
     rows = priced_orders.filter(F.col("freight_cost").isNotNull() & F.col("priced_cost").isNotNull())
+    # Money is summed as decimals, so totals do not depend on the order partitions are added in.
     agg = rows.groupBy("carrier", "shipping_mode").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.sum("freight_cost").alias("billed_total"),
-        F.sum("priced_cost").alias("priced_total"),
+        F.sum(F.col("freight_cost").cast("decimal(38,6)")).cast("double").alias("billed_total"),
+        F.sum(F.col("priced_cost").cast("decimal(38,6)")).cast("double").alias("priced_total"),
     )
     return agg.select(
         "carrier",
@@ -180,8 +181,12 @@ FROM priced
 RATE_CARD_COST_SQL = _with_km("SELECT order_id, km, rated_cost FROM priced")
 SAME_DAY_COST_CLAMP_SQL = _with_km("SELECT order_id, priced_cost FROM clamped")
 BILLING_VS_RATE_CARD_SQL = _with_km("""
-SELECT carrier, shipping_mode, count(*) AS orders, sum(freight_cost) AS billed_total, sum(priced_cost) AS priced_total,
-       round(100 * (sum(freight_cost) * 100.0 / nullif(sum(priced_cost), 0))) / 100 + 0.0 AS billed_to_priced_pct
+SELECT carrier, shipping_mode, count(*) AS orders,
+       CAST(sum(CAST(round(freight_cost * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000 AS billed_total,
+       CAST(sum(CAST(round(priced_cost * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000 AS priced_total,
+       round(100 * ((CAST(sum(CAST(round(freight_cost * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000) * 100.0
+             / nullif(CAST(sum(CAST(round(priced_cost * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000, 0))) / 100 + 0.0
+         AS billed_to_priced_pct
 FROM clamped WHERE freight_cost IS NOT NULL AND priced_cost IS NOT NULL GROUP BY carrier, shipping_mode
 """)
 COST_PER_KM_BY_CARRIER_SQL = _with_km("""
