@@ -194,16 +194,13 @@ def lane_delay_slope(df: DataFrame, anchor: str = "2024-10") -> DataFrame:
     )
     agg = monthly.groupBy(*LANE).agg(
         F.count(F.lit(1)).alias("months"),
-        F.avg("x").alias("mx"),
-        F.avg("m").alias("mm"),
-        F.avg(F.col("x") * F.col("x")).alias("mxx"),
-        F.avg(F.col("x") * F.col("m")).alias("mxm"),
+        F.covar_pop(F.col("x").cast("double"), "m").alias("cov"),
+        F.var_pop(F.col("x").cast("double")).alias("var"),
     )
-    var = F.col("mxx") - F.col("mx") * F.col("mx")
     return agg.filter(F.col("months") >= 2).select(
         *LANE,
         F.col("months").cast("long"),
-        F.try_divide(F.col("mxm") - F.col("mx") * F.col("mm"), var).alias("slope"),
+        F.when(F.col("var") > 0, F.col("cov") / F.col("var")).alias("slope"),
     )
 
 
@@ -289,6 +286,40 @@ def lane_scorecard(df_with_km: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- lists
 
 
+def carrier_concentration(df: DataFrame) -> DataFrame:
+    """Per lane and order month, the carrier with most orders (lowest name on ties) and its share.
+
+    Counted per (lane, month, carrier) first, so the ranking window only sees
+    one row per carrier of a lane-month.
+    """
+    counts = df.groupBy(*LANE, month_label().alias("order_month"), "carrier").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy(*LANE, "order_month")
+    ranked = counts.withColumn("total", F.sum("n").over(w)).withColumn(
+        "r", F.row_number().over(w.orderBy(F.col("n").desc(), F.col("carrier").asc_nulls_last()))
+    )
+    return ranked.filter(F.col("r") == 1).select(
+        *LANE,
+        "order_month",
+        F.col("total").cast("long").alias("total_orders"),
+        F.col("carrier").alias("top_carrier"),
+        F.col("n").cast("long").alias("top_carrier_orders"),
+        round2(F.col("n") / F.col("total") * 100.0).alias("top_carrier_share_pct"),
+    )
+
+
+def transit_ageing(df: DataFrame, as_of: str) -> DataFrame:
+    """In-transit orders per carrier by days past the promised date on ``as_of``."""
+    late = F.datediff(F.to_date(F.lit(as_of)), F.col("promised_delivery_date"))
+    bucket = (
+        F.when(late <= 0, "not_due").when(late <= 7, "1-7").when(late <= 30, "8-30").otherwise("31+")
+    )
+    return (
+        df.filter(F.col("actual_delivery_date").isNull())
+        .groupBy("carrier", bucket.alias("days_past_promise"))
+        .agg(F.count(F.lit(1)).cast("long").alias("orders"), F.max(late).cast("int").alias("max_days_past_promise"))
+    )
+
+
 def sla_breaches(df: DataFrame) -> DataFrame:
     """Delivered orders that missed their promised date, with days late (at least 1)."""
     return df.filter(F.col("actual_delivery_date") > F.col("promised_delivery_date")).select(
@@ -769,6 +800,30 @@ SELECT customer_segment, order_month, count(*) AS delivered_orders, count(*) FIL
 FROM d GROUP BY 1, 2
 """)
 
+LANE_CAPACITY_CONCENTRATION_SQL = _clean("""
+WITH c AS (SELECT origin_region, destination_region, strftime(order_date, '%Y-%m') AS order_month, carrier,
+                  count(*) AS n FROM clean_orders GROUP BY 1, 2, 3, 4)
+SELECT origin_region, destination_region, order_month,
+       sum(n) OVER (PARTITION BY origin_region, destination_region, order_month) AS total_orders,
+       carrier AS top_carrier, n AS top_carrier_orders,
+       round(100 * (CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY origin_region, destination_region, order_month)
+             * 100)) / 100 + 0.0 AS top_carrier_share_pct
+FROM c
+QUALIFY row_number() OVER (PARTITION BY origin_region, destination_region, order_month
+                           ORDER BY n DESC, carrier ASC NULLS LAST) = 1
+""")
+
+IN_TRANSIT_AGEING_SQL = _clean("""
+WITH a AS (SELECT CAST(max(order_date) + INTERVAL 1 DAY AS DATE) AS as_of FROM clean_orders),
+     t AS (SELECT carrier, datediff('day', promised_delivery_date, a.as_of) AS late
+           FROM clean_orders, a WHERE actual_delivery_date IS NULL)
+SELECT carrier,
+       CASE WHEN late <= 0 THEN 'not_due' WHEN late <= 7 THEN '1-7' WHEN late <= 30 THEN '8-30' ELSE '31+' END
+         AS days_past_promise,
+       count(*) AS orders, CAST(max(late) AS INTEGER) AS max_days_past_promise
+FROM t GROUP BY 1, 2
+""")
+
 REPORT_HIGHLIGHTS_SQL = _clean(f"""
 WITH otdc AS ({on_time_rate_sql(["carrier"])}),
      otdm AS ({on_time_rate_sql(["shipping_mode"])}),

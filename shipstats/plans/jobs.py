@@ -278,13 +278,27 @@ def sla_breach_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sla_breaches(clean(spark, data_dir))
 
 
+def _day_after_latest_order(df: DataFrame) -> str:
+    latest = df.agg(F.max("order_date").alias("d")).collect()[0]["d"]
+    return (latest + _dt.timedelta(days=1)).isoformat() if latest else "1970-01-01"
+
+
 def overdue_in_transit(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """In-transit orders overdue on ``as_of``; by default the day after the latest order date."""
     df = clean(spark, data_dir)
-    if as_of is None:
-        latest = df.agg(F.max("order_date").alias("d")).collect()[0]["d"]
-        as_of = (latest + _dt.timedelta(days=1)).isoformat() if latest else "1970-01-01"
-    return metrics.overdue_in_transit(df, as_of)
+    return metrics.overdue_in_transit(df, as_of or _day_after_latest_order(df))
+
+
+def in_transit_ageing(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """In-transit orders per carrier by days past promise on ``as_of`` (default: the day after the
+    latest order date), to chase overdue shipments."""
+    df = clean(spark, data_dir)
+    return metrics.transit_ageing(df, as_of or _day_after_latest_order(df))
+
+
+def lane_capacity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each lane's monthly orders held by its largest carrier, to judge dependence on one carrier."""
+    return metrics.carrier_concentration(clean(spark, data_dir))
 
 
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,8 @@ CASES = [
     (jobs.carrier_cost_drift, enrich.CARRIER_COST_DRIFT_SQL),
     (jobs.carrier_mode_mix_shift, metrics.CARRIER_MODE_MIX_SHIFT_SQL),
     (jobs.segment_late_cost, metrics.SEGMENT_LATE_COST_SQL),
+    (jobs.lane_capacity_concentration, metrics.LANE_CAPACITY_CONCENTRATION_SQL),
+    (jobs.in_transit_ageing, metrics.IN_TRANSIT_AGEING_SQL),
 ]
 
 
