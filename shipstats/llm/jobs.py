@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipstats.llm import bpe, line_dedup, packing, sharding, simhash
+from shipstats.llm import bpe, curves, html_text, line_dedup, packing, quality, secrets, sharding, simhash, toxicity
 from shipstats.sources.storage import stage
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -61,3 +61,48 @@ def shared_lines_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines it shares with others, as counts and a digest."""
     kept = line_dedup.drop_shared_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word statistics, the outright checks and the rules' verdict."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    measures = stage(quality.measured(docs).drop("text"), "measures")
+    rules = quality.default_rules()
+    return quality.judged(measures, quality.fit(measures, rules), rules).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text."""
+    texts = html_text.main_texts(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: counts by rule, a digest of the rules' spans, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.scanned(docs, secrets.train(docs))
+
+    def count(kind: str):
+        return F.size(F.filter("base_spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(joined("base_spans").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score; a third of the ids is held out from learning."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.train(docs, _table(spark, data_dir, "labels"), ~held_out)
+    return toxicity.scored(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    return curves.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)

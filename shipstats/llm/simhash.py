@@ -67,14 +67,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) for every row of ``docs``; ``fp`` is the fingerprint as a signed long."""
+    """(doc_id, row, fp) for every row of ``docs``.
+
+    ``fp`` is the fingerprint as a signed long; ``row``, a hash of the text, tells rows apart that share a doc_id.
+    """
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fp"])
+            values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(values.view(np.int64))], ["doc_id", "row", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(batches, "doc_id long, fp long")
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), "text")
+            .mapInArrow(batches, "doc_id long, row long, fp long"))
 
 
 def _segments(max_bits: int) -> list[tuple[int, int]]:
@@ -156,17 +160,30 @@ def _midpoint_stars(members: DataFrame, max_bits: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                           crowd: int = CROWD) -> DataFrame:
-    """Each document's fingerprint and group: (doc_id, fp, component_id).
+    """Each document's fingerprint and group: (doc_id, row, fp, component_id, first_row).
 
     ``docs`` needs doc_id and text; other columns are ignored.  One row comes back
     per row of ``docs``, repeated rows included.  ``component_id`` is the smallest
-    doc_id that links lead to, the document's own included.  Texts without words
-    (null, empty, blank) have fingerprint 0 and are linked like any other; a null
-    doc_id never names a group unless the group has no other.
+    doc_id that links lead to, the document's own included, and ``first_row`` the
+    text hash of that document.  Texts without words (null, empty, blank) have
+    fingerprint 0 and are linked like any other; a null doc_id never names a group
+    unless the group has no other.
     """
     prints = stage(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first")
+    distinct = stage(prints.groupBy("fp").agg(first), "distinct-fingerprints")
     roots = connected_components(links(distinct.select("fp"), max_bits, crowd)).withColumnRenamed("node", "fp")
     rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.select("fp", "root").join(named, "root").drop("root"), "fp").select("doc_id", "fp", "component_id")
+    named = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    groups = rooted.select("fp", "root").join(named, "root").select(
+        "fp", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("first_row"))
+    return prints.join(groups, "fp").select("doc_id", "row", "fp", "component_id", "first_row")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each near-duplicate group of ``docs``: that of its smallest doc_id, with all its columns."""
+    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    kept = groups.select(F.col("component_id").alias("__id"), F.col("first_row").alias("__first")).distinct()
+    keyed = docs.withColumn("__row", F.xxhash64("text"))
+    return (keyed.join(kept, (F.col("__row") == F.col("__first")) & F.col("doc_id").cast("long").eqNullSafe(F.col("__id")), "left_semi")
+            .dropDuplicates(["doc_id", "__row"]).drop("__row"))
