@@ -104,11 +104,16 @@ def findings_of_rules(texts: list[str]) -> list[tuple[str, int, int, int]]:
 
 
 def train(docs: DataFrame) -> CharCnn | None:
-    """Trains on the rules' findings in a sample of ``docs``: texts that may hold some, then any, by a hash of the text."""
-    short = docs.select("text").where(F.octet_length("text").between(1, SAMPLE_BYTES))
+    """Trains on the rules' findings in a sample of ``docs``: half of it texts that may hold some, half any texts.
+
+    The sample is chosen by a hash of the text, and only its texts are brought together; copies count once.
+    """
+    short = docs.select("text", F.xxhash64("text").alias("key")).where(F.octet_length("text").between(1, SAMPLE_BYTES))
     likely = F.col("text").rlike(r"(?i)(passw|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    rows = short.orderBy((~likely).cast("int"), F.xxhash64("text")).limit(SAMPLE_TEXTS).collect()
-    return train_on_findings(findings_of_rules([r.text for r in rows]))
+    chosen = [part.select("key").distinct().orderBy("key").limit(SAMPLE_TEXTS // 2) for part in (short.where(likely), short)]
+    keys = chosen[0].union(chosen[1]).distinct()
+    rows = short.join(F.broadcast(keys), "key").groupBy("key").agg(F.first("text").alias("text")).collect()
+    return train_on_findings(findings_of_rules([r.text for r in sorted(rows)]))
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
