@@ -147,7 +147,7 @@ def fit(texts: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     """Fits on a sample of the labelled rows of ``docs`` (doc_id, text) where ``usable`` holds for the doc_id.
 
-    The sample takes the rows of each label that come first by a hash of their id.
+    The sample takes the ids of each label that come first by a hash; only their texts are read together.
     Null texts, ids and labels are left out; a doc_id labelled twice counts as toxic if any label says so.
     """
     known = (labels.where(usable & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -155,10 +155,11 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     share = known.agg(F.avg("toxic")).first()[0]
     if share is None:
         return fit([], 0.5)
-    rows = (docs.select("doc_id", "text").where(F.octet_length("text").between(1, SAMPLE_BYTES)).join(known, "doc_id"))
-    sample = []
-    for label in (0, 1):
-        sample += rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_TEXTS).collect()
+    chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS) for label in (0, 1)]
+    # at most 2 * SAMPLE_TEXTS ids; a doc_id with several texts gives one of them
+    texts = docs.select("doc_id", "text").where(F.octet_length("text").between(1, SAMPLE_BYTES))
+    sample = (texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+              .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id").collect())
     return fit([(r.text, r.toxic) for r in sample], share)
 
 
