@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from shipstats.llm.pretokens import WordEncoder, load_ranks, split
 
 #: Text that one block holds, about.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _CHUNK = 64
 _ZSTD = pa.Codec("zstd", 3)
 
