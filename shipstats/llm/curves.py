@@ -143,10 +143,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, curves: int = CURVES) ->
     """
     usable = stage(_usable(vectors), "vectors")
     empty = "query_id long, rank int, vec_id long, score double"
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).collect()
+    copies = Window.partitionBy("embedding").orderBy("vec_id")
+    candidates = stage(usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"), "candidates")
+    sample = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).collect()
     if not sample:
         return usable.sparkSession.createDataFrame([], empty)
-    n = usable.count()
+    n = candidates.count()
     ranges = max(1, min(RANGES, n // LEAST_ROWS), n // MOST_ROWS)
     reach = max(1, round(ranges * REACH))
     laid = lay_curves(np.array([r.embedding for r in sample], float), np.array([r.vec_id for r in sample]), ranges, curves)
@@ -163,8 +165,6 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, curves: int = CURVES) ->
                         yield pa.RecordBatch.from_arrays([pa.array((number * ranges + own + step)[there], pa.int64()), *part.columns], ["range", *batch.schema.names])
         return batches
 
-    copies = Window.partitionBy("embedding").orderBy("vec_id")
-    candidates = usable.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     queries = usable.where(is_query)
     searched = stage(queries.groupBy("embedding").agg(F.min("vec_id").alias("query_id")), "queries")
     rows = candidates.mapInArrow(along_curves(range(1)), "range long, vec_id long, embedding array<float>")
