@@ -17,9 +17,14 @@ def col(c: str | Column) -> Column:
 def round2(c: str | Column) -> Column:
     """Round half away from zero to two decimals; never returns -0.0.
 
-    Rounds the binary value scaled by 100, so the result does not depend on
-    how the double happens to print.
+    The value is first taken to twelve decimals, so that a quotient that falls on a
+    tie, such as -41 / 40, rounds as the exact fraction does and not as its nearest double.
     """
+    return F.round(col(c).try_cast("decimal(38,12)"), 2).cast("double") + F.lit(0.0)
+
+
+def round_amount(c: str | Column) -> Column:
+    """Round a computed amount to two decimals by its binary value, half away from zero; never returns -0.0."""
     return F.round(col(c) * F.lit(100.0)) / F.lit(100.0) + F.lit(0.0)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipstats.functions.expressions import round2
+from shipstats.functions.expressions import round2, round_amount
 from shipstats.functions.smalltables import SmallTable, join_small, materialize_small
 from shipstats.schema import LANE
 
@@ -96,7 +96,7 @@ def clamp_to_value(cost: str = "rated_cost", value: str = "order_value"):
     floor = F.col(value) * F.col("value_floor_pct") / 100.0
     capped = F.when(cap.isNotNull(), F.least(c, cap)).otherwise(c)
     floored = F.when(floor.isNotNull(), F.greatest(capped, floor)).otherwise(capped)
-    return F.when(c.isNotNull(), round2(floored))
+    return F.when(c.isNotNull(), round_amount(floored))
 
 
 def priced(df: DataFrame, lanes: DataFrame, service_modes: DataFrame) -> DataFrame:
@@ -184,23 +184,23 @@ BILLING_VS_RATE_CARD_SQL = _with_km("""
 SELECT carrier, shipping_mode, count(*) AS orders,
        CAST(sum(CAST(round(freight_cost * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000 AS billed_total,
        CAST(sum(CAST(round(priced_cost * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000 AS priced_total,
-       round(100 * ((CAST(sum(CAST(round(freight_cost * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000) * 100.0
-             / nullif(CAST(sum(CAST(round(priced_cost * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000, 0))) / 100 + 0.0
+       CAST(round(CAST(((CAST(sum(CAST(round(freight_cost * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000) * 100.0
+             / nullif(CAST(sum(CAST(round(priced_cost * 1000000) AS HUGEINT)) AS DOUBLE) / 1000000, 0)) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0
          AS billed_to_priced_pct
 FROM clamped WHERE freight_cost IS NOT NULL AND priced_cost IS NOT NULL GROUP BY carrier, shipping_mode
 """)
 COST_PER_KM_BY_CARRIER_SQL = _with_km("""
 SELECT carrier, shipping_mode, count(*) AS orders,
-       round(100 * avg(freight_cost / CAST(km AS DOUBLE))) / 100 + 0.0 AS avg_cost_per_km
+       CAST(round(CAST(avg(freight_cost / CAST(km AS DOUBLE)) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS avg_cost_per_km
 FROM with_km GROUP BY carrier, shipping_mode
 """)
 LANE_SCORECARD_SQL = _with_km("""
 SELECT origin_region, destination_region, max(km) AS km, count(*) AS total_orders,
        count(*) FILTER (WHERE actual_delivery_date IS NOT NULL) AS delivered_orders,
-       round(100 * (CAST(count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date) AS DOUBLE) * 100.0
-             / nullif(count(*) FILTER (WHERE actual_delivery_date IS NOT NULL), 0))) / 100 + 0.0 AS on_time_percentage,
-       round(100 * avg(datediff('day', promised_delivery_date, actual_delivery_date))) / 100 + 0.0 AS avg_delay_days,
-       round(100 * avg(freight_cost / CAST(km AS DOUBLE))) / 100 + 0.0 AS avg_cost_per_km
+       CAST(round(CAST((CAST(count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date) AS DOUBLE) * 100.0
+             / nullif(count(*) FILTER (WHERE actual_delivery_date IS NOT NULL), 0)) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS on_time_percentage,
+       CAST(round(CAST(avg(datediff('day', promised_delivery_date, actual_delivery_date)) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS avg_delay_days,
+       CAST(round(CAST(avg(freight_cost / CAST(km AS DOUBLE)) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS avg_cost_per_km
 FROM with_km GROUP BY origin_region, destination_region
 """)
 
@@ -221,8 +221,8 @@ CARRIER_COST_DRIFT_SQL = _with_km("""
 , m AS (SELECT carrier, strftime(order_date, '%Y-%m') AS order_month, count(*) AS orders,
                avg(freight_cost / CAST(km AS DOUBLE)) AS cpk
         FROM with_km WHERE freight_cost IS NOT NULL GROUP BY 1, 2)
-SELECT carrier, order_month, orders, round(100 * cpk) / 100 + 0.0 AS avg_cost_per_km,
-       round(100 * ((cpk / lag(cpk) OVER (PARTITION BY carrier ORDER BY order_month) - 1) * 100)) / 100 + 0.0
+SELECT carrier, order_month, orders, CAST(round(CAST(cpk AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS avg_cost_per_km,
+       CAST(round(CAST(((cpk / lag(cpk) OVER (PARTITION BY carrier ORDER BY order_month) - 1) * 100) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0
          AS change_pct
 FROM m
 """)

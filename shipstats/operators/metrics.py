@@ -19,6 +19,7 @@ from shipstats.functions.expressions import (
     on_time,
     pct,
     round2,
+    round_amount,
     status_label,
 )
 from shipstats.schema import LANE
@@ -364,7 +365,7 @@ def sla_penalty_exposure(
         F.col("delivered_orders").cast("long"),
         F.col("penalised_orders").cast("long"),
         F.col("penalised_days").cast("long"),
-        round2("exposure").alias("exposure_inr"),
+        round_amount("exposure").alias("exposure_inr"),
         round2(F.try_divide(F.col("exposure") * 100.0, F.col("delivered_value"))).alias("exposure_pct_of_value"),
     )
 
@@ -423,7 +424,7 @@ def cost_drift(df_with_km: DataFrame) -> DataFrame:
         "order_month",
         F.col("orders").cast("long"),
         round2("cpk").alias("avg_cost_per_km"),
-        round2((F.col("cpk") / F.lag("cpk").over(w) - 1) * 100.0).alias("change_pct"),
+        round2((F.try_divide(F.col("cpk"), F.lag("cpk").over(w)) - 1) * 100.0).alias("change_pct"),
     )
 
 
@@ -549,7 +550,7 @@ def highlights(reports: dict[str, DataFrame]) -> DataFrame:
 
 def r2_sql(x: str) -> str:
     """DuckDB form of ``round2``."""
-    return f"(round(({x}) * 100) / 100 + 0.0)"
+    return f"(CAST(round(CAST(({x}) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0)"
 
 
 def money_mean2_sql(x: str) -> str:
@@ -735,7 +736,7 @@ WITH d AS (SELECT origin_region, destination_region,
            FROM clean_orders WHERE actual_delivery_date IS NOT NULL)
 SELECT origin_region, destination_region, quarter, count(*) AS delivered_orders,
        count(*) FILTER (WHERE late_days > 0) AS penalised_orders, sum(late_days) AS penalised_days,
-       {r2_sql("sum(least(late_days * 0.5, 5.0) / 100.0 * order_value)")} AS exposure_inr,
+       round(100 * sum(least(late_days * 0.5, 5.0) / 100.0 * order_value)) / 100 + 0.0 AS exposure_inr,
        {r2_sql("sum(least(late_days * 0.5, 5.0) / 100.0 * order_value) * 100.0 / nullif(sum(order_value), 0)")}
          AS exposure_pct_of_value
 FROM d GROUP BY 1, 2, 3
@@ -763,11 +764,11 @@ WITH d AS (SELECT origin_region, destination_region, shipping_mode,
                   datediff('day', order_date, promised_delivery_date) AS p
            FROM clean_orders WHERE actual_delivery_date IS NOT NULL)
 SELECT origin_region, destination_region, shipping_mode, count(*) AS delivered_orders,
-       round(100 * avg(t)) / 100 + 0.0 AS avg_transit_days,
+       CAST(round(CAST(avg(t) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS avg_transit_days,
        quantile_cont(CAST(t AS DOUBLE), 0.5) AS p50_transit_days,
        quantile_cont(CAST(t AS DOUBLE), 0.9) AS p90_transit_days,
-       round(100 * avg(p)) / 100 + 0.0 AS avg_promised_days,
-       round(100 * (CAST(count(*) FILTER (WHERE t <= p) AS DOUBLE) / count(*) * 100)) / 100 + 0.0 AS within_promise_pct
+       CAST(round(CAST(avg(p) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS avg_promised_days,
+       CAST(round(CAST((CAST(count(*) FILTER (WHERE t <= p) AS DOUBLE) / count(*) * 100) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS within_promise_pct
 FROM d GROUP BY 1, 2, 3
 """)
 
@@ -780,8 +781,8 @@ WITH c AS (SELECT carrier, strftime(order_date, '%Y-%m') AS order_month, shippin
      s AS (SELECT c.*, t.carrier_orders, t.previous_month, CAST(c.orders AS DOUBLE) / t.carrier_orders * 100 AS share
            FROM c JOIN t ON t.carrier IS NOT DISTINCT FROM c.carrier AND t.order_month = c.order_month)
 SELECT s.carrier, s.order_month, s.shipping_mode, s.orders, s.carrier_orders,
-       round(100 * s.share) / 100 + 0.0 AS share_pct,
-       round(100 * (s.share - CASE WHEN s.previous_month IS NOT NULL THEN coalesce(p.share, 0.0) END)) / 100 + 0.0
+       CAST(round(CAST(s.share AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS share_pct,
+       CAST(round(CAST((s.share - CASE WHEN s.previous_month IS NOT NULL THEN coalesce(p.share, 0.0) END) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0
          AS share_change_pp
 FROM s LEFT JOIN s p ON p.carrier IS NOT DISTINCT FROM s.carrier AND p.order_month = s.previous_month
                      AND p.shipping_mode IS NOT DISTINCT FROM s.shipping_mode
@@ -795,8 +796,8 @@ WITH d AS (SELECT customer_segment, strftime(order_date, '%Y-%m') AS order_month
 SELECT customer_segment, order_month, count(*) AS delivered_orders, count(*) FILTER (WHERE late) AS late_orders,
        CAST(round(CAST(coalesce(sum(cost_u) FILTER (WHERE late), 0) AS DOUBLE) / 10000) AS DOUBLE) / 100 + 0.0
          AS late_freight_inr,
-       round(100 * (CAST(coalesce(sum(cost_u) FILTER (WHERE late), 0) AS DOUBLE) * 100.0
-             / nullif(CAST(sum(cost_u) AS DOUBLE), 0))) / 100 + 0.0 AS late_freight_pct
+       CAST(round(CAST((CAST(coalesce(sum(cost_u) FILTER (WHERE late), 0) AS DOUBLE) * 100.0
+             / nullif(CAST(sum(cost_u) AS DOUBLE), 0)) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS late_freight_pct
 FROM d GROUP BY 1, 2
 """)
 
@@ -806,8 +807,8 @@ WITH c AS (SELECT origin_region, destination_region, strftime(order_date, '%Y-%m
 SELECT origin_region, destination_region, order_month,
        sum(n) OVER (PARTITION BY origin_region, destination_region, order_month) AS total_orders,
        carrier AS top_carrier, n AS top_carrier_orders,
-       round(100 * (CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY origin_region, destination_region, order_month)
-             * 100)) / 100 + 0.0 AS top_carrier_share_pct
+       CAST(round(CAST((CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY origin_region, destination_region, order_month)
+             * 100) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS top_carrier_share_pct
 FROM c
 QUALIFY row_number() OVER (PARTITION BY origin_region, destination_region, order_month
                            ORDER BY n DESC, carrier ASC NULLS LAST) = 1

@@ -122,7 +122,7 @@ def _clean(body: str) -> str:
 
 PANEL_CARRIER_OTD_SQL = _clean("""
 SELECT carrier, avg(CASE WHEN actual_delivery_date <= promised_delivery_date THEN 1.0 ELSE 0.0 END) AS on_time,
-       round(100 * (avg(CASE WHEN actual_delivery_date <= promised_delivery_date THEN 1.0 ELSE 0.0 END) * 100)) / 100 + 0.0
+       CAST(round(CAST((avg(CASE WHEN actual_delivery_date <= promised_delivery_date THEN 1.0 ELSE 0.0 END) * 100) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0
          AS on_time_pct
 FROM clean_orders WHERE actual_delivery_date IS NOT NULL GROUP BY carrier
 """)

@@ -151,11 +151,13 @@ def _clean(body: str) -> str:
 
 
 COHORT_DELAY_OVERRIDE_SQL = _clean("""
-WITH pick AS (SELECT carrier, origin_region, destination_region FROM clean_orders
-              WHERE actual_delivery_date IS NOT NULL AND carrier IS NOT NULL
-              GROUP BY carrier, origin_region, destination_region HAVING count(*) >= 20
-              ORDER BY CAST(count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date) AS DOUBLE) / count(*),
-                       carrier, origin_region, destination_region LIMIT 1)
+WITH rates AS (SELECT carrier, origin_region, destination_region, count(*) + 4 AS n,
+                      CAST(count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date) + 2 AS DOUBLE)
+                      / (count(*) + 4) AS p
+               FROM clean_orders WHERE actual_delivery_date IS NOT NULL AND carrier IS NOT NULL
+               GROUP BY carrier, origin_region, destination_region),
+pick AS (SELECT carrier, origin_region, destination_region FROM rates
+         ORDER BY p + 2 * sqrt(p * (1 - p) / n), carrier, origin_region, destination_region LIMIT 1)
 SELECT c.order_id,
        CASE WHEN c.actual_delivery_date IS NOT NULL AND p.carrier IS NOT NULL
             THEN CAST(c.promised_delivery_date + 0 AS DATE) ELSE c.actual_delivery_date END AS actual_delivery_date

@@ -1,11 +1,11 @@
 """What-if: move part of one carrier's volume on a lane to the other carriers.
 
 The moved orders are a seeded hash sample of the carrier's delivered orders on
-the lane.  Each moved order goes to another carrier on the same lane, drawn in
-proportion to that carrier's delivered volume there, and counts as on time
-with that carrier's on-time rate on the lane.  Lane on-time rates are then
-recomputed: observed outcomes for the orders that stay, expected outcomes for
-the moved ones.
+the lane.  They go to the lane's other carriers in proportion to the volume each
+delivers there, so each counts as on time with those carriers' combined rate on
+the lane.  Lane on-time rates are then recomputed: observed outcomes for the
+orders that stay, expected outcomes for the moved ones.  Where no other carrier
+serves the lane, nothing moves.
 """
 
 from __future__ import annotations
@@ -14,34 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipstats.functions.expressions import hash_uniform, on_time, round2
-from shipstats.functions.smalltables import SmallTable, join_small, materialize_small
 from shipstats.operators.metrics import delivered
-from shipstats.operators.perturb import weighted_label
 from shipstats.schema import LANE
 
 
 def reallocate(df: DataFrame, carrier: str, origin: str, destination: str, share: float = 0.5, seed: int = 42) -> DataFrame:
     d = delivered(df).withColumn("ok", on_time().cast("double"))
     on_lane = (F.col("origin_region") == F.lit(origin)) & (F.col("destination_region") == F.lit(destination))
-    others = materialize_small(
-        d.filter(on_lane & F.col("carrier").isNotNull() & (F.col("carrier") != F.lit(carrier)))
-        .groupBy("carrier")
-        .agg(F.count(F.lit(1)).alias("n"), F.avg("ok").alias("rate"))
-    )
-    receivers = sorted(others.rows(), key=lambda r: r["carrier"]) if others.broadcastable else []
-    total = sum(r["n"] for r in receivers)
-    moved = on_lane & (F.col("carrier") == F.lit(carrier)) & (hash_uniform(seed, "reallocate", "order_id") < F.lit(share))
-    if total > 0:
-        weights = [(r["carrier"], r["n"] / total) for r in receivers]
-        new_carrier = weighted_label(hash_uniform(seed, "receiver", "order_id"), weights)
-        rates = others.frame.select(F.col("carrier").alias("new_carrier"), F.col("rate").alias("new_rate"))
-        scen = d.withColumn("new_carrier", F.when(moved, new_carrier).otherwise(F.col("carrier")))
-        scen = join_small(scen, SmallTable(rates, others.broadcastable), ["new_carrier"], how="left")
-        expected = F.when(moved, F.col("new_rate")).otherwise(F.col("ok"))
-    else:
-        scen = d.withColumn("new_carrier", F.col("carrier"))
-        expected = F.col("ok")
-    agg = scen.groupBy(*LANE).agg(
+    others = d.filter(on_lane & (F.col("carrier") != F.lit(carrier))).agg(F.avg("ok")).first()[0]
+    chosen = on_lane & (F.col("carrier") == F.lit(carrier)) & (hash_uniform(seed, "reallocate", "order_id") < F.lit(share))
+    moved = F.lit(False) if others is None else F.coalesce(chosen, F.lit(False))
+    expected = F.when(moved, F.lit(others)).otherwise(F.col("ok"))
+    agg = d.groupBy(*LANE).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count_if(moved).alias("moved_orders"),
         F.avg("ok").alias("before"),

@@ -102,7 +102,9 @@ def repair_weight_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cost_outlier_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost repair with sketch medians, for tables too large for exact ones."""
-    return approx.approx_replace_outliers(cleaning_run(spark, data_dir).through(4)).select("order_id", "freight_cost")
+    return approx.approx_replace_outliers(
+        cleaning_run(spark, data_dir).through(1).withColumn("freight_cost", F.abs("freight_cost"))
+    ).select("order_id", "freight_cost")
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,14 +389,15 @@ def weighted_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return perturb.assign_weighted(clean(spark, data_dir), "order_id", "label", seed=42).select("order_id", "label")
 
 
-def _worst_carrier_lane(df: DataFrame, min_orders: int = 20):
-    rates = metrics.on_time_counts(df, ["carrier", *LANE]).filter(
-        F.col("carrier").isNotNull() & (F.col("total_orders") >= min_orders)
-    )
-    top = (
-        rates.orderBy((F.col("on_time_orders") / F.col("total_orders")).asc(), "carrier", *LANE).limit(1).collect()
-    )
-    return top[0] if top else None
+def _worst_carrier_lane(df: DataFrame):
+    """The pair whose on-time rate is surely low: the least upper bound, so that a few late orders don't decide.
+
+    The bound is two standard errors over the rate, after two on-time and two late orders are added.
+    """
+    rates = metrics.on_time_counts(df, ["carrier", *LANE]).filter(F.col("carrier").isNotNull())
+    n = F.col("total_orders") + 4
+    p = (F.col("on_time_orders") + 2).cast("double") / n
+    return rates.orderBy(p + 2 * F.sqrt(p * (1 - p) / n), "carrier", *LANE).first()
 
 
 def _busiest_lane(df: DataFrame):

@@ -52,7 +52,7 @@ def as_rows(tables: dict[str, DataFrame], name_column: str = "report") -> DataFr
     """Stack named result tables as (name, row_json) so they travel as one table."""
     out = None
     for name, df in tables.items():
-        part = df.select(F.lit(name).alias(name_column), F.to_json(F.struct(*df.columns)).alias("row_json"))
+        part = df.select(F.lit(name).alias(name_column), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
         out = part if out is None else out.unionByName(part)
     return out
 

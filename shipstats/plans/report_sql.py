@@ -15,7 +15,7 @@ _DELAY = "datediff(actual_delivery_date, promised_delivery_date)"
 
 
 def _r2(x: str) -> str:
-    return f"(round(({x}) * 100) / 100 + 0.0)"
+    return f"(CAST(round(CAST(({x}) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0)"
 
 
 def _money(x: str) -> str:

@@ -287,7 +287,7 @@ STREAM_WEEKLY_LANE_DELAY_SQL = _counted_sql() + """
 SELECT origin_region, destination_region, CAST(date_trunc('week', actual_delivery_date) AS DATE) AS week_start,
        count(*) AS delivered_orders,
        count(*) FILTER (WHERE actual_delivery_date > promised_delivery_date) AS late_orders,
-       round(100 * avg(datediff('day', promised_delivery_date, actual_delivery_date))) / 100 + 0.0 AS avg_delay_days
+       CAST(round(CAST(avg(datediff('day', promised_delivery_date, actual_delivery_date)) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS avg_delay_days
 FROM kept GROUP BY 1, 2, 3
 """
 
