@@ -1,103 +1,79 @@
-"""Exact interpolated medians that do not hold a whole group in one task.
+"""Exact interpolated medians that hold no group in one task.
 
 Spark's ``median`` keeps every distinct value of a group in one aggregation
-buffer; for a hot group over a very large table that is a single task holding
-most of the data.  Here the exact median is found in three bounded passes:
-
-1. a quantile sketch per group (``percentile_approx``) gives a narrow value band
-   that must contain the middle ranks;
-2. one counting pass checks that claim: rows below the band and rows inside it;
-   a group whose check fails falls back to its full value range;
-3. only rows inside the band are grouped by value and ranked, so the window
-   holds about ``n / accuracy`` rows per group instead of ``n``.
-
-The result is the exact median (mean of the two middle values for an even
-count), identical to a full sort.
+buffer; for a hot group of a very large table that is a single task holding most
+of the data.  Here each group's value range is cut into equal buckets, and rows are
+counted by (group, bucket), which Spark combines before the shuffle.  The bucket
+holding the middle ranks becomes the next range, until the middle values are
+known.  A round narrows the range by the number of buckets, so two or three are
+usual, whatever the number of rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipstats.functions.smalltables import DEFAULT_MAX_ROWS, join_small, materialize_small
+from shipstats.functions.smalltables import join_small, materialize_small
 
+BUCKETS = 1024
 _V = "__value"
 
 
-def exact_medians(
-    df: DataFrame,
-    value: str,
-    keys: list[str] | tuple[str, ...] = (),
-    accuracy: int = 100_000,
-    max_groups: int = DEFAULT_MAX_ROWS,
-) -> DataFrame:
-    """Exact median of ``value`` per group of ``keys``, NULL values skipped.
+def exact_medians(df: DataFrame, value: str, keys: list[str] | tuple[str, ...] = (), buckets: int = BUCKETS) -> DataFrame:
+    """Exact median of ``value`` per group of ``keys``; NULL and NaN are skipped.
 
-    Returns ``keys + [value_count, median]``; groups without a non-NULL value
-    are absent.  NULL keys form groups of their own.
+    Returns ``keys + [value_count, median]``; groups without a value are absent.
+    NULL keys form groups of their own.
     """
     keys = list(keys)
-    v = df.select(*keys, F.col(value).cast("double").alias(_V)).filter(F.col(_V).isNotNull())
-    margin = 3.0 / accuracy
-    sketch = v.groupBy(*keys).agg(
-        F.count(_V).alias("n"),
-        F.percentile_approx(_V, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("b"),
-    ).filter(F.col("n") > 0)
-    sketch = sketch.select(*keys, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
-    bounds = materialize_small(sketch, max_groups)
-
-    checked = (
-        join_small(v, bounds, keys, how="inner", null_safe=True)
-        .groupBy(*keys)
-        .agg(
-            F.max("n").alias("n"),
-            F.max("lo").alias("lo"),
-            F.max("hi").alias("hi"),
-            F.count_if(F.col(_V) < F.col("lo")).alias("below"),
-            F.count_if(F.col(_V).between(F.col("lo"), F.col("hi"))).alias("band"),
-        )
-    )
-    k1 = F.floor((F.col("n") - 1) / 2)
-    k2 = F.ceil((F.col("n") - 1) / 2)
-    ok = (F.col("below") <= k1) & (F.col("below") + F.col("band") > k2)
-    plan = checked.select(
-        *keys,
-        "n",
-        F.when(ok, F.col("lo")).alias("lo"),
-        F.when(ok, F.col("hi")).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"),
-        k1.alias("k1"),
-        k2.alias("k2"),
+    v = df.select(*keys, F.col(value).cast("double").alias(_V)).filter(F.col(_V).isNotNull() & ~F.isnan(_V))
+    whole = v.groupBy(*keys).agg(
+        F.count(_V).alias("n"), F.lit(0).cast("long").alias("below"), F.min(_V).alias("lo"), F.max(_V).alias("hi"),
+        F.when(F.min(_V) == F.max(_V), F.min(_V)).alias("median"),
     )
-    plan = materialize_small(plan, max_groups)
+    ranges = materialize_small(whole.filter(F.col("n") > 0))
+    found = []
+    while True:
+        found.append(ranges.filter(F.col("median").isNotNull()).select(*keys, F.col("n").alias("value_count"), "median"))
+        wide = ranges.filter(F.col("median").isNull())
+        if wide.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        ranges = materialize_small(_narrowed(v, wide, keys, buckets))
 
-    in_band = join_small(v, plan, keys, how="inner", null_safe=True).filter(
-        F.col("lo").isNull() | F.col(_V).between(F.col("lo"), F.col("hi"))
-    )
-    counted = in_band.groupBy(*keys, _V).agg(
-        F.count("*").alias("c"),
-        F.max("below").alias("below"),
-        F.max("k1").alias("k1"),
-        F.max("k2").alias("k2"),
-        F.max("n").alias("n"),
-    )
-    def covers(k: str):
-        return (F.col("upto") - F.col("c") <= F.col(k)) & (F.col(k) < F.col("upto"))
-
-    order = Window.partitionBy(*keys).orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("upto", F.col("below") + F.sum("c").over(order))
-    out = ranked.groupBy(*keys).agg(
-        F.max("n").alias("value_count"),
-        F.max(F.when(covers("k1"), F.col(_V))).alias("m1"),
-        F.max(F.when(covers("k2"), F.col(_V))).alias("m2"),
+
+def _bucket(buckets: int) -> Column:
+    """Place of a value in its range; the lowest and the highest value never share a bucket, so every round narrows.
+    Halves keep the width of a range finite."""
+    v, lo, hi = F.col(_V) / 2, F.col("lo") / 2, F.col("hi") / 2
+    place = F.floor(F.nanvl(F.coalesce(F.try_divide(v - lo, hi - lo), F.lit(0.0)), F.lit(0.0)) * buckets)
+    return F.when(F.col(_V) == F.col("hi"), buckets).when(F.col(_V) == F.col("lo"), -1).otherwise(F.least(place, F.lit(buckets - 1)))
+
+
+def _narrowed(v: DataFrame, ranges: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """The part of each range that holds the middle ranks, with the median where that part settles it."""
+    inside = join_small(v, ranges.select(*keys, "n", "below", "lo", "hi"), keys, how="inner", null_safe=True)
+    counted = inside.filter(F.col(_V).between(F.col("lo"), F.col("hi"))).groupBy(*keys, _bucket(buckets).alias("bucket")).agg(
+        F.first("n").alias("n"), F.first("below").alias("below"), F.count(F.lit(1)).alias("c"), F.min(_V).alias("lo"), F.max(_V).alias("hi")
     )
-    return out.filter(F.col("value_count").isNotNull()).select(
-        *keys, "value_count", ((F.col("m1") + F.col("m2")) / F.lit(2.0)).alias("median")
+    upto = F.col("below") + F.sum("c").over(Window.partitionBy(*keys).orderBy("bucket"))
+    ranked = counted.withColumn("upto", upto).withColumn("below", F.col("upto") - F.col("c"))
+
+    def holds(rank: Column) -> Column:
+        return (F.col("below") <= rank) & (rank < F.col("upto"))
+
+    middle = ranked.filter(holds(F.floor((F.col("n") - 1) / 2)) | holds(F.floor(F.col("n") / 2)))
+    # Two buckets mean that the middle values are the highest of one and the lowest of the next.
+    settled = (F.count(F.lit(1)) == 2) | (F.min("lo") == F.max("hi"))
+    return middle.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.min("below").alias("below"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+        F.when(settled, (F.min("hi") + F.max("lo")) / 2).alias("median"),
     )
 
 
-def exact_median_value(df: DataFrame, value: str, **kw) -> float | None:
+def exact_median_value(df: DataFrame, value: str) -> float | None:
     """Exact median of one column over the whole frame (None when empty)."""
-    rows = exact_medians(df, value, (), **kw).collect()
-    return rows[0]["median"] if rows else None
+    row = exact_medians(df, value).first()
+    return row["median"] if row else None

@@ -1,67 +1,36 @@
-"""Small derived tables (per-group statistics) and how they are joined back.
+"""Derived statistics (one row per group) and how they are joined back.
 
-A statistic table such as "median cost per (mode, carrier)" is usually tiny, but
-nothing about the input promises that.  ``materialize_small`` computes it once
-and checks its size: if it holds at most ``max_rows`` rows it becomes a local
-relation that Spark broadcasts, so the large side is never shuffled on a skewed
-key; otherwise it is checkpointed and joined with an ordinary shuffle join,
-where adaptive execution splits skewed partitions.
+A table such as "median cost per (mode, carrier)" is usually tiny, but nothing
+about the input promises that.  ``materialize_small`` computes it once and stores
+it, so that Spark knows its size from its files: it broadcasts a small one, and
+shuffles for one over ``spark.sql.autoBroadcastJoinThreshold``, where adaptive
+execution splits skewed partitions.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipstats.sources.storage import checkpoint_root
-
-DEFAULT_MAX_ROWS = 20_000
-
-
-@dataclass(frozen=True)
-class SmallTable:
-    frame: DataFrame
-    broadcastable: bool
-    collected: tuple | None = None
-
-    def rows(self):
-        """Rows of a broadcastable table (already bounded in size)."""
-        if not self.broadcastable:
-            raise ValueError("table is too large to bring to the driver")
-        return list(self.collected) if self.collected is not None else self.frame.collect()
+from shipstats.sources.storage import stage
 
 
-def materialize_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> SmallTable:
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        return SmallTable(df.sparkSession.createDataFrame(rows, df.schema), True, tuple(rows))
-    checkpoint_root(df.sparkSession)
-    return SmallTable(df.checkpoint(eager=True), False)
+def materialize_small(df: DataFrame) -> DataFrame:
+    return stage(df, "statistics")
 
 
-def join_small(
-    df: DataFrame,
-    small: SmallTable,
-    keys: list[str],
-    how: str = "left",
-    null_safe: bool = False,
-) -> DataFrame:
+def join_small(df: DataFrame, small: DataFrame, keys: list[str], how: str = "left", null_safe: bool = False) -> DataFrame:
     """Join a per-group statistic table onto ``df`` by ``keys``.
 
     With ``null_safe`` a NULL key matches the NULL group; otherwise rows with a
-    NULL key find no statistic.
+    NULL key find no statistic.  Without keys ``small`` must hold one row at most.
     """
-    right = F.broadcast(small.frame) if small.broadcastable else small.frame
     if not keys:
-        return df.crossJoin(right) if small.broadcastable else df.join(right, how=how)
+        return df.join(F.broadcast(small), how=how)
     if not null_safe:
-        return df.join(right, on=keys, how=how)
-    renamed = right.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
+        return df.join(small, on=keys, how=how)
+    renamed = small.withColumnsRenamed({k: f"__k_{k}" for k in keys})
+    cond = F.lit(True)
     for k in keys:
-        c = df[k].eqNullSafe(renamed[f"__k_{k}"])
-        cond = c if cond is None else cond & c
+        cond = cond & df[k].eqNullSafe(renamed[f"__k_{k}"])
     return df.join(renamed, on=cond, how=how).drop(*[f"__k_{k}" for k in keys])

@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipstats.functions.medians import exact_median_value, exact_medians
-from shipstats.functions.smalltables import SmallTable, join_small, materialize_small
-from shipstats.schema import CLEAN_COLUMNS, DOUBLE_COLUMNS, RAW_COLUMNS
+from shipstats.functions.smalltables import join_small, materialize_small
+from shipstats.schema import CLEAN_COLUMNS, DOUBLE_COLUMNS, MOVEMENT_COLUMNS, RAW_COLUMNS
 from shipstats.sources.storage import stage
 
 # Heaviest plausible truck load in kg, and highest plausible freight bill in INR;
@@ -282,7 +282,7 @@ class CleaningRun:
     the scratch area so that every statistic and the final projection scan a
     staged copy instead of re-running the dedup.  ``approximate`` replaces the
     exact medians with one-pass sketch medians (rank within n / 10,000 of the
-    middle), for tables where even the banded exact median is too costly.
+    middle), for tables where the exact median's extra passes are too costly.
     """
 
     raw: DataFrame
@@ -310,7 +310,7 @@ class CleaningRun:
         return F.abs(F.col("freight_cost"))
 
     @cached_property
-    def medians(self) -> SmallTable:
+    def medians(self) -> DataFrame:
         """Every median the rules need, from one exact-median run over a long projection:
         series 'weight' (weights at most the limit), 'cost' (all donor costs) and
         'cost_group' (donor costs per mode and carrier, both non-NULL)."""
@@ -337,23 +337,20 @@ class CleaningRun:
             return materialize_small(sketch)
         return materialize_small(exact_medians(long, "v", keys))
 
-    def _scalar_median(self, series: str):
-        if self.medians.broadcastable:
-            rows = [r for r in self.medians.rows() if r["series"] == series]
-        else:
-            rows = self.medians.frame.filter(F.col("series") == series).select("median").collect()
-        return rows[0]["median"] if rows else None
-
     @cached_property
+    def _overall_medians(self) -> dict:
+        return {r["series"]: r["median"] for r in self.medians.filter(F.col("series") != "cost_group").collect()}
+
+    @property
     def weight_median(self):
-        return self._scalar_median("weight")
+        return self._overall_medians.get("weight")
 
-    @cached_property
+    @property
     def donor_median(self):
-        return self._scalar_median("cost")
+        return self._overall_medians.get("cost")
 
     @cached_property
-    def cost_groups(self) -> SmallTable:
+    def cost_groups(self) -> DataFrame:
         """Per (mode, carrier): donor median, donor, extreme and NULL counts, and the group's
         median after rule 5 (adding copies of a median leaves it unchanged, so it is the donor
         median, or the overall donor median for a group whose extremes were all replaced)."""
@@ -364,10 +361,10 @@ class CleaningRun:
             F.count_if(c > F.lit(self.cost_limit)).alias("extreme_count"),
             F.count_if(c.isNull()).alias("null_cost_count"),
         )
-        med = self.medians.frame.filter(F.col("series") == "cost_group").select(
+        med = self.medians.filter(F.col("series") == "cost_group").select(
             *COST_GROUP, F.col("median").alias("donor_median")
         )
-        table = join_small(counts, SmallTable(med, self.medians.broadcastable), COST_GROUP, how="left")
+        table = join_small(counts, med, COST_GROUP)
         after5 = F.coalesce(
             F.col("donor_median"),
             F.when(F.col("extreme_count") > 0, F.lit(self.donor_median).cast("double")),
@@ -375,11 +372,7 @@ class CleaningRun:
         return materialize_small(table.withColumn("median_after_repair", after5))
 
     def _with_groups(self, df: DataFrame) -> DataFrame:
-        g = SmallTable(
-            self.cost_groups.frame.select(*COST_GROUP, "donor_median", "median_after_repair"),
-            self.cost_groups.broadcastable,
-        )
-        return join_small(df, g, COST_GROUP, how="left")
+        return join_small(df, self.cost_groups.select(*COST_GROUP, "donor_median", "median_after_repair"), COST_GROUP)
 
     def _keys_present(self) -> Column:
         return _keys_present(COST_GROUP)
@@ -392,16 +385,16 @@ class CleaningRun:
     @cached_property
     def repaired_median(self):
         """Overall median cost after rule 5; only needed when some group has no cost at all."""
-        needs = [
-            r
-            for r in self.cost_groups.rows()
-            if r["null_cost_count"] > 0 and r["median_after_repair"] is None
-        ] if self.cost_groups.broadcastable else [True]
-        if not needs:
+        if self.cost_groups.filter((F.col("null_cost_count") > 0) & F.col("median_after_repair").isNull()).isEmpty():
             return None
         costs = self._with_groups(self.kept).select(self._cost_after_repair().alias("c"))
         return exact_median_value(costs, "c")
 
+    @cached_property
+    def movements(self) -> DataFrame:
+        """The clean orders without the columns that rules 2 to 6 repair, so no statistic is computed for them."""
+        return self.kept.select(*MOVEMENT_COLUMNS)
+
     def through(self, step: int) -> DataFrame:
         """Output of rules 1..``step`` (13 columns), for step in 1..6."""
         df = self.kept
@@ -463,7 +456,7 @@ class CleaningRun:
 
     def cost_medians(self) -> DataFrame:
         """Per (mode, carrier) donor medians used by rule 5, with donor, extreme and NULL counts."""
-        return self.cost_groups.frame.select(
+        return self.cost_groups.select(
             *COST_GROUP,
             F.col("donor_count").cast("long"),
             F.col("donor_median").alias("median_cost"),

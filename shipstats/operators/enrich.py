@@ -1,8 +1,7 @@
 """Enrichment from the lane and service-level / rate-card tables.
 
-The dimension tables are joined with a broadcast hash join only after their
-size has been checked (``materialize_small``); a table over the bound is joined
-with an ordinary shuffle join instead.
+Spark knows the size of these tables from their files: it broadcasts them while
+they are small and shuffles for them otherwise.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipstats.functions.expressions import round2, round_amount
-from shipstats.functions.smalltables import SmallTable, join_small, materialize_small
 from shipstats.schema import LANE
 
 # Distance charged within one city, and for a lane missing from the lane table.
@@ -36,8 +34,7 @@ def with_distance(
     df: DataFrame, lanes: DataFrame, same_city: int = SAME_CITY_KM, default: int = UNKNOWN_LANE_KM
 ) -> DataFrame:
     """Adds km: same city -> ``same_city``; listed pair; reversed pair; otherwise ``default``."""
-    dim = materialize_small(lane_km_table(lanes).select(*LANE, "listed_km"))
-    joined = join_small(df, dim, LANE, how="left")
+    joined = df.join(lane_km_table(lanes).select(*LANE, "listed_km"), LANE, "left")
     km = (
         F.when(F.col("origin_region") == F.col("destination_region"), F.lit(same_city))
         .otherwise(F.coalesce(F.col("listed_km"), F.lit(default)))
@@ -51,14 +48,9 @@ def lane_distances(df: DataFrame, lanes: DataFrame) -> DataFrame:
     return with_distance(df.select(*LANE).distinct(), lanes).select(*LANE, "km")
 
 
-def _modes(service_modes: DataFrame) -> SmallTable:
-    return materialize_small(service_modes)
-
-
 def with_service_level(df: DataFrame, service_modes: DataFrame) -> DataFrame:
     """Adds sla_days and sla_promised_date = order_date + sla_days (NULL for unknown modes)."""
-    modes = _modes(service_modes.select("shipping_mode", "sla_days"))
-    return join_small(df, modes, ["shipping_mode"], how="left").withColumn(
+    return df.join(service_modes.select("shipping_mode", "sla_days"), "shipping_mode", "left").withColumn(
         "sla_promised_date", F.date_add(F.col("order_date"), F.col("sla_days"))
     ).select(*df.columns, "sla_days", "sla_promised_date")
 
@@ -84,7 +76,7 @@ def with_rated_cost(df_with_km: DataFrame, service_modes: DataFrame) -> DataFram
     otherwise km * (base_rate + weight * weight_rate).  NULL for a NULL or
     unknown mode, or a NULL weight.
     """
-    joined = join_small(df_with_km, _modes(service_modes), ["shipping_mode"], how="left")
+    joined = df_with_km.join(service_modes, "shipping_mode", "left")
     return joined.withColumn("rated_cost", _rated())
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipstats.functions.expressions import hash_uniform, month_label, on_time
-from shipstats.functions.smalltables import join_small, materialize_small
 from shipstats.operators.cleaning import with_cleaning_steps
 from shipstats.operators.enrich import lane_km_table
 from shipstats.schema import LANE
@@ -18,10 +17,8 @@ def rate_card_fit(clean: DataFrame, lanes: DataFrame, service_modes: DataFrame,
     The normal equations need only five sums per mode, so the fit is one
     partial aggregate; the 2x2 system is solved in column expressions.
     """
-    modes = materialize_small(service_modes.filter(F.col("surcharge").isNull()).select("shipping_mode"))
-    km = materialize_small(lane_km_table(lanes).select(*LANE, "listed_km"))
-    rows = join_small(clean, modes, ["shipping_mode"], how="inner")
-    rows = join_small(rows, km, LANE, how="inner").filter(
+    modes = service_modes.filter(F.col("surcharge").isNull()).select("shipping_mode")
+    rows = clean.join(modes, "shipping_mode").join(lane_km_table(lanes).select(*LANE, "listed_km"), LANE).filter(
         F.col("freight_cost").isNotNull() & F.col("weight_kg").isNotNull()
     )
     x1 = F.col("listed_km").cast("double")

@@ -2,7 +2,7 @@
 
 Shortest paths use a semi-naive Bellman-Ford: each round extends only the
 pairs that improved in the previous round by one edge (a join with the edge
-list, which is broadcast after a size check) and keeps the per-pair minimum.
+list, which Spark broadcasts while it is small) and keeps the per-pair minimum.
 Each round's improvements are checkpointed, so the lineage stays one round
 deep, and the loop stops as soon as a round improves nothing.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipstats.functions.expressions import delay_days, on_time, round2
-from shipstats.functions.smalltables import SmallTable, join_small, materialize_small
+from shipstats.functions.smalltables import materialize_small
 from shipstats.operators.enrich import SAME_CITY_KM, UNKNOWN_LANE_KM, lane_km_table
 from shipstats.operators.metrics import delivered
 from shipstats.schema import LANE
@@ -32,17 +32,13 @@ def shortest_paths(lanes: DataFrame, max_rounds: int | None = None) -> DataFrame
     """(origin, destination, shortest_km, direct_km) for every connected ordered pair of cities."""
     checkpoint_root(lanes.sparkSession)
     edges = materialize_small(road_edges(lanes))
-    best = edges.frame.select("src", "dst", "km").checkpoint(eager=True)
+    best = edges
     frontier = best
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
-        step = join_small(
-            frontier.select("src", F.col("dst").alias("mid"), F.col("km").alias("k1")),
-            SmallTable(edges.frame.select(F.col("src").alias("mid"), F.col("dst"), F.col("km").alias("k2")),
-                       edges.broadcastable),
-            ["mid"],
-            how="inner",
+        step = frontier.select("src", F.col("dst").alias("mid"), F.col("km").alias("k1")).join(
+            edges.select(F.col("src").alias("mid"), "dst", F.col("km").alias("k2")), "mid"
         )
         cand = (
             step.filter(F.col("src") != F.col("dst"))
@@ -82,16 +78,17 @@ def _lane_stats(df: DataFrame) -> DataFrame:
     )
 
 
-def worst_lane(df: DataFrame, min_orders: int = 20):
-    """The lane with the highest mean delay among lanes with at least ``min_orders`` deliveries."""
-    top = (
-        _lane_stats(df)
-        .filter(F.col("orders") >= min_orders)
-        .orderBy(F.col("avg_delay").desc(), *LANE)
-        .limit(1)
-        .collect()
-    )
-    return (top[0]["origin_region"], top[0]["destination_region"]) if top else None
+def worst_lane(df: DataFrame):
+    """The lane whose mean delay is surely high: the greatest lower bound, so that a few late orders don't decide.
+
+    The bound is two standard errors under the mean, after four orders with the mean
+    delay of all lanes are added; the spread is that of all deliveries.
+    """
+    overall = delivered(df).agg(F.avg(delay_days()).alias("mean"), F.coalesce(F.stddev_pop(delay_days()), F.lit(0.0)).alias("spread")).first()
+    n = F.col("orders") + 4
+    bound = (F.col("avg_delay") * F.col("orders") + 4 * F.lit(overall["mean"])) / n - 2 * F.lit(overall["spread"]) / F.sqrt(n)
+    top = _lane_stats(df).orderBy(bound.desc(), *LANE).first()
+    return (top["origin_region"], top["destination_region"]) if top else None
 
 
 def reroute_via_hub(df: DataFrame, lanes: DataFrame, origin: str, destination: str) -> DataFrame:
@@ -103,12 +100,10 @@ def reroute_via_hub(df: DataFrame, lanes: DataFrame, origin: str, destination: s
     lane's figures.  Best on-time chance first.
     """
     stats = materialize_small(_lane_stats(df))
-    km = materialize_small(lane_km_table(lanes).select(*LANE, "listed_km"))
+    km = lane_km_table(lanes).select(*LANE, "listed_km")
 
     def dist(frame: DataFrame, o: str, d: str, out: str) -> DataFrame:
-        joined = join_small(
-            frame.withColumnRenamed(o, "origin_region").withColumnRenamed(d, "destination_region"), km, LANE, how="left"
-        )
+        joined = frame.withColumnsRenamed({o: "origin_region", d: "destination_region"}).join(km, LANE, "left")
         value = F.when(F.col("origin_region") == F.col("destination_region"), F.lit(SAME_CITY_KM)).otherwise(
             F.coalesce(F.col("listed_km"), F.lit(UNKNOWN_LANE_KM))
         )
@@ -116,16 +111,15 @@ def reroute_via_hub(df: DataFrame, lanes: DataFrame, origin: str, destination: s
             "origin_region", o
         ).withColumnRenamed("destination_region", d)
 
-    s = stats.frame
-    leg1 = s.filter((F.col("origin_region") == origin) & (F.col("destination_region") != destination)).select(
+    leg1 = stats.filter((F.col("origin_region") == origin) & (F.col("destination_region") != destination)).select(
         F.col("destination_region").alias("hub"), F.col("orders").alias("leg1_orders"),
         F.col("avg_delay").alias("leg1_delay"), F.col("on_time").alias("leg1_on_time"),
     )
-    leg2 = s.filter((F.col("destination_region") == destination) & (F.col("origin_region") != origin)).select(
+    leg2 = stats.filter((F.col("destination_region") == destination) & (F.col("origin_region") != origin)).select(
         F.col("origin_region").alias("hub"), F.col("orders").alias("leg2_orders"),
         F.col("avg_delay").alias("leg2_delay"), F.col("on_time").alias("leg2_on_time"),
     )
-    direct = s.filter((F.col("origin_region") == origin) & (F.col("destination_region") == destination)).select(
+    direct = stats.filter((F.col("origin_region") == origin) & (F.col("destination_region") == destination)).select(
         F.col("orders").alias("direct_orders"), F.col("avg_delay").alias("direct_delay"),
         F.col("on_time").alias("direct_on_time"),
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ def box_stats(df: DataFrame, by: str = "shipping_mode", whis: float = 1.5) -> Da
 
     Quartiles come from Spark's exact ``percentile``, which keeps one counter
     per distinct delay value (a few hundred at most).  Whiskers need a second
-    pass against the quartiles, which are broadcast after a size check.
+    pass against the quartiles, one row per group.
     """
     d = delivered(df).select(by, delay_days().cast("double").alias("delay"))
     q = d.groupBy(by).agg(F.percentile("delay", [0.25, 0.5, 0.75]).alias("q"))
@@ -57,34 +55,14 @@ def monthly_panel(df: DataFrame) -> DataFrame:
     ).orderBy("order_month")
 
 
-def route_matrix(df: DataFrame, destinations: list[str] | None = None) -> DataFrame:
-    """Origin by destination matrix of unrounded mean delay; empty cells NULL.
-
-    Destination columns follow ``destinations`` (sorted); without it they are
-    the distinct destinations of delivered rows, found with one small job.
-    """
-    d = delivered(df)
-    if destinations is None:
-        dest = materialize_small(d.select("destination_region").distinct().filter(F.col("destination_region").isNotNull()))
-        destinations = sorted(r[0] for r in dest.rows())
-    wide = d.groupBy("origin_region").pivot("destination_region", destinations).agg(F.avg(delay_days()))
-    names = column_names(destinations)
-    return wide.select(
-        "origin_region", *[F.col(f"`{dst}`").alias(n) for dst, n in zip(destinations, names)]
-    ).orderBy(F.col("origin_region").asc_nulls_first())
-
-
-def column_names(values: list[str]) -> list[str]:
-    """Snake-case column names for pivoted values, made unique."""
-    out, seen = [], set()
-    for v in values:
-        base = "to_" + (re.sub(r"\W+", "_", v.strip().lower()).strip("_") or "blank")
-        name, i = base, 2
-        while name in seen:
-            name, i = f"{base}_{i}", i + 1
-        seen.add(name)
-        out.append(name)
-    return out
+def route_matrix(df: DataFrame) -> DataFrame:
+    """Unrounded mean delay from each origin: a map from destination to mean, so that the
+    table has the same columns whatever cities there are.  An empty cell reads as NULL."""
+    cells = delivered(df).filter(F.col("destination_region").isNotNull()).groupBy("origin_region", "destination_region").agg(
+        F.avg(delay_days()).alias("avg_delay"))
+    rows = cells.groupBy("origin_region").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("destination_region", "avg_delay")))).alias("avg_delay_to"))
+    return rows.orderBy(F.col("origin_region").asc_nulls_first())
 
 
 def status_by_segment(df: DataFrame, segments: list[str] | None = None) -> DataFrame:

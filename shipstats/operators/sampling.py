@@ -8,9 +8,8 @@ Rows are first thinned by a hash threshold: with ``N`` rows, keeping those
 whose hash falls in the lowest fraction ``(n + 8 sqrt(n) + 64) / N`` leaves
 slightly more than ``n`` candidates (checked, and widened if short), so the
 final cut never sees more than about ``n`` rows however many partitions the
-input has.  A small ``n`` is then a distributed top-k; a large ``n`` counts
-candidates per hash bucket, takes every bucket below the boundary bucket whole
-and sorts only the boundary bucket.
+input has.  Candidates are then counted per hash bucket; every bucket below the
+boundary bucket is taken whole and only the boundary bucket is sorted.
 """
 
 from __future__ import annotations
@@ -20,9 +19,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipstats.functions.smalltables import materialize_small
-
-TOP_K_LIMIT = 100_000
 _BUCKET_BITS = 16
 
 
@@ -47,12 +43,10 @@ def exact_sample(df: DataFrame, key: str = "order_id", n: int = 2000, seed: int
         if fraction >= 1.0 or candidates.count() >= n:
             break
         fraction = min(1.0, fraction * 2)
-    if n <= TOP_K_LIMIT:
-        return candidates.orderBy("__h", key).limit(n).select(*columns)
     bucket = F.shiftright(F.col("__h"), 64 - _BUCKET_BITS)
     candidates = candidates.withColumn("__b", bucket)
     counts = candidates.groupBy("__b").agg(F.count(F.lit(1)).alias("c"))
-    rows = sorted(materialize_small(counts, max_rows=1 << _BUCKET_BITS).rows(), key=lambda r: r["__b"])
+    rows = sorted(counts.collect(), key=lambda r: r["__b"])
     upto = 0
     for r in rows:
         if upto + r["c"] >= n:

@@ -16,7 +16,7 @@ import hashlib
 from shipstats.functions.expressions import month_label
 from shipstats.operators import approx, cleaning, enrich, metrics, models, network, panels, perturb, sampling, whatif
 from shipstats.plans import refresh, report_sql
-from shipstats.plans.context import clean, cleaning_run
+from shipstats.plans.context import clean, cleaning_run, fingerprint, movements
 from shipstats.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LANE, RAW_COLUMNS
 from shipstats.sources import csvio, partitions, upsert
 from shipstats.sources.ingest import land_orders
@@ -123,7 +123,7 @@ def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed delay, on-time flag and status label per clean order."""
-    return metrics.with_delivery_status(clean(spark, data_dir)).select("order_id", "delay_days", "on_time", "status")
+    return metrics.with_delivery_status(movements(spark, data_dir)).select("order_id", "delay_days", "on_time", "status")
 
 
 def cost_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def cost_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order month and month index since 2024-10 per clean order."""
-    return metrics.with_calendar(clean(spark, data_dir)).select("order_id", "order_month", "month_index")
+    return metrics.with_calendar(movements(spark, data_dir)).select("order_id", "order_month", "month_index")
 
 
 # ---------------------------------------------------------------- enrichment
@@ -141,12 +141,12 @@ def calendar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lane_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road distance of every lane the clean orders use."""
-    return enrich.lane_distances(clean(spark, data_dir), lanes_in(spark, data_dir))
+    return enrich.lane_distances(movements(spark, data_dir), lanes_in(spark, data_dir))
 
 
 def promised_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promised date recomputed from the mode's service level, and whether it matches the stored one."""
-    out = enrich.with_promised_check(clean(spark, data_dir), service_modes_in(spark, data_dir))
+    out = enrich.with_promised_check(movements(spark, data_dir), service_modes_in(spark, data_dir))
     return out.select("order_id", "sla_days", "sla_promised_date", "matches_stored")
 
 
@@ -178,17 +178,17 @@ def cost_per_km_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def otd_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time delivery rate per carrier over delivered clean orders, best first."""
-    return metrics.on_time_rate(clean(spark, data_dir), "carrier")
+    return metrics.on_time_rate(movements(spark, data_dir), "carrier")
 
 
 def otd_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time delivery rate per shipping mode, best first."""
-    return metrics.on_time_rate(clean(spark, data_dir), "shipping_mode")
+    return metrics.on_time_rate(movements(spark, data_dir), "shipping_mode")
 
 
 def route_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean signed delay per directed lane, worst first."""
-    return metrics.average_delay(clean(spark, data_dir), LANE)
+    return metrics.average_delay(movements(spark, data_dir), LANE)
 
 
 def cost_ratio_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def cost_ratio_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and mean delay per order month."""
-    return metrics.monthly_trend(clean(spark, data_dir))
+    return metrics.monthly_trend(movements(spark, data_dir))
 
 
 def cost_ratio_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,12 +208,12 @@ def cost_ratio_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five lanes with the highest mean delay, ranked with gaps after ties."""
-    return metrics.worst_routes(clean(spark, data_dir), 5)
+    return metrics.worst_routes(movements(spark, data_dir), 5)
 
 
 def rolling_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean delay per carrier and the mean of its last three months with deliveries."""
-    return metrics.rolling_delay(clean(spark, data_dir), "carrier", 3)
+    return metrics.rolling_delay(movements(spark, data_dir), "carrier", 3)
 
 
 def report_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,23 +226,23 @@ def report_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_monthly_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly on-time rate per carrier, to see service change over the year."""
-    df = clean(spark, data_dir).withColumn("order_month", month_label())
+    df = movements(spark, data_dir).withColumn("order_month", month_label())
     return metrics.on_time_rate(df, ["carrier", "order_month"])
 
 
 def lane_kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly on-time rate per carrier and lane graded against the 85% target and 80% warning line."""
-    return metrics.kpi_scorecard(clean(spark, data_dir))
+    return metrics.kpi_scorecard(movements(spark, data_dir))
 
 
 def carrier_lane_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time rate per carrier on each lane, to find carriers failing on particular corridors."""
-    return metrics.on_time_rate(clean(spark, data_dir), ["carrier", *LANE])
+    return metrics.on_time_rate(movements(spark, data_dir), ["carrier", *LANE])
 
 
 def lane_monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay per lane and month with the change from the lane's previous month."""
-    return metrics.lane_trend(clean(spark, data_dir))
+    return metrics.lane_trend(movements(spark, data_dir))
 
 
 def cost_ratio_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,12 +257,12 @@ def same_day_guardrail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_gap_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage points each carrier's on-time rate lies behind the best carrier."""
-    return metrics.gap_to_leader(metrics.on_time_rate(clean(spark, data_dir), "carrier"))
+    return metrics.gap_to_leader(metrics.on_time_rate(movements(spark, data_dir), "carrier"))
 
 
 def volume_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of monthly volume and monthly mean delay."""
-    return metrics.volume_delay_correlation(panels.monthly_panel(clean(spark, data_dir)))
+    return metrics.volume_delay_correlation(panels.monthly_panel(movements(spark, data_dir)))
 
 
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +277,7 @@ def lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sla_breach_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders that missed their promised date, with days late."""
-    return metrics.sla_breaches(clean(spark, data_dir))
+    return metrics.sla_breaches(movements(spark, data_dir))
 
 
 def _day_after_latest_order(df: DataFrame) -> str:
@@ -287,35 +287,35 @@ def _day_after_latest_order(df: DataFrame) -> str:
 
 def overdue_in_transit(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """In-transit orders overdue on ``as_of``; by default the day after the latest order date."""
-    df = clean(spark, data_dir)
+    df = movements(spark, data_dir)
     return metrics.overdue_in_transit(df, as_of or _day_after_latest_order(df))
 
 
 def in_transit_ageing(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """In-transit orders per carrier by days past promise on ``as_of`` (default: the day after the
     latest order date), to chase overdue shipments."""
-    df = clean(spark, data_dir)
+    df = movements(spark, data_dir)
     return metrics.transit_ageing(df, as_of or _day_after_latest_order(df))
 
 
 def lane_capacity_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each lane's monthly orders held by its largest carrier, to judge dependence on one carrier."""
-    return metrics.carrier_concentration(clean(spark, data_dir))
+    return metrics.carrier_concentration(movements(spark, data_dir))
 
 
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders per carrier and delay value, for a delay histogram."""
-    return metrics.delay_histogram(clean(spark, data_dir), "carrier")
+    return metrics.delay_histogram(movements(spark, data_dir), "carrier")
 
 
 def lane_delay_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares slope of each lane's monthly mean delay, to find corridors getting worse."""
-    return metrics.lane_delay_slope(clean(spark, data_dir), "2024-10")
+    return metrics.lane_delay_slope(movements(spark, data_dir), "2024-10")
 
 
 def lane_transit_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual transit days per lane and mode against the promised days."""
-    return metrics.transit_profile(clean(spark, data_dir))
+    return metrics.transit_profile(movements(spark, data_dir))
 
 
 def carrier_cost_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,7 +325,7 @@ def carrier_cost_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_mode_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's monthly share of orders by shipping mode and its change from the previous month."""
-    return metrics.mode_mix(clean(spark, data_dir))
+    return metrics.mode_mix(movements(spark, data_dir))
 
 
 def segment_late_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +335,7 @@ def segment_late_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sla_penalty_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated penalty exposure from late deliveries per lane and quarter."""
-    return metrics.sla_penalty_exposure(clean(spark, data_dir))
+    return metrics.sla_penalty_exposure(movements(spark, data_dir))
 
 
 def late_ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,12 +348,12 @@ def late_ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_carrier_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: on-time share per carrier as a fraction and a percentage."""
-    return panels.carrier_panel(clean(spark, data_dir))
+    return panels.carrier_panel(movements(spark, data_dir))
 
 
 def panel_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: box-plot statistics of delay per shipping mode."""
-    return panels.box_stats(clean(spark, data_dir), "shipping_mode")
+    return panels.box_stats(movements(spark, data_dir), "shipping_mode")
 
 
 def panel_cost_vs_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,17 +363,17 @@ def panel_cost_vs_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: monthly order count and unrounded mean delay."""
-    return panels.monthly_panel(clean(spark, data_dir))
+    return panels.monthly_panel(movements(spark, data_dir))
 
 
 def panel_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: origin by destination matrix of mean delay."""
-    return panels.route_matrix(clean(spark, data_dir))
+    return panels.route_matrix(movements(spark, data_dir))
 
 
 def panel_segment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data: late and on-time deliveries for the four main segments."""
-    return panels.status_by_segment(clean(spark, data_dir))
+    return panels.status_by_segment(cleaning_run(spark, data_dir).through(2))
 
 
 def exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,7 +386,7 @@ def exact_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded shipping-mode label per order drawn with the standard mode mix."""
-    return perturb.assign_weighted(clean(spark, data_dir), "order_id", "label", seed=42).select("order_id", "label")
+    return perturb.assign_weighted(movements(spark, data_dir), "order_id", "label", seed=42).select("order_id", "label")
 
 
 def _worst_carrier_lane(df: DataFrame):
@@ -407,7 +407,7 @@ def _busiest_lane(df: DataFrame):
 
 def cohort_delay_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if on the worst carrier-lane pair: its deliveries arrive exactly on the promised date."""
-    df = clean(spark, data_dir)
+    df = movements(spark, data_dir)
     pick = _worst_carrier_lane(df)
     if pick is None:
         return df.select("order_id", "actual_delivery_date")
@@ -421,7 +421,7 @@ def cohort_delay_override(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lane_delay_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What-if on the busiest lane: delay grows by 0.7 days a month from 2024-10."""
-    df = clean(spark, data_dir)
+    df = movements(spark, data_dir)
     lane = _busiest_lane(df)
     if lane is None:
         return df.select("order_id", "actual_delivery_date")
@@ -446,7 +446,7 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delay_quantiles_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch p50, p90 and p99 delay per lane."""
-    return approx.delay_quantiles(clean(spark, data_dir))
+    return approx.delay_quantiles(movements(spark, data_dir))
 
 
 def approx_distinct_orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,7 +456,7 @@ def approx_distinct_orders_by_month(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lanes carrying at least 1% of clean orders."""
-    return approx.heavy_lanes(clean(spark, data_dir), 0.01)
+    return approx.heavy_lanes(movements(spark, data_dir), 0.01)
 
 
 
@@ -470,9 +470,9 @@ def lane_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reroute_via_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hub options for the lane with the highest mean delay (at least 20 deliveries)."""
-    df = clean(spark, data_dir)
-    lane = network.worst_lane(df, 20) or network.worst_lane(df, 1)
+    """Hub options for the lane that is surely the most delayed."""
+    df = movements(spark, data_dir)
+    lane = network.worst_lane(df)
     if lane is None:
         return network.reroute_via_hub(df.limit(0), lanes_in(spark, data_dir), "", "")
     return network.reroute_via_hub(df, lanes_in(spark, data_dir), *lane)
@@ -490,7 +490,7 @@ def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reallocation_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move half of the worst carrier-lane pair's deliveries to the lane's other carriers."""
-    df = clean(spark, data_dir)
+    df = movements(spark, data_dir)
     pick = _worst_carrier_lane(df)
     if pick is None:
         return whatif.reallocate(df.limit(0), "", "", "", 0.5)
@@ -508,7 +508,7 @@ def raw_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current order priced from the lane and rate-card tables, next to its bill."""
-    current = cleaning.current_orders(orders_in(spark, data_dir))
+    current = cleaning_run(spark, data_dir).flagged.select(*RAW_COLUMNS)
     p = enrich.priced(current, lanes_in(spark, data_dir), service_modes_in(spark, data_dir))
     path = scratch_path(spark, "priced-orders")
     p.select("order_id", "km", "sla_promised_date", "rated_cost", "priced_cost", "freight_cost").write.parquet(path)

@@ -30,6 +30,9 @@ RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 CLEAN_COLUMNS = RAW_COLUMNS[:-1]
 CLEAN_SCHEMA = T.StructType(RAW_SCHEMA.fields[:-1])
 
+# Clean columns whose values are as received: only the choice of rows is cleaned.
+MOVEMENT_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("customer_segment", "weight_kg", "freight_cost")]
+
 DOUBLE_COLUMNS = [f.name for f in RAW_SCHEMA.fields if isinstance(f.dataType, T.DoubleType)]
 
 LANES_SCHEMA = T.StructType(

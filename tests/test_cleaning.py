@@ -124,48 +124,35 @@ def test_exact_medians_agree_with_sorting(spark):
     import random
 
     rnd = random.Random(5)
-    data = []
-    for g, n in [("a", 1), ("b", 2), ("c", 7), ("d", 1000), (None, 4)]:
-        for _ in range(n):
-            data.append((g, float(rnd.choice([rnd.randint(0, 50), rnd.random() * 100]))))
-    data.append(("e", None))
-    df = spark.createDataFrame(data, "g string, v double")
-    for acc in (100_000, 10):
-        got = {r["g"]: r["median"] for r in exact_medians(df, "v", ["g"], accuracy=acc).collect()}
-        for g in ["a", "b", "c", "d", None]:
-            vals = sorted(v for k, v in data if k == g and v is not None)
-            n = len(vals)
-            want = (vals[(n - 1) // 2] + vals[n // 2]) / 2
-            assert got[g] == pytest.approx(want, rel=1e-12)
-        assert "e" not in got
+    groups = {
+        "one": [3.5], "two": [1.0, 2.0], "even": [float(v) for v in range(10)],
+        "tied": [7.0] * 60 + [1.0] * 20, "half and half": [0.0] * 30 + [1e9] * 30,
+        "skewed": [10 ** rnd.uniform(-3, 8) for _ in range(999)],
+        "wide": [-1.7e308, 1.7e308, 5.0, 6.0], "endless": [float("-inf"), 2.0, 4.0, float("inf")],
+        None: [rnd.random() for _ in range(400)],
+    }
+    data = [(g, v) for g, values in groups.items() for v in values] + [("empty", None), ("empty", float("nan"))]
+    df = spark.createDataFrame(data, "g string, v double").repartition(5)
+    for buckets in (2, 1024):
+        got = {r["g"]: (r["value_count"], r["median"]) for r in exact_medians(df, "v", ["g"], buckets).collect()}
+        chosen = {g: sorted(v) for g, v in groups.items()}
+        assert got == {g: (len(v), (v[(len(v) - 1) // 2] + v[len(v) // 2]) / 2) for g, v in chosen.items()}
+        df = df.filter(F.col("g").isNull() | (F.col("g") != "skewed"))
+        groups.pop("skewed", None)
     assert exact_medians(df.filter(F.lit(False)), "v").count() == 0
 
 
-def test_statistics_over_the_broadcast_bound_use_shuffle_joins(spark, monkeypatch):
-    import shipstats.functions.smalltables as st
-
+def test_large_statistics_are_joined_by_a_shuffle_with_the_same_result(spark):
     rows = cleaning_rows()
-    expected = sorted(CleaningRun(frame(spark, rows), stage_input=False).table.collect(), key=lambda r: int(r[0]))
-    monkeypatch.setattr(st, "DEFAULT_MAX_ROWS", 1)
-    original = st.materialize_small
-
-    def tiny(df, max_rows=1):
-        return original(df, 1)
-
-    monkeypatch.setattr(st, "materialize_small", tiny)
-    import shipstats.functions.medians as md
-    import shipstats.operators.cleaning as cl
-
-    monkeypatch.setattr(md, "materialize_small", tiny)
-    monkeypatch.setattr(cl, "materialize_small", tiny)
-    run = CleaningRun(frame(spark, rows), stage_input=False)
-    assert not run.cost_groups.broadcastable
-    got = sorted(run.table.collect(), key=lambda r: int(r[0]))
-    assert got == expected
-    data = [(g, float(v)) for g in "abc" for v in range(7 if g == "a" else 4)]
-    df = spark.createDataFrame(data, "g string, v double")
-    med = {r["g"]: r["median"] for r in exact_medians(df, "v", ["g"], max_groups=1).collect()}
-    assert med == {"a": 3.0, "b": 1.5, "c": 1.5}
+    expected = sorted(CleaningRun(frame(spark, rows)).table.collect(), key=lambda r: int(r[0]))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        table = CleaningRun(frame(spark, rows)).table
+        assert "SortMergeJoin" in table._jdf.queryExecution().executedPlan().toString()
+        assert sorted(table.collect(), key=lambda r: int(r[0])) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_approximate_cleaning_repairs_the_same_rows(spark, sf001):

@@ -17,6 +17,18 @@ def test_reports_have_no_python_and_prune_columns(spark, sf001):
     assert "carrier" in schema and "freight_cost" not in schema and "weight_kg" not in schema
 
 
+def test_clean_orders_run_in_the_jvm(spark, sf0001):
+    assert "Python" not in clean(spark, sf0001)._jdf.queryExecution().toString()
+
+
+def test_a_report_without_repaired_columns_computes_no_statistics(spark, sf0001):
+    from shipstats.operators.cleaning import CleaningRun
+
+    run = CleaningRun(orders_in(spark, sf0001))
+    metrics.on_time_rate(run.movements, "carrier").collect()
+    assert not {"medians", "segment_mode", "cost_groups"} & set(vars(run))
+
+
 def test_dimension_join_is_broadcast(spark, sf001):
     df = enrich.with_distance(clean(spark, sf001), lanes_in(spark, sf001))
     text = plan(df)

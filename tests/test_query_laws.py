@@ -80,13 +80,10 @@ def test_route_matrix_agrees_with_route_delay(spark, sf001):
     m = jobs.panel_route_matrix(spark, sf001)
     rd = {(r[0], r[1]): r for r in metrics._delay_agg(clean(spark, sf001), ["origin_region", "destination_region"]).collect()}
     dests = sorted({k[1] for k in rd})
-    from shipstats.operators.panels import column_names
-
-    names = dict(zip(dests, column_names(dests)))
     for row in m.collect():
         for dst in dests:
             want = rd.get((row["origin_region"], dst))
-            got = row[names[dst]]
+            got = row["avg_delay_to"].get(dst)
             assert (want is None and got is None) or got == pytest.approx(want["avg_delay"])
 
 

@@ -20,12 +20,11 @@ def test_exact_sample_size_and_partition_independence(spark):
     assert exact_sample(df, "order_id", 9000).count() == 5000
 
 
-def test_large_sample_path_matches_top_k(spark, monkeypatch):
+def test_sample_is_the_rows_with_the_lowest_hashes(spark):
     df = ids(spark, 4000)
-    small = {r[0] for r in exact_sample(df, "order_id", 1500, seed=9).collect()}
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 10)
-    big = {r[0] for r in exact_sample(df.repartition(5), "order_id", 1500, seed=9).collect()}
-    assert big == small
+    order = F.shiftrightunsigned(F.xxhash64(F.lit(9), F.lit("sample"), F.col("order_id")), 1)
+    lowest = {r[0] for r in df.orderBy(order, "order_id").limit(1500).collect()}
+    assert {r[0] for r in exact_sample(df.repartition(5), "order_id", 1500, seed=9).collect()} == lowest
 
 
 def test_weighted_assignment_bounds_and_exclude(spark):
