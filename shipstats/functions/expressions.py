@@ -83,14 +83,6 @@ def hash_uniform_open(seed: int, tag: str, *keys: str | Column) -> Column:
     return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(1.0)) / F.lit(float(1 << 53))
 
 
-def null_safe_join_condition(left, right, keys: list[str]) -> Column | None:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def money_mean2(c: str | Column) -> Column:
     """Mean of a money column rounded half away from zero to cents, computed exactly.
 

@@ -21,7 +21,7 @@ from shipstats.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LANE, RAW_COLUMNS
 from shipstats.sources import csvio, partitions, upsert
 from shipstats.sources.ingest import land_orders
 from shipstats.sources.publish import publish
-from shipstats.sources.storage import checkpoint_root, scratch_path
+from shipstats.sources.storage import scratch_path, shared_root
 from shipstats.sources.tables import lanes_in, orders_in, service_modes_in, table_path
 from shipstats.streaming import feeds
 
@@ -31,9 +31,16 @@ from shipstats.streaming import feeds
 def output_root(spark: SparkSession, data_dir: str) -> str:
     """A stable output folder per dataset under the checkpoint folder, so reruns replace outputs."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/shipstats/outputs-{digest}"
+    return f"{shared_root(spark)}/outputs-{digest}"
 
 
+def run_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where ``job`` keeps its progress over the feed as it is now: called again after a stop, it goes on
+    from there; a changed feed starts a new run."""
+    path = table_path(data_dir, "freight_orders")
+    digest = hashlib.sha1(f"{path} {fingerprint(spark, path)}".encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/{job}-{digest}"
+
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and NULL counts per column of the raw feed and of the clean orders, to show what cleaning changed."""
@@ -538,18 +545,18 @@ def monthly_partition_republish(spark: SparkSession, data_dir: str) -> DataFrame
     latest = df.agg(F.max(month_label()).alias("m")).collect()[0]["m"]
     if latest is not None:
         partitions.republish_months(df, path, [latest])
-    return partitions.read_months(spark, path, CLEAN_COLUMNS)
+    return partitions.read_months(spark, path)
 
 
 def incremental_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed in arrival batches (one per ingest month) to a current-orders table
     partitioned by order month, so each batch rewrites only the months it touches."""
     raw = orders_in(spark, data_dir)
-    target = scratch_path(spark, "current-orders-upsert")
+    target, layout = run_folder(spark, data_dir, "current-orders"), upsert.by_month()
     months = [r[0] for r in raw.select(F.date_format("ingested_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
     for m in months:
-        upsert.apply_batch(spark, target, arrivals_in_month(raw, m), layout=upsert.by_month("order_date"))
-    return upsert.read_target(spark, target, RAW_COLUMNS)
+        upsert.apply_batch(spark, target, arrivals_in_month(raw, m), layout)
+    return upsert.read_target(spark, target, layout)
 
 
 def arrivals_in_month(raw: DataFrame, month: str) -> DataFrame:
@@ -579,7 +586,7 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full restartable refresh from the raw file to reports and panels; returns each step's status."""
-    return refresh.daily_refresh(spark, table_path(data_dir, "freight_orders"), scratch_path(spark, "daily-refresh"))
+    return refresh.daily_refresh(spark, table_path(data_dir, "freight_orders"), run_folder(spark, data_dir, "daily-refresh"))
 
 
 # ---------------------------------------------------------------- streams
@@ -591,28 +598,28 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed streamed into a landing table, each distinct row exactly once."""
-    landing = scratch_path(spark, "landing")
+    landing = run_folder(spark, data_dir, "landing")
     feeds.ingest(_stream(spark, data_dir), landing, f"{landing}-checkpoint")
-    return spark.read.parquet(landing).select(*RAW_COLUMNS)
+    return feeds.read_landing(spark, landing).select(*RAW_COLUMNS)
 
 
 def order_stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed streamed into a current-state table, newest version per order."""
-    target = scratch_path(spark, "current-state")
-    feeds.current_state(_stream(spark, data_dir), target, f"{target}-checkpoint", layout=upsert.by_month("order_date"))
-    return upsert.read_target(spark, target, RAW_COLUMNS)
+    target, layout = run_folder(spark, data_dir, "current-state"), upsert.by_month()
+    feeds.current_state(_stream(spark, data_dir), target, f"{target}-checkpoint", layout)
+    return upsert.read_target(spark, target, layout)
 
 
 def stream_carrier_monthly_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly on-time rate per carrier kept current as the feed streams in."""
-    root = scratch_path(spark, "stream-carrier-month")
+    root = run_folder(spark, data_dir, "stream-carrier-month")
     feeds.maintain(_stream(spark, data_dir), feeds.carrier_month_contribution(), root, f"{root}-checkpoint")
     return feeds.carrier_month_view(feeds.read_result(spark, root))
 
 
 def stream_lane_kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier-lane-months under the 80% warning line, kept current as the feed streams in."""
-    root = scratch_path(spark, "stream-lane-alerts")
+    root = run_folder(spark, data_dir, "stream-lane-alerts")
     feeds.maintain(_stream(spark, data_dir), feeds.lane_month_contribution(), root, f"{root}-checkpoint",
                    views={"alerts": feeds.warnings_only})
     return feeds.lane_kpi_view(feeds.read_result(spark, root, "alerts"))
@@ -620,6 +627,6 @@ def stream_lane_kpi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_lane_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly delivered volume, late count and mean delay per lane, maintained from the stream."""
-    root = scratch_path(spark, "stream-lane-week")
+    root = run_folder(spark, data_dir, "stream-lane-week")
     feeds.maintain(_stream(spark, data_dir), feeds.lane_week_contribution(), root, f"{root}-checkpoint")
     return feeds.lane_week_view(feeds.read_result(spark, root))

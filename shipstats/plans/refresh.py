@@ -63,7 +63,7 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> DataFrame:
     index = []
     for name, df in tables.items():
         path = f"{folder.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         index.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(index, "table_name string, row_count long, path string")
 
@@ -123,5 +123,5 @@ def daily_refresh(spark: SparkSession, raw_path: str, run_folder: str, fmt: str
                           "freight_orders_clean")
         log.append(("published", "written", published_root))
     for name, df in {**standard_reports(current), **dashboard_datasets(current)}.items():
-        _step(spark, f"{root}/outputs/{name}", lambda df=df: df.coalesce(1), log, name)
+        _step(spark, f"{root}/outputs/{name}", lambda df=df: df, log, name)
     return spark.createDataFrame(log, "step string, status string, path string")

@@ -20,7 +20,7 @@ from shipstats.schema import RAW_SCHEMA
 from shipstats.sources.csvio import CSV_OPTIONS, EMPTY_MARK
 from shipstats.sources.tables import conform
 
-CORRUPT = "_corrupt_record"
+CORRUPT, SURPLUS = "_corrupt_record", "_surplus_field"
 
 
 @dataclass
@@ -29,17 +29,29 @@ class Landed:
     quarantine: DataFrame
 
 
+# Exact forms of the typed fields; a cast alone also takes "2024-10" or "12.5d".
+DATE_FORM = r"^\d{4}-\d{2}-\d{2}$"
+NUMBER_FORM = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)$"
+TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+_FORMS = {T.DateType(): DATE_FORM, T.DoubleType(): NUMBER_FORM, T.TimestampType(): TIMESTAMP_FORM}
+
+
 def _parse(c: str, dtype: T.DataType):
-    raw = F.col(c)
     if isinstance(dtype, T.StringType):
-        return raw
-    return raw.try_cast(dtype)
+        return F.col(c)
+    return F.when(F.col(c).rlike(_FORMS[dtype]), F.col(c).try_cast(dtype))
+
+
+def _field_count(line):
+    """Fields of a raw record: separators outside quotes, plus one."""
+    return F.length(F.regexp_replace(F.regexp_replace(line, '"[^"]*"', ""), "[^,]", "")) + 1
 
 
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> Landed:
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields] + [
-        T.StructField(CORRUPT, T.StringType())
-    ])
+    names = schema.fieldNames()
+    # Spark keeps the raw text only of records that do not fit the schema, so the
+    # schema asks for one field more than a sound record has.
+    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, SURPLUS, CORRUPT]])
     text = (
         spark.read.options(**CSV_OPTIONS)
         .option("emptyValue", EMPTY_MARK)
@@ -48,39 +60,16 @@ def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType = RAW_
         .schema(text_schema)
         .csv(path)
     )
-    text = text.select(*[
-        F.when(F.col(c) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in text.columns
-    ])
-    parsed = text.select(
-        *[F.col(f.name).alias(f"__raw_{f.name}") for f in schema.fields],
-        F.col(CORRUPT),
-        *[_parse(f.name, f.dataType).alias(f.name) for f in schema.fields],
-    )
-    bad_fields = F.filter(
-        F.array(
-            *[
-                F.when(F.col(f"__raw_{f.name}").isNotNull() & F.col(f.name).isNull(), F.lit(f.name))
-                for f in schema.fields
-                if not isinstance(f.dataType, T.StringType)
-            ]
-        ),
-        lambda x: x.isNotNull(),
-    )
-    checked = parsed.withColumn(
-        "__reason",
-        F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed line")).when(
-            F.size(bad_fields) > 0, F.concat(F.lit("unparseable: "), F.array_join(bad_fields, ", "))
-        ),
-    )
-    typed = conform(checked.filter(F.col("__reason").isNull()).select(*[f.name for f in schema.fields]))
-    quarantine = checked.filter(F.col("__reason").isNotNull()).select(
-        F.coalesce(
-            F.col(CORRUPT),
-            F.to_json(F.struct(*[F.col(f"__raw_{f.name}").alias(f.name) for f in schema.fields])),
-        ).alias("raw_text"),
-        F.col("__reason").alias("reason"),
-    )
-    return Landed(typed, quarantine)
+    text = text.select(*[F.when(F.col(c) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in names], SURPLUS, CORRUPT)
+    typed = {f.name: _parse(f.name, f.dataType) for f in schema.fields}
+    bad = F.array_compact(F.array(*[F.when(F.col(n).isNotNull() & typed[n].isNull(), F.lit(n)) for n in names]))
+    sound = F.coalesce(_field_count(F.col(CORRUPT)) == len(names), F.lit(False))
+    checked = text.withColumn("__reason", F.when(~sound, F.lit("malformed line")).when(
+        F.size(bad) > 0, F.concat(F.lit("unparseable: "), F.array_join(bad, ", "))))
+    rows = conform(checked.filter(F.col("__reason").isNull()).select(*[typed[n].alias(n) for n in names]))
+    # A record with exactly one field too many fits the schema, so its text is written anew.
+    raw_text = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*names, SURPLUS)))
+    return Landed(rows, checked.filter(F.col("__reason").isNotNull()).select(raw_text.alias("raw_text"), F.col("__reason").alias("reason")))
 
 
 def read_parquet_checked(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> Landed:

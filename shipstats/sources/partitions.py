@@ -1,31 +1,67 @@
-"""Clean orders stored partitioned by order month.
+"""Tables stored by partition that change by switching partitions to new versions.
 
-Refreshing a set of months overwrites exactly those partitions (dynamic
-partition overwrite); other months are not touched, and a rerun of the same
-refresh writes the same files again.
+A change writes its partitions into a folder of its own and then publishes a new
+list of where each partition's current rows lie.  Until that list is complete,
+readers see the table as it was, so a job that stops halfway loses nothing.
+Folders that the list no longer names stay for readers still at work, and for
+whoever keeps the table to remove.  One job at a time may change a table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipstats.functions.expressions import month_label
+from shipstats.schema import CLEAN_SCHEMA
+from shipstats.sources.publish import current_version
+from shipstats.sources.storage import list_dirs, new_version_id
+
+MONTH = "order_month"
+
+
+def _folder(part: str, value) -> str:
+    return f"{part}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def _current(spark: SparkSession, root: str) -> dict[str, str]:
+    """Partition folder to the version that holds its rows; as many entries as the table has partitions."""
+    listed = current_version(spark, root, "parts")
+    return {r["part"]: r["version"] for r in spark.read.parquet(listed).collect()} if listed else {}
+
+
+def read_parts(spark: SparkSession, root: str, schema: T.StructType, part: str, values=None) -> DataFrame:
+    """The table's rows, or those in the partitions ``values``.  ``schema`` includes the column ``part``."""
+    wanted = None if values is None else {_folder(part, v) for v in values}
+    paths = [f"{root}/data/version={v}/{p}" for p, v in sorted(_current(spark, root).items()) if wanted is None or p in wanted]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*paths).select(*schema.fieldNames())
+
+
+def replace_parts(df: DataFrame, root: str, part: str, values=()) -> None:
+    """Make ``df`` the content of the partitions that it has rows for; those of ``values`` without rows become empty.
+
+    Spark splits a large partition over several tasks and files.
+    """
+    spark, version = df.sparkSession, new_version_id()
+    folder = f"{root}/data/version={version}"
+    df.hint("rebalance", part).write.partitionBy(part).parquet(folder)
+    replaced = {_folder(part, v) for v in values}
+    kept = {p: v for p, v in _current(spark, root).items() if p not in replaced}
+    written = {p: version for p in list_dirs(spark, folder) if p.startswith(f"{part}=")}
+    listed = spark.createDataFrame(sorted((kept | written).items()), "part string, version string")
+    listed.coalesce(1).write.parquet(f"{root}/parts/{version}")
 
 
 def republish_months(clean: DataFrame, path: str, months: list[str] | None = None) -> None:
-    """Replace the partitions of ``months`` (all months present when None) with their clean orders."""
-    df = clean.withColumn("order_month", month_label("order_date"))
+    """Replace ``months`` (all months present when None) with their clean orders; other months stay as they are."""
+    df = clean.withColumn(MONTH, month_label("order_date"))
     if months is not None:
-        df = df.filter(F.col("order_month").isin(list(months)))
-    (
-        df.repartition("order_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_month")
-        .parquet(path)
-    )
-
-
-def read_months(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns, F.col("order_month").cast("string"))
+        df = df.filter(F.col(MONTH).isin(list(months)))
+    replace_parts(df, path, MONTH, months or ())
+
+
+def read_months(spark: SparkSession, path: str) -> DataFrame:
+    return read_parts(spark, path, T.StructType([*CLEAN_SCHEMA.fields, T.StructField(MONTH, T.StringType())]), MONTH)

@@ -22,9 +22,8 @@ def publish(df: DataFrame, root: str, name: str) -> DataFrame:
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     base = f"{root.rstrip('/')}/{name}"
-    done = [v for v in list_dirs(spark, base)
-            if v.startswith("v") and "_" not in v and path_exists(spark, f"{base}/{v}/_SUCCESS")]
-    return f"{base}/{done[-1]}" if done else None
+    versions = (v for v in reversed(list_dirs(spark, base)) if v.startswith("v") and "_" not in v)
+    return next((f"{base}/{v}" for v in versions if path_exists(spark, f"{base}/{v}/_SUCCESS")), None)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -31,6 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the checkpoint setting names, the same in every session; Spark adds a subfolder for each session."""
+    return checkpoint_root(spark).rsplit("/", 1)[0] + "/shipstats"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/shipstats/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,22 +1,13 @@
 """Keyed upsert of order versions into a current-orders table.
 
-The target is stored partitioned by a partition value computed from each row:
-either the order month (``by_month``) or a hash bucket of the key
-(``by_hash``).  Applying a batch:
-
-1. keeps the newest version per key within the batch;
-2. finds the partitions to rewrite: those the new versions go to, plus, for a
-   layout where a key's partition can change between versions (the order
-   month), those holding a stored version of one of the batch's keys, found by
-   a semi-join on the key and partition columns only;
-3. reads just those partitions (the partition list is broadcast and prunes the
-   scan), keeps the newest version per key over stored and new rows, stages
-   the result in the scratch area and overwrites exactly those partitions.
-
-With the month layout a batch of recent arrivals rewrites the few months it
-touches instead of the whole table.  Versions are compared by ``ingested_at``:
-an older version never replaces a newer one, so applying a batch twice, or
-again after a failure, gives the same table.
+The target is stored by a partition value computed from each row: the order month
+(``by_month``) or a hash bucket of the key (``by_hash``).  A batch rewrites only the
+partitions that its rows go to and, where a key's partition can change between
+versions, those that hold a stored version of one of its keys.  The new partitions
+replace the old ones in one step (see :mod:`shipstats.sources.partitions`).
+
+Versions are compared by ``ingested_at``: an older version never replaces a newer
+one, so applying a batch twice, or again after a failure, gives the same table.
 """
 
 from __future__ import annotations
@@ -25,101 +16,65 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shipstats.functions.expressions import month_label
 from shipstats.operators.cleaning import latest_versions
-from shipstats.sources.storage import list_dirs, stage
-
-BUCKET = "order_bucket"
-MONTH = "order_month"
+from shipstats.schema import RAW_SCHEMA
+from shipstats.sources.partitions import MONTH, read_parts, replace_parts
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How the target is partitioned: column name, its value per row, and whether a key
+    """How the target is partitioned: column name, its value per row, its type, and whether a key
     always lands in the same partition."""
 
     column: str
     value: Column
+    dtype: T.DataType
     fixed_per_key: bool
 
 
 def by_hash(buckets: int, key: str = "order_id") -> Layout:
-    return Layout(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"), True)
+    return Layout("order_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"), T.IntegerType(), True)
 
 
 def by_month(date_column: str = "order_date") -> Layout:
-    return Layout(MONTH, F.date_format(F.col(date_column), "yyyy-MM"), False)
-
+    return Layout(MONTH, month_label(date_column), T.StringType(), False)
 
-def with_bucket(df: DataFrame, buckets: int, key: str = "order_id") -> DataFrame:
-    return df.withColumn(BUCKET, by_hash(buckets, key).value)
 
+def _with_part(schema: T.StructType, layout: Layout) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(layout.column, layout.dtype)])
 
-def touched_buckets(batch: DataFrame, buckets: int, key: str = "order_id") -> DataFrame:
-    """Buckets holding the batch's keys; at most ``buckets`` rows, so broadcast.  Joined on
-    the partition column, it also prunes the target's scan to those buckets."""
-    return F.broadcast(with_bucket(batch.select(key), buckets, key).select(BUCKET).distinct())
 
-
-def has_rows(spark: SparkSession, target: str, column: str = BUCKET) -> bool:
-    """Whether the target holds partitions (a dynamic overwrite leaves no root marker)."""
-    return any(name.startswith(f"{column}=") for name in list_dirs(spark, target))
+def _touched(spark: SparkSession, target: str, batch: DataFrame, layout: Layout, key: str) -> list:
+    """Partitions to rewrite for ``batch``; at most as many as there are months or buckets."""
+    parts = batch.select(layout.value.alias(layout.column))
+    if not layout.fixed_per_key:
+        keys = T.StructType([batch.schema[key]])
+        stored = read_parts(spark, target, _with_part(keys, layout), layout.column)
+        parts = parts.unionByName(stored.join(batch.select(key), key, "left_semi").select(layout.column))
+    return [r[0] for r in parts.distinct().collect()]
 
 
-def _partitions_for(stored: DataFrame, incoming: DataFrame, layout: Layout, key: str) -> DataFrame:
-    """Partitions holding stored versions of ``incoming``'s keys, plus those its rows go to.
-    One row per partition value (bounded by the bucket count or the calendar), broadcast."""
-    part = layout.column
-    parts = incoming.select(part)
-    if not layout.fixed_per_key:
-        parts = parts.unionByName(stored.select(key, part).join(incoming.select(key), key, "left_semi").select(part))
-    return F.broadcast(parts.distinct())
+def stored_versions(spark: SparkSession, target: str, batch: DataFrame, layout: Layout, key: str = "order_id") -> DataFrame:
+    """The stored rows of the keys in ``batch``, reading only the partitions that can hold them."""
+    parts = _touched(spark, target, batch, layout, key)
+    stored = read_parts(spark, target, _with_part(batch.schema, layout), layout.column, parts)
+    return stored.drop(layout.column).join(batch.select(key), key, "left_semi")
 
 
-def _read(spark: SparkSession, target: str, part: str) -> DataFrame:
-    return spark.read.parquet(target).withColumn(part, F.col(part).cast("string" if part == MONTH else "int"))
+def apply_batch(spark: SparkSession, target: str, batch: DataFrame, layout: Layout, key: str = "order_id") -> None:
+    """Upsert ``batch`` into ``target``."""
+    incoming = latest_versions(batch, key).persist()
+    try:
+        parts = _touched(spark, target, incoming, layout, key)
+        stored = read_parts(spark, target, _with_part(batch.schema, layout), layout.column, parts).drop(layout.column)
+        merged = latest_versions(stored.unionByName(incoming), key).withColumn(layout.column, layout.value)
+        replace_parts(merged, target, layout.column, parts)
+    finally:
+        incoming.unpersist()
 
 
-def stored_versions(
-    spark: SparkSession, target: str, batch: DataFrame, layout: Layout, key: str = "order_id"
-) -> DataFrame | None:
-    """The stored rows of the keys in ``batch``, reading only the partitions that can hold them."""
-    part = layout.column
-    if not has_rows(spark, target, part):
-        return None
-    incoming = batch.withColumn(part, layout.value)
-    stored = _read(spark, target, part)
-    scoped = stored.join(_partitions_for(stored, incoming, layout, key), part, "left_semi")
-    return scoped.join(incoming.select(key).distinct(), key, "left_semi")
-
-
-def apply_batch(
-    spark: SparkSession,
-    target: str,
-    batch: DataFrame,
-    buckets: int = 64,
-    key: str = "order_id",
-    layout: Layout | None = None,
-) -> None:
-    """Upsert ``batch`` into ``target``; the layout defaults to ``buckets`` hash buckets."""
-    layout = layout or by_hash(buckets, key)
-    part = layout.column
-    columns = batch.columns
-    incoming = latest_versions(batch, key).withColumn(part, layout.value)
-    if has_rows(spark, target, part):
-        stored = _read(spark, target, part)
-        old = stored.join(_partitions_for(stored, incoming, layout, key), part, "left_semi").select(*columns, part)
-        merged = latest_versions(old.unionByName(incoming), key)
-    else:
-        merged = incoming
-    staged = stage(merged.repartition(part), "upsert-merge")
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part)
-        .parquet(target)
-    )
-
-
-def read_target(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(target).select(*columns)
+def read_target(spark: SparkSession, target: str, layout: Layout, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    return read_parts(spark, target, _with_part(schema, layout), layout.column).drop(layout.column)

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shipstats.functions.expressions import delay_days, month_label, on_time, round2
 from shipstats.operators.cleaning import out_of_order
@@ -32,7 +33,7 @@ from shipstats.schema import RAW_COLUMNS, RAW_SCHEMA
 from shipstats.operators.cleaning import latest_versions
 from shipstats.sources.storage import list_dirs, path_exists
 from shipstats.sources.tables import conform
-from shipstats.sources.upsert import apply_batch, by_month, stored_versions
+from shipstats.sources.upsert import Layout, apply_batch, by_month, stored_versions
 
 KEYS = ["k1", "k2", "k3", "k4"]
 MEASURES = ["m1", "m2", "m3"]
@@ -74,20 +75,26 @@ def ingest(stream: DataFrame, landing: str, checkpoint: str) -> None:
             # the semi-join on the partition column prunes the landing table to those dates.
             dates = rows.select("ingest_date").distinct()
             seen = (
-                spark.read.parquet(landing)
+                read_landing(spark, landing)
                 .join(F.broadcast(dates), "ingest_date", "left_semi")
                 .select("ingest_date", "order_id", "ingested_at")
             )
             rows = rows.join(seen, ["ingest_date", "order_id", "ingested_at"], "left_anti")
-        rows.select(*RAW_COLUMNS, "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(landing)
+        dated = rows.select(*RAW_COLUMNS, "ingest_date").hint("rebalance", "ingest_date")
+        dated.write.mode("append").partitionBy("ingest_date").parquet(landing)
 
     _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
 
 
-def current_state(stream: DataFrame, target: str, checkpoint: str, buckets: int = 64, layout=None) -> None:
+def read_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """The landing table, read with its declared schema: it may hold no file yet."""
+    return spark.read.schema(T.StructType([*RAW_SCHEMA.fields, T.StructField("ingest_date", T.DateType())])).parquet(landing)
+
+
+def current_state(stream: DataFrame, target: str, checkpoint: str, layout: Layout) -> None:
     """Keep ``target`` holding the newest version of every order seen so far."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, target, batch, buckets, layout=layout)
+        apply_batch(batch.sparkSession, target, batch, layout)
 
     _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
 
@@ -119,26 +126,12 @@ def _contribution_columns(c: Contribution) -> list[Column]:
     ]
 
 
-def _null_safe_anti(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    k = keys_df.select(*[F.col(c).alias(f"__{c}") for c in keys])
-    cond = None
-    for c in keys:
-        e = df[c].eqNullSafe(k[f"__{c}"])
-        cond = e if cond is None else cond & e
-    return df.join(k, cond, "left_anti")
-
-
-def _signed_deltas(incoming: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _signed_deltas(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Per group, the change in measures when ``incoming`` versions replace ``stored`` ones."""
-    if stored is None:
-        winners = incoming.select("*", *[F.lit(None).cast(t).alias(f"old_{c}") for c, t in
-                                         [("ingested_at", "timestamp"), ("has", "boolean")] +
-                                         [(k, "string") for k in KEYS] + [(m, "long") for m in MEASURES]])
-    else:
-        old = stored.select("order_id", *[F.col(c).alias(f"old_{c}") for c in ["ingested_at", "has", *KEYS, *MEASURES]])
-        winners = incoming.join(old, "order_id", "left").filter(
-            F.col("old_ingested_at").isNull() | (F.col("ingested_at") > F.col("old_ingested_at"))
-        )
+    old = stored.select("order_id", *[F.col(c).alias(f"old_{c}") for c in ["ingested_at", "has", *KEYS, *MEASURES]])
+    winners = incoming.join(old, "order_id", "left").filter(
+        F.col("old_ingested_at").isNull() | (F.col("ingested_at") > F.col("old_ingested_at"))
+    )
     minus = winners.filter(F.coalesce(F.col("old_has"), F.lit(False))).select(
         *[F.col(f"old_{k}").alias(k) for k in KEYS], *[(-F.col(f"old_{m}")).alias(m) for m in MEASURES]
     )
@@ -176,12 +169,13 @@ def maintain(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = latest_versions(batch.select(*_contribution_columns(contribution)))
+        incoming = latest_versions(batch.select(*_contribution_columns(contribution))).persist()
         delta_path = f"{root}/deltas/batch={batch_id:012d}"
         if not path_exists(spark, f"{delta_path}/_SUCCESS"):
             stored = stored_versions(spark, state_path, incoming, layout)
-            _signed_deltas(incoming, stored).coalesce(1).write.mode("overwrite").parquet(delta_path)
-        apply_batch(spark, state_path, incoming, layout=layout)
+            _signed_deltas(incoming, stored).write.mode("overwrite").parquet(delta_path)
+        apply_batch(spark, state_path, incoming, layout)
+        incoming.unpersist()
         result_path = f"{root}/result/batch={batch_id:012d}"
         if not path_exists(spark, f"{result_path}/_SUCCESS"):
             done = [d for d in list_dirs(spark, f"{root}/result")
@@ -190,11 +184,11 @@ def maintain(
             if done:
                 change = spark.read.parquet(f"{root}/result/{done[-1]}").unionByName(change)
             totals = change.groupBy(*KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES]).filter(F.col("m1") != 0)
-            totals.coalesce(1).write.mode("overwrite").parquet(result_path)
+            totals.write.mode("overwrite").parquet(result_path)
         for name, keep in (views or {}).items():
             view_path = f"{root}/{name}/batch={batch_id:012d}"
             if not path_exists(spark, f"{view_path}/_SUCCESS"):
-                keep(spark.read.parquet(result_path)).coalesce(1).write.mode("overwrite").parquet(view_path)
+                keep(spark.read.parquet(result_path)).write.mode("overwrite").parquet(view_path)
 
     _run(stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint))
 

@@ -54,6 +54,20 @@ def test_raw_csv_ingest_quarantines_bad_rows(spark, scratch):
     assert sorted(out.collect()) == sorted(raw.collect())
 
 
+def test_csv_values_must_have_their_exact_form(spark, scratch):
+    # Deliberately broken lines made up for the test.
+    sound = 'X{},{},"Standard",A,"M, ""x""",P,{},1.0,Retail,2025-07-15,,5.0,2025-07-10T08:00:00.000000Z'
+    bad = [sound.format(1, "2024-10", "10.0"), sound.format(2, "2024-10-05 junk", "10.0"), sound.format(3, "2024-10-05", "12.5d"),
+           sound.format(4, "2024-10-05", "1.0") + ",more", sound.format(5, "2024-10-05", "1.0") + ",more,still", "X6,2024-10-05"]
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/part.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join([",".join(RAW_SCHEMA.fieldNames()), *bad, sound.format(7, "2024-10-05", "1e1")]) + "\n")
+    landed = read_csv_checked(spark, f"{scratch}/csv")
+    assert [(r["order_id"], r["order_value"], r["origin_region"]) for r in landed.typed.collect()] == [("X7", 10.0, 'M, "x"')]
+    kept = {r["raw_text"] for r in landed.quarantine.collect()}
+    assert len(kept) == 6 and kept >= {*bad[:3], *bad[4:]}
+
+
 def test_publish_replaces_the_whole_table(spark, scratch):
     a = frame(spark, [order("1"), order("2")]).drop("ingested_at")
     b = frame(spark, [order("3")]).drop("ingested_at")
@@ -73,8 +87,10 @@ def test_month_refresh_replaces_only_its_partitions(spark, scratch):
     partitions.republish_months(changed, scratch, ["2025-02"])
     partitions.republish_months(changed, scratch, ["2025-02"])
     out = sorted((r["order_id"], r["order_month"]) for r in
-                 partitions.read_months(spark, scratch, CLEAN_SCHEMA.fieldNames()).collect())
+                 partitions.read_months(spark, scratch).collect())
     assert out == [("1", "2025-01"), ("9", "2025-02")]
+    partitions.republish_months(changed, scratch, ["2025-01"])
+    assert [r["order_id"] for r in partitions.read_months(spark, scratch).collect()] == ["9"]
 
 
 import pytest
@@ -93,14 +109,39 @@ def test_upsert_is_order_independent_and_idempotent(spark, scratch, layout):
     a, b = f"{scratch}/a", f"{scratch}/b"
     lay = upsert.by_month("order_date") if layout == "month" else upsert.by_hash(4)
     for x in batches:
-        upsert.apply_batch(spark, a, x, layout=lay)
+        upsert.apply_batch(spark, a, x, lay)
     for x in reversed(batches):
-        upsert.apply_batch(spark, b, x, layout=lay)
-    upsert.apply_batch(spark, b, batches[0], layout=lay)
-    cols = RAW_SCHEMA.fieldNames()
-    ra = sorted(upsert.read_target(spark, a, cols).collect())
-    rb = sorted(upsert.read_target(spark, b, cols).collect())
+        upsert.apply_batch(spark, b, x, lay)
+    upsert.apply_batch(spark, b, batches[0], lay)
+    ra = sorted(upsert.read_target(spark, a, lay).collect())
+    rb = sorted(upsert.read_target(spark, b, lay).collect())
     assert ra == rb
     assert {r["order_id"]: r["freight_cost"] for r in ra} == {str(k): float(max(i for i in range(30) if i % 7 == k))
                                                              for k in range(7)}
     assert len(ra) == 7
+
+
+def test_an_order_that_leaves_its_month_empty_is_stored_once(spark, scratch):
+    lay = upsert.by_month()
+    upsert.apply_batch(spark, scratch, frame(spark, [order("1", order_date=D(2025, 1, 5))]), lay)
+    moved = frame(spark, [order("1", order_date=D(2025, 2, 5), ingested=T0 + dt.timedelta(hours=1))])
+    upsert.apply_batch(spark, scratch, moved, lay)
+    assert upsert.read_target(spark, scratch, lay).collect() == moved.collect()
+
+
+def test_a_stop_before_the_switch_leaves_the_table_as_it_was(spark, scratch, monkeypatch):
+    lay, first = upsert.by_month(), frame(spark, [order("1"), order("2", order_date=D(2025, 6, 1))])
+    upsert.apply_batch(spark, scratch, first, lay)
+    newer = frame(spark, [order("1", cost=5.0, ingested=T0 + dt.timedelta(hours=1))])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(partitions, "list_dirs", stop)
+        with pytest.raises(RuntimeError):
+            upsert.apply_batch(spark, scratch, newer, lay)
+    assert sorted(upsert.read_target(spark, scratch, lay).collect()) == sorted(first.collect())
+    upsert.apply_batch(spark, scratch, newer, lay)
+    costs = {r["order_id"]: r["freight_cost"] for r in upsert.read_target(spark, scratch, lay).collect()}
+    assert costs == {"1": 5.0, "2": 100.0}

@@ -72,10 +72,10 @@ def test_current_state_and_landing_are_exactly_once(spark, feed):
     raw, paths, folder = feed
     land(paths, folder, len(paths))
     target, ckpt = f"{folder}/state", f"{folder}/state-ckpt"
-    feeds.current_state(feeds.read_feed(spark, f"{folder}/feed", 2), target, ckpt, 4)
+    feeds.current_state(feeds.read_feed(spark, f"{folder}/feed", 2), target, ckpt, upsert.by_hash(4))
     _drop_last_commit(ckpt)
-    feeds.current_state(feeds.read_feed(spark, f"{folder}/feed", 2), target, ckpt, 4)
-    got = upsert.read_target(spark, target, RAW_COLUMNS)
+    feeds.current_state(feeds.read_feed(spark, f"{folder}/feed", 2), target, ckpt, upsert.by_hash(4))
+    got = upsert.read_target(spark, target, upsert.by_hash(4))
     assert rows(got) == rows(current_orders(raw))
     landing, lckpt = f"{folder}/landing", f"{folder}/landing-ckpt"
     feeds.ingest(feeds.read_feed(spark, f"{folder}/feed", 2), landing, lckpt)
@@ -84,3 +84,20 @@ def test_current_state_and_landing_are_exactly_once(spark, feed):
     landed = spark.read.parquet(landing).select(*RAW_COLUMNS)
     assert landed.count() == raw.distinct().count()
     assert landed.exceptAll(raw.distinct()).count() == 0
+
+
+def test_landing_goes_on_after_a_stop_before_its_first_file(spark, feed):
+    raw, paths, folder = feed
+    land(paths, folder, len(paths))
+    landing = f"{folder}/begun"
+    os.makedirs(f"{landing}/_temporary")
+    feeds.ingest(feeds.read_feed(spark, f"{folder}/feed"), landing, f"{landing}-ckpt")
+    assert rows(feeds.read_landing(spark, landing).select(*RAW_COLUMNS)) == rows(raw.distinct())
+
+
+def test_stream_queries_resume_the_run_they_began(spark, sf0001):
+    from shipstats.plans import jobs
+
+    first = rows(jobs.stream_carrier_monthly_otd(spark, sf0001))
+    _drop_last_commit(jobs.run_folder(spark, sf0001, "stream-carrier-month").removeprefix("file:") + "-checkpoint")
+    assert rows(jobs.stream_carrier_monthly_otd(spark, sf0001)) == first
