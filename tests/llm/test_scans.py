@@ -94,6 +94,16 @@ def test_pages_of_a_host_agree_on_the_place_of_the_text(spark):
     assert html_text.main_texts(frame.limit(0)).count() == 0
 
 
+def article(source):
+    return html_text.extract(source, None)
+
+
+def test_icons_do_not_swallow_the_text_after_them():
+    for icon in ('<svg class="a>b" width="9"/>', "<svg/>", "<svg-icon name=x></svg-icon>", "<button-group></button-group>"):
+        assert article(f"<body><div><p>Before {icon} and after.</p><p>More.</p></div>") == "Before and after. More."
+    assert article("<body><div>Before <svg><text>label</text></svg><button>press</button> after</div>") == "Before after"
+
+
 def test_neighbours_of_random_vectors(spark):
     rng = np.random.default_rng(9)
     made = rng.normal(size=(6000, 32)).astype(np.float32)
