@@ -34,14 +34,19 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _CONTAINERS = frozenset("html head body main article section div td th tr table tbody ul ol dl nav aside header footer form figure blockquote details center".split())
 #: Elements inside which text is one block.
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre br hr address figcaption caption summary thead tfoot fieldset legend".split())
-_SKIPPED = frozenset("head nav aside footer form".split())
+#: Elements that mostly surround an article; so does a header outside of one.
+_AROUND = frozenset("nav aside footer form".split())
 _MAIN = frozenset(("main", "article"))
-#: Words in a class, id or role that mark what surrounds an article.
-_SKIPPED_NAMES = frozenset(
+#: Words in a class, id or role that speak for what surrounds an article.
+_AROUND_NAMES = frozenset(
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification pagination "
     "pager popup promo promoted related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 _WORDS = re.compile(r"[a-z]+")
+#: Names that tell what the page has elsewhere, such as "has-sidebar".
+_ELSEWHERE = re.compile(r"(?:has|no|with|without|hide)[-_]")
+#: Signs that stand on more than this share of a page's running text say nothing there.
+MOST = 0.5
 
 
 @dataclass
@@ -49,25 +54,60 @@ class _Container:
     path: str
     parent: int
     tag: str
-    skipped: bool
+    signs: frozenset[str] = frozenset()
+    marked: bool = False
+    skipped: bool = False
     text: int = 0
 
 
 @dataclass
 class Page:
-    """Containers of a page, and its blocks of text as (container, text)."""
+    """Containers of a page, each after the one around it, and its blocks of text as (container, text)."""
 
-    containers: list[_Container] = field(default_factory=lambda: [_Container("", -1, "", False)])
+    containers: list[_Container] = field(default_factory=lambda: [_Container("", -1, "")])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
-def _label(tag: str, attributes: str, inside_main: bool) -> tuple[str, bool]:
-    """The container's name in a path, and whether it holds no article text."""
+def _label(tag: str, attributes: str, inside_main: bool) -> tuple[str, frozenset[str]]:
+    """The container's name in a path, and the signs that it surrounds an article: "<nav", "sidebar", or "-widget" within a longer name."""
     names = {k.lower(): (a or b or c).lower() for k, a, b, c in _NAMES.findall(attributes)} if "=" in attributes else {}
-    words = {w for n in names.values() for w in _WORDS.findall(n)}
-    skipped = tag in _SKIPPED or (tag == "header" and not inside_main) or (tag not in _MAIN and tag != "body" and bool(words & _SKIPPED_NAMES))
     label = ".".join([tag, *sorted(set(re.sub(r"\d+", "#", names.get("class", "")).split()))])
-    return label, skipped
+    signs = {f"<{tag}"} if tag in _AROUND or (tag == "header" and not inside_main) else set()
+    if tag not in _MAIN and tag not in ("html", "body"):
+        for name in {n for value in names.values() for n in value.split()}:
+            words = _WORDS.findall(name)
+            if not _ELSEWHERE.match(name):
+                signs.update(w if len(words) == 1 else f"-{w}" for w in words if w in _AROUND_NAMES)
+    return label, frozenset(signs)
+
+
+def _whole(containers: list[_Container], skipping: bool) -> list[int]:
+    """The running text in each container and those inside it, without skipped ones if ``skipping``."""
+    whole = [0 if skipping and c.skipped else c.text for c in containers]
+    for k in range(len(containers) - 1, 0, -1):
+        whole[containers[k].parent] += whole[k]
+    return whole
+
+
+def _mark(containers: list[_Container]) -> None:
+    """Marks what surrounds the article.
+
+    A sign counts for nothing where it stands on most of the page's running text, or around its longest article or main element.
+    """
+    above: list[frozenset[str]] = []
+    held: dict[str, int] = defaultdict(int)
+    for c in containers:
+        around = above[c.parent] if above else frozenset()
+        above.append(around | c.signs if c.signs else around)
+        for sign in above[-1]:
+            held[sign] += c.text
+    whole = _whole(containers, False)
+    void = {sign for sign, text in held.items() if text > MOST * whole[0]}
+    longest = max((k for k, c in enumerate(containers) if c.tag in _MAIN), key=whole.__getitem__, default=0)
+    void |= above[longest]
+    for c in containers[1:]:
+        c.marked = c.tag == "head" or not c.signs <= void
+        c.skipped = c.marked or containers[c.parent].skipped
 
 
 def parse(source: str) -> Page:
@@ -88,7 +128,7 @@ def parse(source: str) -> Page:
         if piece:
             parts.append(piece)
             if not linked:
-                containers[stack[-1]].text += len(piece)
+                containers[stack[-1]].text += len(piece.strip())
         name = (tag[3] or tag[6] or "").lower()
         closing = tag[2] or tag[5]
         if name == "a":
@@ -99,8 +139,8 @@ def parse(source: str) -> Page:
             if name in _CONTAINERS:
                 if not closing:
                     parent = containers[stack[-1]]
-                    label, skipped = _label(name, tag[4] or tag[7] or "", ">article" in parent.path or ">main" in parent.path)
-                    containers.append(_Container(f"{parent.path}>{label}", stack[-1], name, parent.skipped or skipped))
+                    label, signs = _label(name, tag[4] or tag[7] or "", ">article" in parent.path or ">main" in parent.path)
+                    containers.append(_Container(f"{parent.path}>{label}", stack[-1], name, signs))
                     stack.append(len(containers) - 1)
                 else:
                     for k in range(len(stack) - 1, 0, -1):
@@ -108,8 +148,9 @@ def parse(source: str) -> Page:
                             del stack[k:]
                             break
     parts.append(source[at:])
-    containers[stack[-1]].text += len(source) - at
+    containers[stack[-1]].text += len(source[at:].strip())
     flush()
+    _mark(containers)
     return page
 
 
@@ -149,10 +190,10 @@ def text_at(page: Page, path: str) -> str | None:
     """The blocks inside containers at ``path``, joined by spaces; None if the page has no such container."""
     inside = [False] * len(page.containers)
     for k, c in enumerate(page.containers):
-        inside[k] = c.path == path or (c.parent >= 0 and inside[c.parent])
+        inside[k] = c.path == path or (c.parent >= 0 and inside[c.parent] and not c.marked)
     if not any(inside):
         return None
-    return " ".join(text for k, text in page.blocks if inside[k] and not page.containers[k].skipped)
+    return " ".join(text for k, text in page.blocks if inside[k])
 
 
 def extract(source: str | None, path: str | None) -> str:

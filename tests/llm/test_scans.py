@@ -104,6 +104,24 @@ def test_icons_do_not_swallow_the_text_after_them():
     assert article("<body><div>Before <svg><text>label</text></svg><button>press</button> after</div>") == "Before after"
 
 
+WRAPPERS = [
+    '<html class="no-sidebar"><body>{}', '<body><div class="content has-sidebar">{}</div>', '<body><form id="form1">{}</form>',
+    '<body><div class="elementor-widget-container">{}</div>', '<body><div class="widget"><article>{}</article></div>']
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+def test_names_around_an_article_do_not_remove_it(wrapper):
+    story = "<h1>A title</h1><p>A story that goes on for a while.</p>"
+    page = wrapper.format(f"{story}<div class=sidebar>Latest</div>") + "<div class=sidebar>Popular</div><footer>The end</footer>"
+    assert article(page) == "A title A story that goes on for a while."
+
+
+def test_every_widget_of_a_page_made_of_widgets_is_kept():
+    parts = [f"Part {k} of a story told in many parts." for k in range(6)]
+    page = "".join(f'<div class="page-widget page-widget-text"><p>{p}</p></div>' for p in parts)
+    assert article(f'<body><div class="page">{page}</div><div class="widget">Popular</div>') == " ".join(parts)
+
+
 def test_neighbours_of_random_vectors(spark):
     rng = np.random.default_rng(9)
     made = rng.normal(size=(6000, 32)).astype(np.float32)
