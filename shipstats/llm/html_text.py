@@ -1,6 +1,6 @@
 """The main text of web pages, from the place in the page that a host's pages agree on.
 
-Every page votes for the container that holds most of its running text, named by
+Every page votes for the smallest container that holds nearly all of its running text, named by
 the tags and classes on the way to it with numbers generalised ("body>div.post-#").
 The path with most votes on a host is then used for all its pages, so a page whose
 own text is short, or drowned in other matter, is still cut at the right place.
@@ -32,10 +32,14 @@ _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 
 #: Elements that can hold an article or parts of a page; others only shape the text inside them.
 _CONTAINERS = frozenset("html head body main article section div td th tr table tbody ul ol dl nav aside header footer form figure blockquote details center".split())
+#: Containers that an article can be made of; lists, tables, quotes and figures are parts of the one around them.
+_VOTING = frozenset("html body main article section div td center form aside header footer nav".split())
 #: Elements inside which text is one block.
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre br hr address figcaption caption summary thead tfoot fieldset legend".split())
 #: Elements that mostly surround an article; so does a header outside of one.
 _AROUND = frozenset("nav aside footer form".split())
+#: Signs that no amount of text outweighs where an article element stands elsewhere.
+_SURE = frozenset(("<nav", "<aside", "<footer", "<header"))
 _MAIN = frozenset(("main", "article"))
 #: Words in a class, id or role that speak for what surrounds an article.
 _AROUND_NAMES = frozenset(
@@ -93,6 +97,7 @@ def _mark(containers: list[_Container]) -> None:
     """Marks what surrounds the article.
 
     A sign counts for nothing where it stands on most of the page's running text, or around its longest article or main element.
+    Beside such an element a long footer is still a footer.
     """
     above: list[frozenset[str]] = []
     held: dict[str, int] = defaultdict(int)
@@ -102,9 +107,8 @@ def _mark(containers: list[_Container]) -> None:
         for sign in above[-1]:
             held[sign] += c.text
     whole = _whole(containers, False)
-    void = {sign for sign, text in held.items() if text > MOST * whole[0]}
-    longest = max((k for k, c in enumerate(containers) if c.tag in _MAIN), key=whole.__getitem__, default=0)
-    void |= above[longest]
+    longest = max((k for k, c in enumerate(containers) if c.tag in _MAIN and whole[k]), key=whole.__getitem__, default=0)
+    void = above[longest] | {s for s, text in held.items() if text > MOST * whole[0] and not (longest and s in _SURE)}
     for c in containers[1:]:
         c.marked = c.tag == "head" or not c.signs <= void
         c.skipped = c.marked or containers[c.parent].skipped
@@ -154,36 +158,32 @@ def parse(source: str) -> Page:
     return page
 
 
-#: A container gives way to the one around it if it holds this share of that one's text.
+#: Nearly all of a page's running text.
 SHARE = 0.9
 
 
 def best_path(page: Page) -> str:
-    """The path whose containers hold most running text, widened to the article around it; "" if there is none."""
-    own: dict[str, int] = defaultdict(int)
-    whole: dict[str, int] = defaultdict(int)
-    parents, tags = {}, {}
-    for c in page.containers[1:]:
-        parents[c.path], tags[c.path] = page.containers[c.parent].path, c.tag
-        if not c.skipped:
-            own[c.path] += c.text
-            seen, up = set(), c
-            while up.parent >= 0:
-                if up.path not in seen:
-                    whole[up.path] += c.text
-                    seen.add(up.path)
-                up = page.containers[up.parent]
-    if not any(own.values()):
-        return ""
-    path = max(sorted(own), key=own.__getitem__)
-    around = path
-    while around:
-        if tags[around] in _MAIN:
-            return around
-        around = parents[around]
-    while parents[path] and tags[parents[path]] not in ("body", "html") and whole[path] >= SHARE * whole[parents[path]]:
-        path = parents[path]
-    return path
+    """The path to the article; "" if there is none, or if it lies in no container.
+
+    That is the article or main element with most of the page's running text.  Without one, or where several
+    kinds of them share the text, it is the smallest container with nearly all of it.
+    """
+    containers = page.containers
+    whole = _whole(containers, True)
+    wanted = whole[0]
+    for tag in ("article", "main"):
+        outermost, inside = defaultdict(int), [False] * len(containers)
+        for k, c in enumerate(containers[1:], 1):
+            inside[k] = inside[c.parent] or c.tag == tag
+            if c.tag == tag and not inside[c.parent]:
+                outermost[c.path] += whole[k]
+        held = sum(outermost.values())
+        if held > MOST * wanted:
+            path = max(sorted(outermost), key=outermost.__getitem__)
+            if outermost[path] >= SHARE * held:
+                return path
+    # at most one container at each depth holds that much, and the deepest comes last
+    return next((c.path for k, c in reversed([*enumerate(containers)]) if c.tag in _VOTING and whole[k] >= SHARE * wanted > 0), "")
 
 
 def text_at(page: Page, path: str) -> str | None:

@@ -1,6 +1,7 @@
 """Text scans and searches; every credential, page and insult here is made up for the test."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -116,12 +117,31 @@ def test_names_around_an_article_do_not_remove_it(wrapper):
     assert article(page) == "A title A story that goes on for a while."
 
 
+def test_a_long_footer_is_no_article():
+    assert article("<body><article>Short.</article><footer>Rights, terms and the address of the house.</footer>") == "Short."
+
+
 def test_every_widget_of_a_page_made_of_widgets_is_kept():
     parts = [f"Part {k} of a story told in many parts." for k in range(6)]
     page = "".join(f'<div class="page-widget page-widget-text"><p>{p}</p></div>' for p in parts)
     assert article(f'<body><div class="page">{page}</div><div class="widget">Popular</div>') == " ".join(parts)
 
 
+@pytest.mark.parametrize("parts", [
+    "<p>Short words before.</p><ul><li>A list that is longer</li><li>than all the words around it.</li></ul>",
+    "<section class=first>The first half of it.</section><section class=second>And the second half, a bit longer.</section>",
+    "<p>As they said:</p><blockquote>A quotation longer than the rest.</blockquote><table><tr><td>and</td><td>a table</td></tr></table>"])
+def test_an_article_is_more_than_its_longest_part(parts):
+    whole = " ".join(re.sub("<[^>]*>", " ", parts).split())
+    menu = "<a href=/>Home of all these stories</a>"
+    assert article(f"<body>{menu}<div class=post>{parts}</div>") == whole
+    assert article(f"<body>{menu}<main>{parts}</main><div>Other</div>") == whole
+
+
+def test_articles_of_different_kinds_are_kept_together():
+    assert article("<body><p>x</p><main><article class=a>One half.</article><article class=b>Another.</article></main>") == "One half. Another."
+
+
 def test_neighbours_of_random_vectors(spark):
     rng = np.random.default_rng(9)
     made = rng.normal(size=(6000, 32)).astype(np.float32)
