@@ -21,18 +21,22 @@ class Term:
 
     @property
     def edits(self) -> int:
-        """Stems and short words must match exactly; their neighbours are too often other words."""
-        return int(not self.stem and len(self.text) >= 5)
+        """Short terms must match exactly; their neighbours are too often other words."""
+        return int(len(self.text) >= 5)
+
+
+#: The place that stays once a misspelled stem has been read, whatever follows.
+_PASSED = (-1, 1, "")
 
 
 class LexiconAutomaton:
-    """Tells for a word whether it is a term (0 edits), a misspelled term (1) or neither (None)."""
+    """Tells for a word whether it is a term (0), a misspelled term (1), begins with a misspelled stem (2) or none of these (None)."""
 
     def __init__(self, terms: list[Term]):
         self._children: list[dict[str, int]] = [{}]
         self._room = [0]  # edits that some term below a node allows
         self._words: dict[int, Term] = {}
-        self._stems: set[int] = set()
+        self._stems: dict[int, int] = {}  # the edits that each allows
         for term in terms:
             node = 0
             self._room[0] = max(self._room[0], term.edits)
@@ -44,11 +48,12 @@ class LexiconAutomaton:
                 node = self._children[node][letter]
                 self._room[node] = max(self._room[node], term.edits)
             if term.stem:
-                self._stems.add(node)
+                self._stems[node] = term.edits
             else:
                 self._words[node] = term
         start = self._closed({(0, 0, "")})
         self._states = [frozenset(), start]
+        self._ends = [False, False]  # whether an exact stem has been read
         self._numbers = {frozenset(): 0, start: 1}
         self._steps: list[dict[str, int]] = [{}, {}]
 
@@ -57,7 +62,7 @@ class LexiconAutomaton:
         todo, seen = list(places), set(places)
         while todo:
             node, edits, due = todo.pop()
-            if not due:
+            if not due and node >= 0:
                 for child in self._children[node].values():
                     place = (child, edits + 1, "")
                     if edits < self._room[child] and place not in seen:
@@ -68,13 +73,20 @@ class LexiconAutomaton:
     def _step(self, state: int, letter: str) -> int:
         places = set()
         for node, edits, due in self._states[state]:
+            if node < 0:
+                places.add(_PASSED)
+                continue
             if due:
                 if letter == due:
                     places.add((node, edits, ""))
+                    if self._stems.get(node):
+                        places.add(_PASSED)
                 continue
             children = self._children[node]
             if letter in children:
                 places.add((children[letter], edits, ""))
+                if edits and self._stems.get(children[letter]):
+                    places.add(_PASSED)
             if edits < self._room[node]:
                 places.add((node, edits + 1, ""))
             for first, child in children.items():
@@ -87,6 +99,7 @@ class LexiconAutomaton:
             self._numbers[reached] = len(self._states)
             self._states.append(reached)
             self._steps.append({})
+            self._ends.append(any(n in self._stems and not e and not d for n, e, d in reached))
         number = self._steps[state][letter] = self._numbers[reached]
         return number
 
@@ -97,6 +110,10 @@ class LexiconAutomaton:
             state = self._step(state, letter) if following is None else following
             if not state:
                 return None
-            if self._stems and any(n in self._stems and not e and not d for n, e, d in self._states[state]):
+            if self._ends[state]:
                 return 0
-        return min((e for n, e, d in self._states[state] if not d and n in self._words and e <= self._words[n].edits), default=None)
+        places = self._states[state]
+        whole = min((e for n, e, d in places if not d and n in self._words and e <= self._words[n].edits), default=None)
+        if whole is None and any(n < 0 or (self._stems.get(n) and not d) for n, _, d in places):
+            return 2
+        return whole

@@ -1,8 +1,8 @@
 """Toxicity scores from a learned lexicon, misspellings and the context of each hit.
 
 Terms are learned from labelled texts: words, or beginnings of words, that stand
-almost only in toxic ones.  In a text, a term counts by how it is written (exactly or
-misspelled) and by its surroundings: inside quotation marks or next to a word that
+almost only in toxic ones.  In a text, a term counts by how it is written (exactly,
+misspelled, or as a misspelled beginning) and by its surroundings: inside quotation marks or next to a word that
 reports speech it is likely quoted, otherwise it is abuse.  A logistic model over
 these counts gives the score.
 """
@@ -29,6 +29,7 @@ SAMPLE_TEXTS = 3000
 SAMPLE_BYTES = 20_000
 THRESHOLD = 0.7
 
+#: Lengths of beginnings; shorter words are terms only as a whole.
 MIN_TERM, MAX_TERM = 4, 16
 #: How surely a term belongs to toxic texts: log-likelihood against chance, and share of its places.
 MIN_EVIDENCE, MIN_PRECISION = 12.0, 0.9
@@ -62,7 +63,7 @@ def learn_terms(texts: Iterable[tuple[str, int]]) -> list[Term]:
         for word, seen in places[label].items():
             totals[label] += len(seen)
             whole[word] += len(seen) * label
-            for k in range(MIN_TERM, min(len(word), MAX_TERM) + 1):
+            for k in range(min(len(word), MIN_TERM), min(len(word), MAX_TERM) + 1):
                 counts[word[:k]][label] += len(seen)
     if not all(totals):
         return []
@@ -92,21 +93,27 @@ def learn_terms(texts: Iterable[tuple[str, int]]) -> list[Term]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` go with the columns of ``features``, the constant first."""
+    """``weights`` go with the columns of ``features``, the constant first; ``ordinary`` words resemble terms but are none."""
 
     terms: tuple[Term, ...]
     weights: tuple[float, ...] = ()
+    ordinary: frozenset[str] = frozenset()
 
     @cached_property
     def _automaton(self) -> LexiconAutomaton:
         return LexiconAutomaton(list(self.terms))
 
+    def resembling(self, texts: Iterable[str]) -> frozenset[str]:
+        """The words of ``texts`` that would count as misspelled terms."""
+        words = {w for text in texts for w in _WORD.findall(text.lower())}
+        return frozenset(w for w in words if self._automaton.match(w))
+
     def features(self, text: str | None) -> tuple[float, ...]:
-        """A constant, then hits of exact and of misspelled terms as abuse, then as quotation; each as log(1 + n)."""
+        """A constant, then hits of exact terms, misspelled terms and misspelled stems as abuse, then as quotation; each as log(1 + n)."""
         text = (text or "").lower()
         match = self._automaton.match
-        edits = {w: e for w in set(_WORD.findall(text)) if (e := match(w)) is not None}
-        counts = [0, 0, 0, 0]
+        edits = {w: e for w in set(_WORD.findall(text)) if (e := match(w)) is not None and not (e and w in self.ordinary)}
+        counts = [0] * 6
         if edits:
             quoted = [m.span() for m in _QUOTED.finditer(text)]
             words = [(m[0], m.start()) for m in _WORD.finditer(text)]
@@ -117,7 +124,7 @@ class ToxicityModel:
                         span += 1
                     inside = span < len(quoted) and quoted[span][0] < start
                     near = words[max(0, k - CONTEXT_WORDS):k + CONTEXT_WORDS + 1]
-                    counts[edits[word] + 2 * (inside or any(w in REPORTING for w, _ in near))] += 1
+                    counts[edits[word] + 3 * (inside or any(w in REPORTING for w, _ in near))] += 1
         return (1.0, *map(math.log1p, counts))
 
     def score(self, text: str | None) -> float:
@@ -125,13 +132,17 @@ class ToxicityModel:
 
 
 #: Where the weights start and what they are drawn to where labels say little: quotation tells less than abuse.
-PRIOR_WEIGHTS = np.array([-3.0, 5.0, 2.0, 1.0, 0.5])
+PRIOR_WEIGHTS = np.array([-3.0, 5.0, 2.0, 2.0, 1.0, 0.5, 0.5])
 
 
 def fit(texts: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
     """The model for labelled texts; ``toxic_share`` is that of all labelled texts, where the sample has another."""
-    model = ToxicityModel(tuple(learn_terms(texts)))
-    x = np.array([model.features(t) for t, _ in texts]).reshape(-1, len(PRIOR_WEIGHTS))
+    terms = tuple(learn_terms(texts))
+    model = ToxicityModel(terms)
+    # words of clean texts are no misspellings; each half is counted with those of the other, as new texts will be
+    ordinary = [model.resembling(t for t, label in texts[k::2] if not label) for k in (0, 1)]
+    halves = [ToxicityModel(terms, ordinary=ordinary[1 - k]) for k in (0, 1)]
+    x = np.array([halves[k % 2].features(t) for k, (t, _) in enumerate(texts)]).reshape(-1, len(PRIOR_WEIGHTS))
     y = np.array([label for _, label in texts], float)
     toxic = y.mean() if len(y) else 0.5
     importance = np.where(y == 1, toxic_share / max(toxic, 1e-9), (1 - toxic_share) / max(1 - toxic, 1e-9))
@@ -141,7 +152,7 @@ def fit(texts: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
         slope = x.T @ (importance * (p - y)) + (w - PRIOR_WEIGHTS)
         step = np.linalg.solve((x * (importance * p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope)
         w -= np.clip(step, -2, 2)
-    return ToxicityModel(model.terms, tuple(w.tolist()))
+    return ToxicityModel(terms, tuple(w.tolist()), ordinary[0] | ordinary[1])
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:

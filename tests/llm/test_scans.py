@@ -66,6 +66,22 @@ def test_automaton_knows_terms_within_one_edit():
     assert [match(w) for w in ("twit", "twits", "numb", "numbskull", "blokhed", "", "block")] == [0, None, 0, 0, None, None, None]
 
 
+def test_automaton_knows_misspelled_stems():
+    match = LexiconAutomaton([Term("blockhead", stem=True), Term("numb", stem=True), Term("numbskull")]).match
+    assert [match(w) for w in ("blockheads", "blokcheads", "blockheda", "blckheaded", "blockhea", "blokhed")] == [0, 2, 2, 2, 2, None]
+    assert [match(w) for w in ("numbs", "nubm", "nums", "numskull")] == [0, None, None, 1]
+
+
+def test_misspelled_stems_and_short_words_count():
+    words = ["oaf" if k % 4 == 0 else f"blockhe{chr(97 + k // 25)}ds" if k % 25 == 1 else ("blockhead", "blockheads", "blockheaded")[k % 3] for k in range(200)]
+    texts = [(f"w{k} {words[k]} went by the house {k}", 1) for k in range(200)] + [(f"w{k} went by the other house {k} of them", 0) for k in range(200)]
+    model = toxicity.fit(texts, 0.5)
+    clean = model.score("they went by the house")
+    assert all(model.score(f"they are {word} people") > 0.5 for word in ("blockheads", "oaf"))
+    assert model.score("they are blcokheads") > 3 * clean
+    assert abs(model.score("an oafish loaf") - clean) < 1e-9
+
+
 def test_quotation_scores_below_abuse():
     model = toxicity.ToxicityModel((Term("blockhead"),), tuple(toxicity.PRIOR_WEIGHTS))
     abuse, quoted = model.score("you are a blockhead and a blockhead"), model.score('the word "blockhead" and the term blockhead')
