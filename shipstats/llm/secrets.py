@@ -26,8 +26,13 @@ _ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x2
 _KEYWORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: A run of at least 16 characters with a digit and a letter.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+_DIGIT_AND_LETTER = r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])"
+_CAPITAL_WITHIN = r"(?=[A-Z0-9+/_=-]*+[a-z][a-z0-9+/_=-]*+[A-Z])"
+_RUN = r"(?<![A-Za-z0-9+/_=-])(?:{})[A-Za-z0-9+/_=-]{{16,}}"
+#: A run of at least 16 characters with a digit and a letter, or with a capital after a small letter.
+_CANDIDATE = re.compile(_RUN.format(f"{_DIGIT_AND_LETTER}|{_CAPITAL_WITHIN}"))
+#: Runs with digits are too often keys to stand for ordinary text.
+_DOUBTFUL = re.compile(_RUN.format(_DIGIT_AND_LETTER))
 _PLAIN = re.compile(r"[^\s\"']{10,}")
 
 #: The network is trained on at most this many findings of each label, from texts no longer than SAMPLE_BYTES.
@@ -53,14 +58,26 @@ def _in_order(span: Span) -> tuple[int, int]:
     return span[1], KINDS.index(span[0])
 
 
+def _left_over(text: str, start: int, end: int, base: list[Span]) -> list[tuple[int, int]]:
+    """The parts of text[start:end] that no span of ``base`` covers; what only leads up to an assignment is its name."""
+    parts = []
+    for kind, a, b in base:
+        if a < end and start < b:
+            if start < a and (kind != "assign" or _CANDIDATE.fullmatch(text, start, a)):
+                parts.append((start, a))
+            start = max(start, b)
+    if start < end:
+        parts.append((start, end))
+    return [(a, b) for a, b in parts if any(map(str.isalnum, text[a:b]))]
+
+
 def find_secrets(text: str | None, network: CharCnn | None) -> tuple[list[Span], list[Span]]:
     """What the rules find, and that together with what the network adds outside it."""
     text = text or ""
     base = rule_spans(text)
     if network is None:
         return base, base
-    taken = [(a, b) for _, a, b in base]
-    others = [m.span() for m in _CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
+    others = [part for m in _CANDIDATE.finditer(text) for part in _left_over(text, *m.span(), base)]
     if not others:
         return base, base
     codes = [char_cnn.window(text, a, b) for a, b in others]
@@ -98,7 +115,7 @@ def findings_of_rules(texts: list[str]) -> list[tuple[str, int, int, int]]:
             secret.append((text, value.start(2) if value else a, b, 1))
         plain = [m.span() for m in _PLAIN.finditer(text)]
         step = max(1, len(plain) // 3)
-        other += [(text, a, b, 0) for a, b in plain[::step] if not any(c < b and a < d for _, c, d in spans) and not _CANDIDATE.search(text, a, b)]
+        other += [(text, a, b, 0) for a, b in plain[::step] if not any(c < b and a < d for _, c, d in spans) and not _DOUBTFUL.search(text, a, b)]
     pick = np.random.default_rng(5)
     return [group[k] for group in (secret, other) for k in pick.permutation(len(group))[:SAMPLE_FINDINGS].tolist()]
 

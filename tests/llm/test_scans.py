@@ -60,6 +60,22 @@ def test_the_network_finds_keys_that_no_rule_names():
     assert secrets.find_secrets("nothing to see in unextraordinarily long words", network) == ([], [])
 
 
+class Suspicious:
+    """Takes every candidate for a secret."""
+
+    threshold = 0.5
+
+    def probability(self, codes):
+        return np.ones(len(codes))
+
+
+def test_what_a_rule_leaves_of_a_key_is_judged():
+    access, key, digits = "AKIA" + "Z9" * 8, "aB3/" * 10, "0123456789abcdef01234567"  # made up for the test
+    for text, rest in ((f"use {access}/{key} now", [f"/{key}"]), (f"use XyZw{digits}QrSt now", ["XyZw", "QrSt"]),
+                       ("use QwErTyUiOpAsDfGh now", ["QwErTyUiOpAsDfGh"]), ("my_password=abcdef12 Unextraordinarily", [])):
+        assert [text[a:b] for kind, a, b in secrets.find_secrets(text, Suspicious())[1] if kind == "model"] == rest
+
+
 def test_automaton_knows_terms_within_one_edit():
     match = LexiconAutomaton([Term("blockhead"), Term("twit"), Term("numb", stem=True)]).match
     assert [match(w) for w in ("blockhead", "blckhead", "blockkhead", "blonkhead", "blokchead", "lockhead", "blockheads")] == [0, 1, 1, 1, 1, 1, 1]
