@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables: each takes (spark, data_dir) and returns a DataFrame.
 
-``data_dir`` holds documents.parquet, pages.parquet, labels.parquet and
-embeddings.parquet.  Vocabulary files are read from the folder that TOKENIZER_DIR
+``data_dir`` holds documents.parquet, pages.parquet, labels.parquet,
+embeddings.parquet and benchmark.parquet.  Vocabulary files are read from the folder that TOKENIZER_DIR
 names.  Texts, ids and spans come from the operators; the jobs report digests of
 them, small enough to compare between runs.
 """
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipstats.llm import bpe, curves, html_text, line_dedup, packing, quality, secrets, sharding, simhash, toxicity
+from shipstats.llm import bpe, curves, decontamination, html_text, line_dedup, packing, quality, secrets, sharding, simhash, toxicity
 from shipstats.sources.storage import stage
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -106,3 +106,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors to every twentieth one."""
     return curves.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that stand in benchmark items, and a digest of the items' ids."""
+    found = decontamination.benchmark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
