@@ -14,7 +14,7 @@ import datetime as _dt
 import hashlib
 
 from shipstats.functions.expressions import month_label
-from shipstats.operators import approx, cleaning, enrich, metrics, models, network, panels, perturb, sampling, whatif
+from shipstats.operators import approx, cleaning, corridors, enrich, history, metrics, models, network, panels, perturb, sampling, whatif
 from shipstats.plans import refresh, report_sql
 from shipstats.plans.context import clean, cleaning_run, fingerprint, movements
 from shipstats.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LANE, RAW_COLUMNS
@@ -630,3 +630,37 @@ def stream_weekly_lane_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, data_dir, "stream-lane-week")
     feeds.maintain(_stream(spark, data_dir), feeds.lane_week_contribution(), root, f"{root}-checkpoint")
     return feeds.lane_week_view(feeds.read_result(spark, root))
+
+
+# ---------------------------------------------------------------- corridor audit and history
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every order with the period in which it was the known one, written as a table
+    from which any past report can be rebuilt (see ``history.known_at``)."""
+    return publish(history.order_history(orders_in(spark, data_dir)), output_root(spark, data_dir), "order_history")
+
+
+def hub_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders on their way to each hub on every day, next to its deliveries and late ones."""
+    return corridors.hub_daily_load(movements(spark, data_dir))
+
+
+def lane_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lane's mean delay split into what its hubs, carriers and modes explain and what is its own."""
+    return corridors.delay_causes(movements(spark, data_dir))
+
+
+def carrier_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months each carrier took on a lane to return above the 80% line after a warning month."""
+    return corridors.recovery_times(movements(spark, data_dir))
+
+
+def lane_reallocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who takes over half the volume of each carrier failing on a lane, and the on-time rate to expect there."""
+    return whatif.reallocation_plan(movements(spark, data_dir))
+
+
+def same_day_to_standard_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight saved per customer segment by sending costly Same Day orders by Standard."""
+    return whatif.slower_mode_savings(clean(spark, data_dir), lanes_in(spark, data_dir), service_modes_in(spark, data_dir))
