@@ -14,7 +14,7 @@ import datetime as _dt
 import hashlib
 
 from shipstats.functions.expressions import month_label
-from shipstats.operators import approx, cleaning, corridors, enrich, history, metrics, models, network, panels, perturb, sampling, whatif
+from shipstats.operators import approx, cleaning, corridors, cube, enrich, history, metrics, models, network, panels, perturb, sampling, whatif
 from shipstats.plans import refresh, report_sql
 from shipstats.plans.context import clean, cleaning_run, fingerprint, movements
 from shipstats.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LANE, RAW_COLUMNS
@@ -573,10 +573,14 @@ def arrivals_in_month(raw: DataFrame, month: str) -> DataFrame:
 
 
 def standard_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight standard SQL reports run on the published clean table, stacked as (report, row_json)."""
-    root = scratch_path(spark, "published")
-    publish(clean(spark, data_dir), root, "freight_orders_clean")
-    return refresh.as_rows(report_sql.run_reports(spark, "freight_orders_clean"), "report")
+    """The eight standard SQL reports run on the published table of additive figures, stacked as (report, row_json)."""
+    return refresh.as_rows(report_sql.run_reports(kpi_cube(spark, data_dir)), "report")
+
+
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additive order, delay and cost figures per carrier, lane, month, mode and segment, published for the
+    standard reports, which follow from them without another look at the orders."""
+    return publish(cube.kpi_cube(clean(spark, data_dir)), output_root(spark, data_dir), "kpi_cube")
 
 
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,26 +14,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipstats.operators import cleaning, metrics, panels, sampling
+from shipstats.functions.smalltables import materialize_small
+from shipstats.operators import cleaning, panels, sampling
 from shipstats.operators.cleaning import CleaningRun
-from shipstats.schema import CLEAN_SCHEMA, LANE, RAW_SCHEMA
+from shipstats.operators.cube import kpi_cube
+from shipstats.plans.report_sql import run_reports
+from shipstats.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from shipstats.sources.ingest import land_orders
 from shipstats.sources.publish import current_version, publish, read_published
 from shipstats.sources.storage import path_exists
 
 
 def standard_reports(df: DataFrame) -> dict[str, DataFrame]:
-    """The eight standard reports over a clean order table, by name."""
-    return {
-        "otd_by_carrier": metrics.on_time_rate(df, "carrier"),
-        "otd_by_mode": metrics.on_time_rate(df, "shipping_mode"),
-        "route_delay": metrics.average_delay(df, LANE),
-        "cost_ratio_by_carrier": metrics.cost_profile(df, "carrier"),
-        "monthly_trend": metrics.monthly_trend(df),
-        "worst_routes": metrics.worst_routes(df, 5),
-        "rolling_carrier_delay": metrics.rolling_delay(df, "carrier", 3),
-        "cost_ratio_by_segment": metrics.cost_profile(df, "customer_segment", with_value=True, with_count=True),
-    }
+    """The eight standard reports over a clean order table, by name, from one pass over the orders."""
+    return run_reports(materialize_small(kpi_cube(df)))
 
 
 def dashboard_datasets(df: DataFrame) -> dict[str, DataFrame]:

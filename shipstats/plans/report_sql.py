@@ -1,74 +1,58 @@
-"""The eight standard reports as Spark SQL over a published orders table.
+"""The eight standard reports as Spark SQL over the table of additive figures (see ``operators.cube``).
 
-``{table}`` is the name of a registered table or view holding clean orders.
-Rounding and money means follow the DataFrame operators: percentages and day
-means are rounded half away from zero on the value scaled by 100; money means
-are exact decimals.
+Percentages and day means are rounded half away from zero by their exact fraction, and
+money means to the cent.  No report reads the orders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-_ON_TIME = "actual_delivery_date <= promised_delivery_date"
-_DELAY = "datediff(actual_delivery_date, promised_delivery_date)"
+from pyspark.sql import DataFrame
 
 
 def _r2(x: str) -> str:
     return f"(CAST(round(CAST(({x}) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0)"
 
 
-def _money(x: str) -> str:
-    return f"(CAST(round(avg(CAST({x} AS DECIMAL(38, 6))), 2) AS DOUBLE) + 0.0)"
+def _money(total: str, n: str) -> str:
+    return f"(CAST(round(CAST({total} AS DECIMAL(24, 6)) / nullif(CAST({n} AS DECIMAL(15, 0)), 0), 2) AS DOUBLE) + 0.0)"
+
 
+_RATE = f"{_r2('on_time_orders / delivered_orders * 100.0')} AS on_time_percentage"
+_DELAY = "delay_days_sum / nullif(delivered_orders, 0)"
+_COSTS = f"{_r2('cost_pct_sum / nullif(cost_pct_orders, 0)')} AS avg_freight_cost_pct, {_money('cost_sum', 'cost_orders')} AS avg_freight_cost_inr"
 
 STANDARD_REPORT_SQL = {
     "otd_by_carrier": f"""
-        SELECT carrier, count(*) AS total_orders, count_if({_ON_TIME}) AS on_time_orders,
-               {_r2(f"count_if({_ON_TIME}) / count(*) * 100.0")} AS on_time_percentage
-        FROM {{table}} WHERE actual_delivery_date IS NOT NULL
-        GROUP BY carrier ORDER BY on_time_percentage DESC, carrier""",
+        SELECT carrier, delivered_orders AS total_orders, on_time_orders, {_RATE}
+        FROM {{cube}} WHERE level = 'carrier' AND delivered_orders > 0 ORDER BY on_time_percentage DESC, carrier""",
     "otd_by_mode": f"""
-        SELECT shipping_mode, count(*) AS total_orders, count_if({_ON_TIME}) AS on_time_orders,
-               {_r2(f"count_if({_ON_TIME}) / count(*) * 100.0")} AS on_time_percentage
-        FROM {{table}} WHERE actual_delivery_date IS NOT NULL
-        GROUP BY shipping_mode ORDER BY on_time_percentage DESC, shipping_mode""",
+        SELECT shipping_mode, delivered_orders AS total_orders, on_time_orders, {_RATE}
+        FROM {{cube}} WHERE level = 'shipping_mode' AND delivered_orders > 0 ORDER BY on_time_percentage DESC, shipping_mode""",
     "route_delay": f"""
-        SELECT origin_region, destination_region, {_r2(f"avg({_DELAY})")} AS avg_delay_days, count(*) AS total_orders
-        FROM {{table}} WHERE actual_delivery_date IS NOT NULL
-        GROUP BY origin_region, destination_region ORDER BY avg_delay_days DESC, origin_region, destination_region""",
+        SELECT origin_region, destination_region, {_r2(_DELAY)} AS avg_delay_days, delivered_orders AS total_orders
+        FROM {{cube}} WHERE level = 'lane' AND delivered_orders > 0 ORDER BY avg_delay_days DESC, origin_region, destination_region""",
     "cost_ratio_by_carrier": f"""
-        SELECT carrier, {_r2("avg(try_divide(freight_cost, order_value) * 100.0)")} AS avg_freight_cost_pct,
-               {_money("freight_cost")} AS avg_freight_cost_inr
-        FROM {{table}} GROUP BY carrier ORDER BY avg_freight_cost_pct DESC NULLS LAST, carrier""",
+        SELECT carrier, {_COSTS}
+        FROM {{cube}} WHERE level = 'carrier' ORDER BY avg_freight_cost_pct DESC NULLS LAST, carrier""",
     "monthly_trend": f"""
-        SELECT date_format(order_date, 'yyyy-MM') AS order_month, count(*) AS total_orders,
-               {_r2(f"avg({_DELAY})")} AS avg_delay_days
-        FROM {{table}} GROUP BY date_format(order_date, 'yyyy-MM') ORDER BY order_month""",
+        SELECT order_month, total_orders, {_r2(_DELAY)} AS avg_delay_days
+        FROM {{cube}} WHERE level = 'order_month' ORDER BY order_month""",
     "worst_routes": f"""
-        WITH route_delays AS (
-          SELECT origin_region, destination_region, avg({_DELAY}) AS avg_delay, count(*) AS total_orders
-          FROM {{table}} WHERE actual_delivery_date IS NOT NULL GROUP BY origin_region, destination_region),
-        top AS (SELECT * FROM route_delays ORDER BY avg_delay DESC, origin_region, destination_region LIMIT 5)
-        SELECT origin_region, destination_region, {_r2("avg_delay")} AS avg_delay_days, total_orders,
-               rank() OVER (ORDER BY avg_delay DESC) AS delay_rank
-        FROM top ORDER BY delay_rank, origin_region, destination_region""",
+        SELECT origin_region, destination_region, {_r2(_DELAY)} AS avg_delay_days, delivered_orders AS total_orders,
+               rank() OVER (ORDER BY {_DELAY} DESC) AS delay_rank
+        FROM (SELECT * FROM {{cube}} WHERE level = 'lane' AND delivered_orders > 0
+              ORDER BY {_DELAY} DESC, origin_region, destination_region LIMIT 5)
+        ORDER BY delay_rank, origin_region, destination_region""",
     "rolling_carrier_delay": f"""
-        WITH monthly AS (
-          SELECT carrier, date_format(order_date, 'yyyy-MM') AS order_month, avg({_DELAY}) AS avg_delay
-          FROM {{table}} WHERE actual_delivery_date IS NOT NULL GROUP BY carrier, date_format(order_date, 'yyyy-MM'))
-        SELECT carrier, order_month, {_r2("avg_delay")} AS monthly_avg_delay,
-               {_r2("avg(avg_delay) OVER (PARTITION BY carrier ORDER BY order_month "
-                    "ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)")} AS rolling_3m_avg_delay
-        FROM monthly ORDER BY carrier, order_month""",
+        SELECT carrier, order_month, {_r2(_DELAY)} AS monthly_avg_delay,
+               {_r2(f"avg({_DELAY}) OVER (PARTITION BY carrier ORDER BY order_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)")} AS rolling_3m_avg_delay
+        FROM {{cube}} WHERE level = 'carrier+order_month' AND delivered_orders > 0 ORDER BY carrier, order_month""",
     "cost_ratio_by_segment": f"""
-        SELECT customer_segment, {_r2("avg(try_divide(freight_cost, order_value) * 100.0)")} AS avg_freight_cost_pct,
-               {_money("freight_cost")} AS avg_freight_cost_inr, {_money("order_value")} AS avg_order_value_inr,
-               count(*) AS total_orders
-        FROM {{table}} GROUP BY customer_segment ORDER BY avg_freight_cost_pct DESC NULLS LAST, customer_segment""",
+        SELECT customer_segment, {_COSTS}, {_money('value_sum', 'total_orders')} AS avg_order_value_inr, total_orders
+        FROM {{cube}} WHERE level = 'customer_segment' ORDER BY avg_freight_cost_pct DESC NULLS LAST, customer_segment""",
 }
 
 
-def run_reports(spark: SparkSession, table: str) -> dict[str, DataFrame]:
-    """The eight standard reports over the registered table ``table``, by name."""
-    return {name: spark.sql(sql.format(table=table)) for name, sql in STANDARD_REPORT_SQL.items()}
+def run_reports(cube: DataFrame) -> dict[str, DataFrame]:
+    """The eight standard reports, by name; ``cube`` should be a stored table, since each report reads it."""
+    return {name: cube.sparkSession.sql(sql, cube=cube) for name, sql in STANDARD_REPORT_SQL.items()}

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shipstats.operators import approx, cleaning, corridors, enrich, history, metrics, models, panels, perturb, whatif
+from shipstats.operators import approx, cleaning, corridors, cube, enrich, history, metrics, models, panels, perturb, whatif
 from shipstats.plans import jobs
 from shipstats.streaming import feeds
 from tests.oracle import assert_same
@@ -82,6 +82,7 @@ CASES = [
     (jobs.lane_capacity_concentration, metrics.LANE_CAPACITY_CONCENTRATION_SQL),
     (jobs.in_transit_ageing, metrics.IN_TRANSIT_AGEING_SQL),
     (jobs.order_history, history.ORDER_HISTORY_SQL),
+    (jobs.kpi_cube, cube.KPI_CUBE_SQL),
     (jobs.hub_daily_load, corridors.HUB_DAILY_LOAD_SQL),
     (jobs.carrier_recovery_time, corridors.CARRIER_RECOVERY_TIME_SQL),
     (jobs.lane_reallocation_plan, whatif.LANE_REALLOCATION_PLAN_SQL),
