@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,18 +47,26 @@ _AROUND_NAMES = frozenset(
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification pagination "
     "pager popup promo promoted related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Signs of what readers wrote.
+_COMMENTS = frozenset(("comment", "comments", "disqus", "-comment", "-comments", "-disqus"))
 _WORDS = re.compile(r"[a-z]+")
-#: Names that tell what the page has elsewhere, such as "has-sidebar".
-_ELSEWHERE = re.compile(r"(?:has|no|with|without|hide)[-_]")
+#: Names that tell what the page has elsewhere, such as "has-sidebar" or "comments-open".
+_ELSEWHERE = re.compile(r"(?:has|no|with|without|hide)[-_]|.*[-_](?:open|closed|enabled|disabled)$")
+#: What an opening tag ends within its table if it was left open.
+_ENDS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "tbody": ("tbody",)}
 #: Signs that stand on more than this share of a page's running text say nothing there.
 MOST = 0.5
 
 
-@dataclass
+@dataclass(slots=True)
 class _Container:
-    path: str
+    """``place`` is a hash of the path to the container, which may be long."""
+
+    label: str
+    place: int
     parent: int
     tag: str
+    inside_main: bool = False
     signs: frozenset[str] = frozenset()
     marked: bool = False
     skipped: bool = False
@@ -68,7 +77,7 @@ class _Container:
 class Page:
     """Containers of a page, each after the one around it, and its blocks of text as (container, text)."""
 
-    containers: list[_Container] = field(default_factory=lambda: [_Container("", -1, "")])
+    containers: list[_Container] = field(default_factory=lambda: [_Container("", xxhash.xxh3_64_intdigest(""), -1, "")])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
@@ -97,7 +106,8 @@ def _mark(containers: list[_Container]) -> None:
     """Marks what surrounds the article.
 
     A sign counts for nothing where it stands on most of the page's running text, or around its longest article or main element.
-    Beside such an element a long footer is still a footer.
+    Beside such an element a long footer is still a footer.  Comments of readers stay comments however long
+    they are, unless the page has no text but them and what else surrounds an article.
     """
     above: list[frozenset[str]] = []
     held: dict[str, int] = defaultdict(int)
@@ -107,8 +117,10 @@ def _mark(containers: list[_Container]) -> None:
         for sign in above[-1]:
             held[sign] += c.text
     whole = _whole(containers, False)
-    longest = max((k for k, c in enumerate(containers) if c.tag in _MAIN and whole[k]), key=whole.__getitem__, default=0)
-    void = above[longest] | {s for s, text in held.items() if text > MOST * whole[0] and not (longest and s in _SURE)}
+    told = any(c.text and (not signs or (c.inside_main or c.tag in _MAIN) and not signs & _COMMENTS) for c, signs in zip(containers, above, strict=True))
+    comments = _COMMENTS if told else frozenset()
+    longest = max((k for k, c in enumerate(containers) if c.tag in _MAIN and whole[k] and not above[k] & comments), key=whole.__getitem__, default=0)
+    void = above[longest] | {s for s, text in held.items() if text > MOST * whole[0] and s not in comments and not (longest and s in _SURE)}
     for c in containers[1:]:
         c.marked = c.tag == "head" or not c.signs <= void
         c.skipped = c.marked or containers[c.parent].skipped
@@ -117,7 +129,7 @@ def _mark(containers: list[_Container]) -> None:
 def parse(source: str) -> Page:
     """Reads a page; tags may be unclosed, badly nested or cut off."""
     page, stack, parts, linked = Page(), [0], [], False
-    containers = page.containers
+    containers, paths, still_open = page.containers, [xxhash.xxh3_64()], Counter()
     at = 0
 
     def flush() -> None:
@@ -126,10 +138,26 @@ def parse(source: str) -> Page:
         if text:
             page.blocks.append((stack[-1], text))
 
+    def close(depth: int) -> None:
+        still_open.subtract(containers[k].tag for k in stack[depth:])
+        del stack[depth:], paths[depth:]
+
+    def end(tags: tuple[str, ...], within: str = "") -> None:
+        """Closes the innermost open container of ``tags`` and all in it."""
+        if any(still_open[t] for t in tags):
+            for depth in range(len(stack) - 1, 0, -1):
+                if containers[stack[depth]].tag in tags:
+                    return close(depth)
+                if containers[stack[depth]].tag == within:
+                    return None
+        return None
+
     for tag in _MARKUP.finditer(source):
         piece = source[at:tag.start()]
         at = tag.end()
         if piece:
+            if still_open["head"] and not piece.isspace():
+                end(("head",))
             parts.append(piece)
             if not linked:
                 containers[stack[-1]].text += len(piece.strip())
@@ -140,17 +168,25 @@ def parse(source: str) -> Page:
         elif name in _BLOCKS:
             flush()
             linked = False
+            if name != "head" and not closing:
+                end(("head",))
             if name in _CONTAINERS:
                 if not closing:
+                    if name in _ENDS:
+                        end(_ENDS[name], "table")
                     parent = containers[stack[-1]]
-                    label, signs = _label(name, tag[4] or tag[7] or "", ">article" in parent.path or ">main" in parent.path)
-                    containers.append(_Container(f"{parent.path}>{label}", stack[-1], name, signs))
+                    inside_main = parent.inside_main or parent.tag in _MAIN
+                    label, signs = _label(name, tag[4] or tag[7] or "", inside_main)
+                    path = paths[-1].copy()
+                    path.update(f">{label}")
+                    containers.append(_Container(label, path.intdigest(), stack[-1], name, inside_main, signs))
                     stack.append(len(containers) - 1)
+                    paths.append(path)
+                    still_open[name] += 1
                 else:
-                    for k in range(len(stack) - 1, 0, -1):
-                        if containers[stack[k]].tag == name:
-                            del stack[k:]
-                            break
+                    end((name,))
+    if source[at:].strip():
+        end(("head",))
     parts.append(source[at:])
     containers[stack[-1]].text += len(source[at:].strip())
     flush()
@@ -162,6 +198,14 @@ def parse(source: str) -> Page:
 SHARE = 0.9
 
 
+def _path(containers: list[_Container], k: int) -> str:
+    labels = []
+    while k > 0:
+        labels.append(f">{containers[k].label}")
+        k = containers[k].parent
+    return "".join(reversed(labels))
+
+
 def best_path(page: Page) -> str:
     """The path to the article; "" if there is none, or if it lies in no container.
 
@@ -172,25 +216,26 @@ def best_path(page: Page) -> str:
     whole = _whole(containers, True)
     wanted = whole[0]
     for tag in ("article", "main"):
-        outermost, inside = defaultdict(int), [False] * len(containers)
+        outermost, first, inside = defaultdict(int), {}, [False] * len(containers)
         for k, c in enumerate(containers[1:], 1):
             inside[k] = inside[c.parent] or c.tag == tag
             if c.tag == tag and not inside[c.parent]:
-                outermost[c.path] += whole[k]
+                outermost[c.place] += whole[k]
+                first.setdefault(c.place, k)
         held = sum(outermost.values())
         if held > MOST * wanted:
-            path = max(sorted(outermost), key=outermost.__getitem__)
-            if outermost[path] >= SHARE * held:
-                return path
+            most = max(outermost.values())
+            if most >= SHARE * held:
+                return min(_path(containers, first[place]) for place, text in outermost.items() if text == most)
     # at most one container at each depth holds that much, and the deepest comes last
-    return next((c.path for k, c in reversed([*enumerate(containers)]) if c.tag in _VOTING and whole[k] >= SHARE * wanted > 0), "")
+    return next((_path(containers, k) for k, c in reversed([*enumerate(containers)]) if c.tag in _VOTING and whole[k] >= SHARE * wanted > 0), "")
 
 
 def text_at(page: Page, path: str) -> str | None:
     """The blocks inside containers at ``path``, joined by spaces; None if the page has no such container."""
-    inside = [False] * len(page.containers)
+    inside, place = [False] * len(page.containers), xxhash.xxh3_64_intdigest(path)
     for k, c in enumerate(page.containers):
-        inside[k] = c.path == path or (c.parent >= 0 and inside[c.parent] and not c.marked)
+        inside[k] = c.place == place or (c.parent >= 0 and inside[c.parent] and not c.marked)
     if not any(inside):
         return None
     return " ".join(text for k, text in page.blocks if inside[k])

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -153,6 +154,36 @@ def test_a_long_footer_is_no_article():
     assert article("<body><article>Short.</article><footer>Rights, terms and the address of the house.</footer>") == "Short."
 
 
+CHATTER = "".join(f"<li class=comment><article><p>Reader {k} has a lot to say about this, and says it.</p></article></li>" for k in range(9))
+SHORT = [
+    "<article><p>One sentence.</p></article><div class=comments>{}</div>", "<div class=post><p>One sentence.</p></div><section id=comments>{}</section>",
+    "<main><div class='post comments-open'><p>One sentence.</p><div class=comment-list>{}</div></div></main>", "<p>One sentence.</p><ol class=commentlist id=comments>{}</ol>"]
+
+
+@pytest.mark.parametrize("page", SHORT)
+def test_long_comments_never_replace_a_short_article(spark, page):
+    page = f"<body><nav><a href=/>Home</a></nav>{page.format(CHATTER)}<footer>Rights</footer>"
+    assert article(page) == "One sentence."
+    pages = spark.createDataFrame([(k, "https://b.example/", page) for k in range(3)], "page_id long, url string, html string")
+    assert {r.text for r in html_text.main_texts(pages).collect()} == {"One sentence."}
+
+
+@pytest.mark.parametrize("start", ["<html><head><title>T</title><meta charset=utf-8>", "<head><link rel=x>\n", "<head></head>", ""])
+@pytest.mark.parametrize("body", ["<body><div><p>A text.</p></div>", "<div><p>A text.</p></div>", "<p>A text.", "A text."])
+def test_a_head_ends_where_content_begins(start, body):
+    assert article(start + body) == "A text."
+
+
+def test_unclosed_cells_and_nested_containers_take_memory_in_proportion():
+    tracemalloc.start()
+    table = html_text.parse("<table>" + "<tr><td>cell" * 50_000)
+    assert len({c.place for c in table.containers}) == 4 and html_text.text_at(table, html_text.best_path(table)).count("cell") == 50_000
+    # without a page around them, the outer tenth of nested containers counts as surroundings
+    assert article("<div class=a>deep " * 50_000 + "</section>" * 50_000).count("deep") >= 45_000
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+
+
 def test_every_widget_of_a_page_made_of_widgets_is_kept():
     parts = [f"Part {k} of a story told in many parts." for k in range(6)]
     page = "".join(f'<div class="page-widget page-widget-text"><p>{p}</p></div>' for p in parts)
