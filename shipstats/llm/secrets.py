@@ -3,8 +3,9 @@
 Three rules find assigned passwords and tokens, access key ids and long hexadecimal
 strings.  Every other run of letters and digits that could be a key is a candidate,
 which a convolutional network judges together with the text around it.  It learns
-from labelled findings; where there are none, the rules' own findings in a sample of
-the texts stand in, against ordinary long words, numbers and addresses.
+from labelled findings: what the rules find in a sample of the texts, and made-up keys
+of many kinds set into these texts, against ordinary long words and harmless strings
+of a key's shape.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shipstats.llm import char_cnn
+from shipstats.llm import char_cnn, secret_examples
 from shipstats.llm.char_cnn import CharCnn
 
 KINDS = ("assign", "access", "hex", "model")
@@ -35,8 +36,9 @@ _CANDIDATE = re.compile(_RUN.format(f"{_DIGIT_AND_LETTER}|{_CAPITAL_WITHIN}"))
 _DOUBTFUL = re.compile(_RUN.format(_DIGIT_AND_LETTER))
 _PLAIN = re.compile(r"[^\s\"']{10,}")
 
-#: The network is trained on at most this many findings of each label, from texts no longer than SAMPLE_BYTES.
+#: The network is trained on at most this many findings of each label and on so many made-up ones, from texts no longer than SAMPLE_BYTES.
 SAMPLE_FINDINGS = 1500
+MADE_UP = 1500
 SAMPLE_TEXTS = 4000
 SAMPLE_BYTES = 20_000
 
@@ -130,7 +132,15 @@ def train(docs: DataFrame) -> CharCnn | None:
     chosen = [part.select("key").distinct().orderBy("key").limit(SAMPLE_TEXTS // 2) for part in (short.where(likely), short)]
     keys = chosen[0].union(chosen[1]).distinct()
     rows = short.join(F.broadcast(keys), "key").groupBy("key").agg(F.first("text").alias("text")).collect()
-    return train_on_findings(findings_of_rules([r.text for r in sorted(rows)]))
+    return train_on_texts([r.text for r in sorted(rows)])
+
+
+def train_on_texts(texts: list[str]) -> CharCnn | None:
+    """A network for what the rules find in ``texts`` and for made-up examples set into them."""
+    def unruled(value: str) -> bool:
+        return bool(_CANDIDATE.fullmatch(value)) and not rule_spans(value)
+
+    return train_on_findings(findings_of_rules(texts) + secret_examples.examples(texts, MADE_UP, unruled))
 
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shipstats.llm import curves, html_text, jobs, quality, secrets, toxicity
+from shipstats.llm import curves, html_text, jobs, quality, secret_examples, secrets, toxicity
 from shipstats.llm.lexicon import LexiconAutomaton, Term
 from tests.llm.rows import TEXTS, documents
 
@@ -50,17 +50,40 @@ def test_secret_rules():
     assert secrets.rule_spans("password=abcde AKIA123 0123abc") == []
 
 
-def test_the_network_finds_keys_that_no_rule_names():
-    rng = np.random.default_rng(1)
-    letters = list("0123456789abcdef")
-    texts = [f"some ordinary surroundings and a token = {''.join(rng.choice(letters, 40))} with more understandable words" for _ in range(150)]
-    network = secrets.train_on_findings(secrets.findings_of_rules(texts))
-    hidden = "credential " + "".join(rng.choice(letters, 20)) + "G" + "".join(rng.choice(letters, 20)) + " done"
-    base, spans = secrets.find_secrets(hidden, network)
-    assert base == [] and [k for k, _, _ in spans] == ["model"]
+def test_the_network_tells_unknown_keys_from_harmless_strings(spark):
+    """Trained on some documents, tried on made-up keys and strings in others."""
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/documents.parquet").where("length(text) between 1 and 15000")
+    network = secrets.train(docs.where("doc_id % 2 = 0"))
+    others = [r.text for r in docs.where("doc_id % 20 = 1").select("text").collect()]
+    tried = secret_examples.examples(others, 1000, lambda v: len(v) >= 16 and not secrets.rule_spans(v), seed=99)
+    found = [any(kind == "model" and a < end and start < b for kind, a, b in secrets.find_secrets(text, network)[1]) for text, start, end, _ in tried]
+    assert np.mean([f for f, t in zip(found, tried, strict=True) if t[3] == 1]) > 0.9
+    assert np.mean([f for f, t in zip(found, tried, strict=True) if t[3] == 0]) < 0.01
     assert secrets.find_secrets("nothing to see in unextraordinarily long words", network) == ([], [])
 
 
+def plain_rule_spans(text):
+    """The rules' matches, looked for from every place in turn."""
+    ends = {"assign": r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", "access": "AKIA([A-Z0-9]+)", "hex": "([0-9a-f]+)"}
+    least, spans = {"assign": 6, "access": 16, "hex": 24}, []
+    for kind, pattern in ends.items():
+        at = 0
+        while at < len(text):
+            m = re.compile(pattern).match(text, at)
+            if m and len(m[1]) >= least[kind]:
+                spans.append((kind, at, m.end()))
+            at = m.end() if m else at + 1
+    return sorted(spans, key=lambda s: (s[1], ["assign", "access", "hex"].index(s[0])))
+
+
+def test_rule_spans_match_a_plain_search():
+    rng = np.random.default_rng(8)
+    parts = ["token", "API_KEY", "apikey", "secret", "=", ": ", '"', "'", " ", "abcdef", "0123456789abcdef", "AKIA", "Z9Z9Z9Z9", "\n", "é", "g"]
+    for _ in range(500):
+        text = "".join(rng.choice(parts, 14))
+        assert secrets.rule_spans(text) == plain_rule_spans(text), text
+
+
 class Suspicious:
     """Takes every candidate for a secret."""
 
