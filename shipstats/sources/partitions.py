@@ -9,14 +9,15 @@ whoever keeps the table to remove.  One job at a time may change a table.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipstats.functions.expressions import month_label
 from shipstats.schema import CLEAN_SCHEMA
-from shipstats.sources.publish import current_version
-from shipstats.sources.storage import list_dirs, new_version_id
+from shipstats.sources.storage import list_dirs, list_files, new_version_id, read_text, write_text
 
 MONTH = "order_month"
 
@@ -27,14 +28,15 @@ def _folder(part: str, value) -> str:
 
 def _current(spark: SparkSession, root: str) -> dict[str, str]:
     """Partition folder to the version that holds its rows; as many entries as the table has partitions."""
-    listed = current_version(spark, root, "parts")
-    return {r["part"]: r["version"] for r in spark.read.parquet(listed).collect()} if listed else {}
+    lists = [name for name in list_files(spark, f"{root}/lists") if name.endswith(".json")]
+    return json.loads(read_text(spark, f"{root}/lists/{lists[-1]}")) if lists else {}
 
 
-def read_parts(spark: SparkSession, root: str, schema: T.StructType, part: str, values=None) -> DataFrame:
-    """The table's rows, or those in the partitions ``values``.  ``schema`` includes the column ``part``."""
-    wanted = None if values is None else {_folder(part, v) for v in values}
-    paths = [f"{root}/data/version={v}/{p}" for p, v in sorted(_current(spark, root).items()) if wanted is None or p in wanted]
+def read_parts(spark: SparkSession, root: str, schema: T.StructType, part: str, values=None, but=()) -> DataFrame:
+    """The table's rows, or those in the partitions ``values``; partitions in ``but`` are left out.  ``schema`` includes the column ``part``."""
+    wanted, unwanted = None if values is None else {_folder(part, v) for v in values}, {_folder(part, v) for v in but}
+    paths = [f"{root}/data/version={v}/{p}" for p, v in sorted(_current(spark, root).items())
+             if (wanted is None or p in wanted) and p not in unwanted]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", f"{root}/data").parquet(*paths).select(*schema.fieldNames())
@@ -51,8 +53,7 @@ def replace_parts(df: DataFrame, root: str, part: str, values=()) -> None:
     replaced = {_folder(part, v) for v in values}
     kept = {p: v for p, v in _current(spark, root).items() if p not in replaced}
     written = {p: version for p in list_dirs(spark, folder) if p.startswith(f"{part}=")}
-    listed = spark.createDataFrame(sorted((kept | written).items()), "part string, version string")
-    listed.coalesce(1).write.parquet(f"{root}/parts/{version}")
+    write_text(spark, f"{root}/lists/{version}.json", json.dumps(kept | written))
 
 
 def republish_months(clean: DataFrame, path: str, months: list[str] | None = None) -> None:

@@ -3,7 +3,8 @@
 The target is stored by a partition value computed from each row: the order month
 (``by_month``) or a hash bucket of the key (``by_hash``).  A batch rewrites only the
 partitions that its rows go to and, where a key's partition can change between
-versions, those that hold a stored version of one of its keys.  The new partitions
+versions, those that hold a stored version of one of its keys; only the keys of the
+others are read to find these.  The new partitions
 replace the old ones in one step (see :mod:`shipstats.sources.partitions`).
 
 Versions are compared by ``ingested_at``: an older version never replaces a newer
@@ -49,12 +50,11 @@ def _with_part(schema: T.StructType, layout: Layout) -> T.StructType:
 
 def _touched(spark: SparkSession, target: str, batch: DataFrame, layout: Layout, key: str) -> list:
     """Partitions to rewrite for ``batch``; at most as many as there are months or buckets."""
-    parts = batch.select(layout.value.alias(layout.column))
-    if not layout.fixed_per_key:
-        keys = T.StructType([batch.schema[key]])
-        stored = read_parts(spark, target, _with_part(keys, layout), layout.column)
-        parts = parts.unionByName(stored.join(batch.select(key), key, "left_semi").select(layout.column))
-    return [r[0] for r in parts.distinct().collect()]
+    own = {r[0] for r in batch.select(layout.value).distinct().collect()}
+    if layout.fixed_per_key:
+        return [*own]
+    others = read_parts(spark, target, _with_part(T.StructType([batch.schema[key]]), layout), layout.column, but=own)
+    return [*own, *(r[0] for r in others.join(batch.select(key), key, "left_semi").select(layout.column).distinct().collect())]
 
 
 def stored_versions(spark: SparkSession, target: str, batch: DataFrame, layout: Layout, key: str = "order_id") -> DataFrame:

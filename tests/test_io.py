@@ -145,3 +145,16 @@ def test_a_stop_before_the_switch_leaves_the_table_as_it_was(spark, scratch, mon
     upsert.apply_batch(spark, scratch, newer, lay)
     costs = {r["order_id"]: r["freight_cost"] for r in upsert.read_target(spark, scratch, lay).collect()}
     assert costs == {"1": 5.0, "2": 100.0}
+
+
+def test_partitions_can_be_chosen_or_left_out_without_reading_them(spark, scratch):
+    lay = upsert.by_month()
+    upsert.apply_batch(spark, scratch, frame(spark, [order(str(m), order_date=D(2025, m, 5)) for m in (1, 2, 3)]), lay)
+    schema = upsert._with_part(RAW_SCHEMA, lay)
+
+    def months(**chosen):
+        files = partitions.read_parts(spark, scratch, schema, lay.column, **chosen).inputFiles()
+        return {f.split("order_month=")[1][:7] for f in files}
+
+    assert months() == {"2025-01", "2025-02", "2025-03"}
+    assert months(values=["2025-02"]) == {"2025-02"} and months(but=["2025-02"]) == {"2025-01", "2025-03"}
