@@ -176,7 +176,7 @@ def judged(measures: DataFrame, model: RuleModel, rules: list[Rule]) -> DataFram
 
     A text fails outright with fewer than ``MIN_WORDS`` words (null and empty texts
     too) or more than ``MAX_REPEAT_PERCENT`` of its words in repeated windows; any
-    other is kept when it is more likely good than not.
+    other is kept unless the rules make it good with a probability below ``MIN_GOOD``.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (measures.withColumn("base_failed", failed).withColumn("p_good", model.probability(rules))
