@@ -430,38 +430,24 @@ def cost_drift(df_with_km: DataFrame) -> DataFrame:
 
 def mode_mix(df: DataFrame) -> DataFrame:
     """Each carrier's share of its orders by shipping mode per order month, and the change in
-    that share from the carrier's previous month with orders of any mode."""
-    counts = df.groupBy("carrier", month_label().alias("order_month"), "shipping_mode").agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    totals = counts.groupBy("carrier", "order_month").agg(F.sum("orders").alias("carrier_orders"))
-    months = totals.withColumn(
-        "previous_month", F.lag("order_month").over(Window.partitionBy("carrier").orderBy("order_month"))
-    )
-    m = months.select(F.col("carrier").alias("m_carrier"), F.col("order_month").alias("m_month"),
-                      "carrier_orders", "previous_month")
-    share = (
-        counts.join(m, counts["carrier"].eqNullSafe(m["m_carrier"]) & (counts["order_month"] == m["m_month"]))
-        .drop("m_carrier", "m_month")
-        .withColumn("share", F.col("orders") / F.col("carrier_orders") * 100.0)
-        .alias("s")
-    )
-    prev = share.select(
-        F.col("carrier").alias("p_carrier"), F.col("order_month").alias("p_month"),
-        F.col("shipping_mode").alias("p_mode"), F.col("share").alias("previous_share"),
-    )
-    cond = (
-        F.col("s.carrier").eqNullSafe(F.col("p_carrier"))
-        & (F.col("s.previous_month") == F.col("p_month"))
-        & F.col("s.shipping_mode").eqNullSafe(F.col("p_mode"))
-    )
-    change = F.col("share") - F.when(F.col("previous_month").isNotNull(), F.coalesce("previous_share", F.lit(0.0)))
-    return share.join(prev, cond, "left").select(
-        F.col("s.carrier").alias("carrier"), F.col("s.order_month").alias("order_month"),
-        F.col("s.shipping_mode").alias("shipping_mode"),
-        F.col("orders").cast("long"), F.col("carrier_orders").cast("long"),
-        round2("share").alias("share_pct"),
-        round2(change).alias("share_change_pp"),
+    that share from the carrier's previous month with orders of any mode.  A mode that had orders
+    in that previous month and has none now has a row too."""
+    counts = df.groupBy("carrier", month_label().alias("order_month"), "shipping_mode").agg(F.count(F.lit(1)).alias("orders"))
+    m = counts.groupBy(F.col("carrier").alias("m_carrier"), F.col("order_month").alias("m_month")).agg(F.sum("orders").alias("now"))
+    months = Window.partitionBy("m_carrier").orderBy("m_month")
+    m = m.select("*", F.lag("now").over(months).alias("before"), F.lead("now").over(months).alias("next"), F.lead("m_month").over(months).alias("next_month"))
+    known = counts.join(m, counts["carrier"].eqNullSafe(m["m_carrier"]) & (counts["order_month"] == m["m_month"]))
+    none = F.lit(0).cast("long")
+    # every count is one of its own month and one to compare with in the carrier's next month
+    own = F.struct(F.col("order_month"), F.col("orders"), none.alias("earlier"), F.col("now"), F.col("before"))
+    later = F.struct(F.col("next_month").alias("order_month"), none.alias("orders"), F.col("orders").alias("earlier"), F.col("next").alias("now"), F.col("now").alias("before"))
+    both = known.select("carrier", "shipping_mode", F.explode(F.array(own, later)).alias("m")).select("carrier", "shipping_mode", "m.*")
+    mix = both.where(F.col("order_month").isNotNull()).groupBy("carrier", "order_month", "shipping_mode").agg(
+        F.sum("orders").alias("orders"), F.sum("earlier").alias("earlier"), F.max("now").alias("carrier_orders"), F.max("before").alias("before"))
+    share = F.col("orders") / F.col("carrier_orders") * 100.0
+    return mix.select(
+        "carrier", "order_month", "shipping_mode", "orders", "carrier_orders", round2(share).alias("share_pct"),
+        round2(share - F.col("earlier") / F.col("before") * 100.0).alias("share_change_pp"),
     )
 
 
@@ -773,19 +759,18 @@ FROM d GROUP BY 1, 2, 3
 """)
 
 CARRIER_MODE_MIX_SHIFT_SQL = _clean("""
-WITH c AS (SELECT carrier, strftime(order_date, '%Y-%m') AS order_month, shipping_mode, count(*) AS orders
-           FROM clean_orders GROUP BY 1, 2, 3),
-     t AS (SELECT carrier, order_month, sum(orders) AS carrier_orders,
-                  lag(order_month) OVER (PARTITION BY carrier ORDER BY order_month) AS previous_month
-           FROM c GROUP BY carrier, order_month),
-     s AS (SELECT c.*, t.carrier_orders, t.previous_month, CAST(c.orders AS DOUBLE) / t.carrier_orders * 100 AS share
-           FROM c JOIN t ON t.carrier IS NOT DISTINCT FROM c.carrier AND t.order_month = c.order_month)
-SELECT s.carrier, s.order_month, s.shipping_mode, s.orders, s.carrier_orders,
-       CAST(round(CAST(s.share AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS share_pct,
-       CAST(round(CAST((s.share - CASE WHEN s.previous_month IS NOT NULL THEN coalesce(p.share, 0.0) END) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0
+WITH c AS (SELECT carrier, strftime(order_date, '%Y-%m') AS m, shipping_mode, count(*) AS orders FROM clean_orders GROUP BY 1, 2, 3),
+     t AS (SELECT carrier, m, sum(orders) AS n, lag(m) OVER (PARTITION BY carrier ORDER BY m) AS previous FROM c GROUP BY carrier, m),
+     s AS (SELECT c.*, CAST(orders AS DOUBLE) / n * 100 AS share FROM c JOIN t ON t.carrier IS NOT DISTINCT FROM c.carrier AND t.m = c.m),
+     modes AS (SELECT DISTINCT t.carrier, t.m, t.n, t.previous, c.shipping_mode
+               FROM t JOIN c ON c.carrier IS NOT DISTINCT FROM t.carrier AND c.m IN (t.m, t.previous))
+SELECT k.carrier, k.m AS order_month, k.shipping_mode, coalesce(s.orders, 0) AS orders, k.n AS carrier_orders,
+       CAST(round(CAST(coalesce(s.share, 0) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0 AS share_pct,
+       CAST(round(CAST((coalesce(s.share, 0) - CASE WHEN k.previous IS NOT NULL THEN coalesce(p.share, 0) END) AS DECIMAL(38, 12)), 2) AS DOUBLE) + 0.0
          AS share_change_pp
-FROM s LEFT JOIN s p ON p.carrier IS NOT DISTINCT FROM s.carrier AND p.order_month = s.previous_month
-                     AND p.shipping_mode IS NOT DISTINCT FROM s.shipping_mode
+FROM modes k
+LEFT JOIN s ON s.carrier IS NOT DISTINCT FROM k.carrier AND s.m = k.m AND s.shipping_mode IS NOT DISTINCT FROM k.shipping_mode
+LEFT JOIN s p ON p.carrier IS NOT DISTINCT FROM k.carrier AND p.m = k.previous AND p.shipping_mode IS NOT DISTINCT FROM k.shipping_mode
 """)
 
 SEGMENT_LATE_COST_SQL = _clean("""

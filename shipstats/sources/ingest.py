@@ -20,7 +20,7 @@ from shipstats.schema import RAW_SCHEMA
 from shipstats.sources.csvio import CSV_OPTIONS, EMPTY_MARK
 from shipstats.sources.tables import conform
 
-CORRUPT, SURPLUS = "_corrupt_record", "_surplus_field"
+CORRUPT, ONLY = "_corrupt_record", "_only_field"
 
 
 @dataclass
@@ -49,27 +49,19 @@ def _field_count(line):
 
 def read_csv_checked(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> Landed:
     names = schema.fieldNames()
-    # Spark keeps the raw text only of records that do not fit the schema, so the
-    # schema asks for one field more than a sound record has.
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, SURPLUS, CORRUPT]])
-    text = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("emptyValue", EMPTY_MARK)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .schema(text_schema)
-        .csv(path)
-    )
-    text = text.select(*[F.when(F.col(c) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in names], SURPLUS, CORRUPT)
+    options = {**CSV_OPTIONS, "emptyValue": EMPTY_MARK, "mode": "PERMISSIVE"}
+    # Spark keeps the raw text of records that do not fit the schema.  One field fits none but a line without separators, which is its own text.
+    raw = (spark.read.options(**options).option("columnNameOfCorruptRecord", CORRUPT).option("enforceSchema", "true")
+           .schema(f"{ONLY} string, {CORRUPT} string").csv(path).select(ONLY, CORRUPT))
+    line = raw.select(F.regexp_replace(F.coalesce(CORRUPT, ONLY), r"\r?\n$", "").alias("raw_text")).where("raw_text is not null")
+    parsed = line.withColumn("__f", F.from_csv("raw_text", ", ".join(f"{n} string" for n in names), options))
+    text = parsed.select("raw_text", *[F.when(F.col(f"__f.{n}") != F.lit(EMPTY_MARK), F.col(f"__f.{n}")).when(F.col(f"__f.{n}").isNotNull(), F.lit("")).alias(n) for n in names])
     typed = {f.name: _parse(f.name, f.dataType) for f in schema.fields}
     bad = F.array_compact(F.array(*[F.when(F.col(n).isNotNull() & typed[n].isNull(), F.lit(n)) for n in names]))
-    sound = F.coalesce(_field_count(F.col(CORRUPT)) == len(names), F.lit(False))
-    checked = text.withColumn("__reason", F.when(~sound, F.lit("malformed line")).when(
+    checked = text.withColumn("reason", F.when(_field_count(F.col("raw_text")) != len(names), F.lit("malformed line")).when(
         F.size(bad) > 0, F.concat(F.lit("unparseable: "), F.array_join(bad, ", "))))
-    rows = conform(checked.filter(F.col("__reason").isNull()).select(*[typed[n].alias(n) for n in names]))
-    # A record with exactly one field too many fits the schema, so its text is written anew.
-    raw_text = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*names, SURPLUS)))
-    return Landed(rows, checked.filter(F.col("__reason").isNotNull()).select(raw_text.alias("raw_text"), F.col("__reason").alias("reason")))
+    rows = conform(checked.filter(F.col("reason").isNull()).select(*[typed[n].alias(n) for n in names]))
+    return Landed(rows, checked.filter(F.col("reason").isNotNull()).select("raw_text", "reason"))
 
 
 def read_parquet_checked(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> Landed:

@@ -65,7 +65,7 @@ def test_csv_values_must_have_their_exact_form(spark, scratch):
     landed = read_csv_checked(spark, f"{scratch}/csv")
     assert [(r["order_id"], r["order_value"], r["origin_region"]) for r in landed.typed.collect()] == [("X7", 10.0, 'M, "x"')]
     kept = {r["raw_text"] for r in landed.quarantine.collect()}
-    assert len(kept) == 6 and kept >= {*bad[:3], *bad[4:]}
+    assert kept == set(bad)
 
 
 def test_publish_replaces_the_whole_table(spark, scratch):

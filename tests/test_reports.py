@@ -160,3 +160,10 @@ def test_overdue_and_breaches(spark):
     assert [(r["order_id"], r["days_overdue"]) for r in od] == [("1", 5)]
     br = metrics.sla_breaches(df).collect()
     assert [(r["order_id"], r["days_late"]) for r in br] == [("2", 3)]
+
+
+def test_a_mode_that_a_carrier_stops_using_shows_in_its_mix(spark):
+    rows = [order("1", order_date=D(2025, 1, 1)), order("2", mode="Express", order_date=D(2025, 1, 1)), order("3", order_date=D(2025, 3, 1)), order("4", order_date=D(2025, 4, 1))]
+    mix = {(r.order_month, r.shipping_mode): (r.orders, r.share_pct, r.share_change_pp) for r in metrics.mode_mix(clean_frame(spark, rows)).collect()}
+    assert mix == {("2025-01", "Standard"): (1, 50.0, None), ("2025-01", "Express"): (1, 50.0, None), ("2025-03", "Standard"): (1, 100.0, 50.0),
+                   ("2025-03", "Express"): (0, 0.0, -50.0), ("2025-04", "Standard"): (1, 100.0, 0.0)}
