@@ -1,4 +1,4 @@
-"""The corridor audit: what loads a hub, what delays a lane, and whether its carriers recover."""
+"""The corridor audit: what loads a hub, what delays a lane, whether its carriers recover, and what is late together."""
 
 from __future__ import annotations
 
@@ -132,3 +132,45 @@ SELECT carrier, origin_region, destination_region, strftime(m, '%Y-%m') AS warni
        CAST(datediff('month', m, back) AS INT) AS months_to_recover
 FROM ended
 """)
+
+# ---------------------------------------------------------------- what is late together
+
+PATTERN_COLUMNS = ["carrier", *LANE, "shipping_mode", "customer_segment"]
+
+
+def late_patterns(df: DataFrame, least: int = 20, least_per_mille: float = 0.5) -> DataFrame:
+    """Every combination of values of PATTERN_COLUMNS, open columns null, that is often late, and how much more often than all deliveries.
+
+    A pattern needs ``least`` late deliveries and ``least_per_mille`` of all late ones.  A
+    missing value is never part of a pattern, but its order counts where that column is
+    open.  Deliveries are counted once per full combination, and patterns are summed from
+    these.  Combinations never late take part too, since they are deliveries of wider patterns.
+    """
+    late = delay_days() > 0
+    cells = materialize_small(delivered(df).groupBy(*PATTERN_COLUMNS).agg(F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late")))
+    every = cells.agg(F.sum("n").alias("all_n"), F.sum("late").alias("all_late"))
+    open_columns = [F.grouping(c).alias(f"__open_{c}") for c in PATTERN_COLUMNS]
+    found = cells.cube(*PATTERN_COLUMNS).agg(F.sum("n").alias("delivered_orders"), F.sum("late").alias("late_orders"), *open_columns)
+    for c in PATTERN_COLUMNS:
+        found = found.where((F.col(f"__open_{c}") == 1) | F.col(c).isNotNull())
+    some_set = sum(F.col(f"__open_{c}").cast("int") for c in PATTERN_COLUMNS) < len(PATTERN_COLUMNS)
+    frequent = found.where(some_set & (F.col("late_orders") >= least)).join(F.broadcast(every)).where(F.col("late_orders") * 1000 >= least_per_mille * F.col("all_late"))
+    rate = F.col("late_orders") / F.col("delivered_orders") * 100.0
+    return frequent.select(*PATTERN_COLUMNS, "delivered_orders", "late_orders", rate.alias("late_percentage"),
+                           (rate / (F.col("all_late") / F.col("all_n") * 100.0)).alias("lift"))
+
+
+LATE_DELIVERY_PATTERNS_SQL = with_cleaning_steps("""
+WITH d AS (SELECT carrier, origin_region, destination_region, shipping_mode, customer_segment,
+                  CAST(actual_delivery_date > promised_delivery_date AS INT) AS late
+           FROM clean_orders WHERE actual_delivery_date IS NOT NULL),
+     g AS (SELECT carrier, origin_region, destination_region, shipping_mode, customer_segment, count(*) AS n, sum(late) AS late,
+                  grouping(carrier) AS a, grouping(origin_region) AS b, grouping(destination_region) AS c, grouping(shipping_mode) AS e, grouping(customer_segment) AS f
+           FROM d GROUP BY CUBE (carrier, origin_region, destination_region, shipping_mode, customer_segment))
+SELECT carrier, origin_region, destination_region, shipping_mode, customer_segment, n AS delivered_orders, late AS late_orders,
+       late / n * 100 AS late_percentage, late / n / (SELECT avg(late) FROM d) AS lift
+FROM g
+WHERE a + b + c + e + f < 5 AND late >= 20 AND late * 2000 >= (SELECT sum(late) FROM d)
+  AND (a = 1 OR carrier IS NOT NULL) AND (b = 1 OR origin_region IS NOT NULL) AND (c = 1 OR destination_region IS NOT NULL)
+  AND (e = 1 OR shipping_mode IS NOT NULL) AND (f = 1 OR customer_segment IS NOT NULL)
+""")

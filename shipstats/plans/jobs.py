@@ -668,3 +668,8 @@ def lane_reallocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_day_to_standard_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight saved per customer segment by sending costly Same Day orders by Standard."""
     return whatif.slower_mode_savings(clean(spark, data_dir), lanes_in(spark, data_dir), service_modes_in(spark, data_dir))
+
+
+def late_delivery_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of carrier, hubs, mode and segment that are often late, with their lift over all deliveries."""
+    return corridors.late_patterns(clean(spark, data_dir))

@@ -122,3 +122,15 @@ def test_savings_count_only_cheaper_switches(spark):
             order("4", mode="Same Day", cost=900.0, weight=None), order("5", mode="Standard", cost=900.0), order("6", mode="Same Day", segment=None, cost=101.0)]
     found = {r.customer_segment: tuple(r)[1:] for r in whatif.slower_mode_savings(frame(spark, rows), lanes, modes).collect()}
     assert found == {"Retail": (3, 1, 500.0, 200.0, 300.0), None: (1, 0, 0.0, 0.0, 0.0)}
+
+
+def test_a_planted_combination_has_the_highest_lift(spark):
+    def orders(name, carrier, mode, late, total, segment="Retail"):
+        return [order(f"{name}{k}", carrier=carrier, mode=mode, segment=segment, actual=D(2025, 7, 20 if k < late else 15)) for k in range(total)]
+
+    rows = orders("a", "A", "Express", 30, 30) + orders("b", "A", "Standard", 2, 60) + orders("c", "B", "Express", 1, 60) + orders("d", None, "Standard", 25, 50, None)
+    found = {(r.carrier, r.shipping_mode): r for r in corridors.late_patterns(frame(spark, rows)).where("origin_region is null and destination_region is null and customer_segment is null").collect()}
+    assert set(found) == {("A", "Express"), ("A", None), (None, "Express"), (None, "Standard")}
+    top = max(found.values(), key=lambda r: r.lift)
+    assert (top.carrier, top.shipping_mode, top.delivered_orders, top.late_orders) == ("A", "Express", 30, 30)
+    assert top.lift == pytest.approx(200 / 58) and found[None, "Standard"].delivered_orders == 110

@@ -82,6 +82,7 @@ CASES = [
     (jobs.lane_capacity_concentration, metrics.LANE_CAPACITY_CONCENTRATION_SQL),
     (jobs.in_transit_ageing, metrics.IN_TRANSIT_AGEING_SQL),
     (jobs.order_history, history.ORDER_HISTORY_SQL),
+    (jobs.late_delivery_patterns, corridors.LATE_DELIVERY_PATTERNS_SQL),
     (jobs.kpi_cube, cube.KPI_CUBE_SQL),
     (jobs.hub_daily_load, corridors.HUB_DAILY_LOAD_SQL),
     (jobs.carrier_recovery_time, corridors.CARRIER_RECOVERY_TIME_SQL),
