@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipstats.functions.expressions import month_label, on_time, round2
+from shipstats.functions.smalltables import materialize_small
 from shipstats.schema import CLEAN_COLUMNS
 
 
@@ -33,8 +35,48 @@ def known_at(history: DataFrame, moment: dt.datetime | Column) -> DataFrame:
     return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))).drop("valid_from", "valid_to")
 
 
+def _next_month_start(moment: str) -> Column:
+    """The first 00:00 UTC of a month after ``moment``."""
+    return F.add_months(F.trunc(F.to_utc_timestamp(moment, F.current_timezone()), "month"), 1)
+
+
+def on_time_vintages(raw: DataFrame) -> DataFrame:
+    """Monthly on-time rate per carrier as known at each month's end, from the first arrival to the last.
+
+    A state counts from the month's end after it arrived until the one after it was
+    replaced.  These changes are summed per carrier, order month and month's end, and
+    then added up, so no order is repeated for the months it stood.  Orders delivered
+    before they were placed never count.
+    """
+    counted = order_history(raw).where(F.col("actual_delivery_date") >= F.col("order_date")).withColumn("ok", on_time().cast("int"))
+    comes = F.struct(_next_month_start("valid_from").alias("known_on"), F.lit(1).alias("n"), F.col("ok").alias("ok"))
+    goes = F.struct(_next_month_start("valid_to").alias("known_on"), F.lit(-1).alias("n"), (-F.col("ok")).alias("ok"))
+    keys = ["carrier", "order_month"]
+    changes = materialize_small(counted.select("carrier", month_label().alias("order_month"), F.explode(F.array(comes, goes)).alias("c"))
+                                .where("c.known_on is not null").groupBy(*keys, "c.known_on").agg(F.sum("c.n").alias("n"), F.sum("c.ok").alias("ok")))
+    last = raw.agg(F.max("ingested_at").alias("latest")).select(_next_month_start("latest").alias("last"))
+    ends = changes.groupBy(*keys).agg(F.min("known_on").alias("first")).join(F.broadcast(last)).select(
+        *keys, F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("known_on"), F.lit(0).alias("n"), F.lit(0).alias("ok"))
+    steps = changes.unionByName(ends).groupBy(*keys, "known_on").agg(F.sum("n").alias("n"), F.sum("ok").alias("ok"))
+    so_far = Window.partitionBy(*keys).orderBy("known_on")
+    known = steps.select("known_on", *keys, F.sum("n").over(so_far).alias("total_orders"), F.sum("ok").over(so_far).alias("on_time_orders"))
+    return known.where("total_orders > 0").withColumn("on_time_percentage", round2(F.col("on_time_orders") / F.col("total_orders") * 100.0))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+OTD_REPORT_VINTAGES_SQL = """
+WITH raw AS (SELECT DISTINCT order_id, order_date, carrier, promised_delivery_date, actual_delivery_date, ingested_at FROM freight_orders),
+     span AS (SELECT date_trunc('month', min(ingested_at)) + INTERVAL 1 MONTH AS a, date_trunc('month', max(ingested_at)) + INTERVAL 1 MONTH AS b FROM raw),
+     cuts AS (SELECT unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS cut FROM span),
+     known AS (SELECT * FROM cuts JOIN raw ON ingested_at < cut
+               QUALIFY row_number() OVER (PARTITION BY cut, order_id ORDER BY ingested_at DESC) = 1)
+SELECT CAST(cut AS DATE) AS known_on, carrier, strftime(order_date, '%Y-%m') AS order_month, count(*) AS total_orders,
+       count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date) AS on_time_orders,
+       CAST(round(CAST(count(*) FILTER (WHERE actual_delivery_date <= promised_delivery_date) / count(*) * 100 AS DECIMAL(38, 12)), 2) AS DOUBLE) AS on_time_percentage
+FROM known WHERE actual_delivery_date >= order_date GROUP BY ALL
+"""
+
 ORDER_HISTORY_SQL = """
 WITH raw AS (SELECT DISTINCT order_id, order_date, shipping_mode, carrier, origin_region, destination_region,
                     CASE WHEN isnan(order_value) THEN NULL ELSE order_value END AS order_value,

@@ -673,3 +673,8 @@ def same_day_to_standard_savings(spark: SparkSession, data_dir: str) -> DataFram
 def late_delivery_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of carrier, hubs, mode and segment that are often late, with their lift over all deliveries."""
     return corridors.late_patterns(clean(spark, data_dir))
+
+
+def otd_report_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly on-time rate per carrier as it was known at each later month end, to see how reported figures changed."""
+    return history.on_time_vintages(orders_in(spark, data_dir))

@@ -34,6 +34,15 @@ def test_history_rebuilds_what_was_known_at_any_time(spark, sf0001):
     assert states.where("valid_to is null").count() == raw.select("order_id").distinct().count()
 
 
+def test_vintages_show_what_each_month_end_knew(spark):
+    june, july, september = dt.datetime(2025, 6, 30, 23), dt.datetime(2025, 7, 1), dt.datetime(2025, 9, 2)
+    placed = {"order_date": D(2025, 6, 5), "promised": D(2025, 6, 9)}
+    rows = [order("1", actual=D(2025, 6, 9), ingested=june, **placed), order("1", actual=D(2025, 6, 10), ingested=july, **placed),
+            order("2", actual=None, ingested=june, **placed), order("2", actual=D(2025, 6, 8), ingested=september, **placed)]
+    known = {r.known_on.month: (r.total_orders, r.on_time_orders, r.on_time_percentage) for r in history.on_time_vintages(frame(spark, rows)).collect()}
+    assert known == {7: (1, 1, 100.0), 8: (1, 0, 0.0), 9: (1, 0, 0.0), 10: (2, 1, 50.0)}
+
+
 def test_hub_load_counts_orders_from_placing_to_arrival(spark):
     rows = [order("1", order_date=D(2025, 7, 10), actual=D(2025, 7, 12), promised=D(2025, 7, 11)),
             order("2", order_date=D(2025, 7, 10), actual=D(2025, 7, 10), promised=D(2025, 7, 11)),

@@ -84,6 +84,7 @@ CASES = [
     (jobs.order_history, history.ORDER_HISTORY_SQL),
     (jobs.late_delivery_patterns, corridors.LATE_DELIVERY_PATTERNS_SQL),
     (jobs.kpi_cube, cube.KPI_CUBE_SQL),
+    (jobs.otd_report_vintages, history.OTD_REPORT_VINTAGES_SQL),
     (jobs.hub_daily_load, corridors.HUB_DAILY_LOAD_SQL),
     (jobs.carrier_recovery_time, corridors.CARRIER_RECOVERY_TIME_SQL),
     (jobs.lane_reallocation_plan, whatif.LANE_REALLOCATION_PLAN_SQL),
