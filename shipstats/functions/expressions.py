@@ -48,6 +48,11 @@ def month_label(d: str | Column = "order_date") -> Column:
     return F.date_format(col(d), "yyyy-MM")
 
 
+def quarter_label(d: str | Column = "order_date") -> Column:
+    """Calendar quarter of a date as yyyy-Qn."""
+    return F.concat(F.year(col(d)).cast("string"), F.lit("-Q"), F.quarter(col(d)).cast("string"))
+
+
 def month_number(d: str | Column) -> Column:
     return F.year(col(d)) * 12 + F.month(col(d)) - 1
 

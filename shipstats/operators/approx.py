@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipstats.functions.expressions import delay_days, month_label
+from shipstats.functions.expressions import delay_days, month_label, quarter_label
 from shipstats.functions.smalltables import join_small, materialize_small
 from shipstats.operators.cleaning import COST_GROUP, COST_LIMIT
 from shipstats.operators.metrics import delivered
 from shipstats.schema import LANE
 
 QUANTILE_ACCURACY = 10_000
+#: Size of stored delay summaries: ranks are off by about 0.1% of the deliveries, and by 1% practically never.
+SUMMARY_SIZE = 2000
 
 
 def delay_quantiles(df: DataFrame, by: list[str] | None = None, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -34,6 +36,29 @@ def delay_quantiles(df: DataFrame, by: list[str] | None = None, accuracy: int =
     )
 
 
+def daily_delay_summaries(df: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
+    """Deliveries and a mergeable summary of their delays (a KLL sketch) per lane and order date.
+
+    A summary holds every delay while there are no more than ``size``, and a bounded
+    number beyond that, so a busy lane's day is no larger than another's.
+    """
+    return delivered(df).groupBy(*LANE, "order_date").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), F.kll_sketch_agg_bigint(delay_days().cast("long"), size).alias("delays"))
+
+
+def period_delay_quantiles(summaries: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
+    """Deliveries and p50, p90 and p99 of delay per lane for each month, each quarter and the whole time ('all').
+
+    Reads ``daily_delay_summaries`` alone; a further day is one more summary to merge.
+    """
+    periods = F.array(month_label(), quarter_label(), F.lit("all"))
+    merged = summaries.select(*LANE, F.explode(periods).alias("period"), "delivered_orders", "delays").groupBy(*LANE, "period").agg(
+        F.sum("delivered_orders").alias("delivered_orders"), F.kll_merge_agg_bigint("delays", size).alias("delays"))
+    ranks = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return merged.select(*LANE, "period", "delivered_orders", *(
+        F.kll_sketch_get_quantile_bigint("delays", F.lit(q)).cast("int").alias(name) for name, q in ranks.items()))
+
+
 def approx_replace_outliers(
     df: DataFrame, c: str = "freight_cost", above: float = COST_LIMIT, by: list[str] | None = None,
     accuracy: int = QUANTILE_ACCURACY,

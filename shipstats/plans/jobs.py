@@ -14,7 +14,7 @@ import datetime as _dt
 import hashlib
 
 from shipstats.functions.expressions import month_label
-from shipstats.operators import approx, cleaning, corridors, cube, enrich, history, metrics, models, network, panels, perturb, sampling, whatif
+from shipstats.operators import approx, cleaning, corridors, cube, enrich, forecast, history, metrics, models, network, panels, perturb, sampling, shifts, whatif
 from shipstats.plans import refresh, report_sql
 from shipstats.plans.context import clean, cleaning_run, fingerprint, movements
 from shipstats.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LANE, RAW_COLUMNS
@@ -678,3 +678,20 @@ def late_delivery_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def otd_report_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly on-time rate per carrier as it was known at each later month end, to see how reported figures changed."""
     return history.on_time_vintages(orders_in(spark, data_dir))
+
+
+def lane_delay_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of delay per lane for every month, quarter and the whole time, merged from
+    one stored summary per lane and day; the orders are read once, to write those."""
+    daily = publish(approx.daily_delay_summaries(movements(spark, data_dir)), output_root(spark, data_dir), "lane_delay_summaries")
+    return approx.period_delay_quantiles(daily)
+
+
+def lane_delay_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a lane's mean delay shifted, and by how much, so that an audit knows when to look."""
+    return shifts.delay_change_points(movements(spark, data_dir))
+
+
+def in_transit_arrival_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected arrival of every shipment in transit, and its chance to keep the promised date."""
+    return forecast.arrival_forecast(movements(spark, data_dir))

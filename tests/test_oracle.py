@@ -2,7 +2,7 @@
 
 import pytest
 
-from shipstats.operators import approx, cleaning, corridors, cube, enrich, history, metrics, models, panels, perturb, whatif
+from shipstats.operators import approx, cleaning, corridors, cube, enrich, forecast, history, metrics, models, panels, perturb, whatif
 from shipstats.plans import jobs
 from shipstats.streaming import feeds
 from tests.oracle import assert_same
@@ -89,6 +89,7 @@ CASES = [
     (jobs.carrier_recovery_time, corridors.CARRIER_RECOVERY_TIME_SQL),
     (jobs.lane_reallocation_plan, whatif.LANE_REALLOCATION_PLAN_SQL),
     (jobs.same_day_to_standard_savings, whatif.SAME_DAY_TO_STANDARD_SAVINGS_SQL),
+    (jobs.in_transit_arrival_forecast, forecast.IN_TRANSIT_ARRIVAL_FORECAST_SQL),
 ]
 
 
