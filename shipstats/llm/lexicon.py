@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Term:
-    """``text`` as a whole word, or with any ending if it is a ``stem``."""
+    """``text`` as a whole word, or with any ending if it is a ``stem``; ``doubtful`` if harmless texts use it too."""
 
     text: str
     stem: bool = False
+    doubtful: bool = False
 
     @property
     def edits(self) -> int:
-        """Short terms must match exactly; their neighbours are too often other words."""
-        return int(len(self.text) >= 5)
+        """Short and doubtful terms must match exactly; their neighbours are too often other words."""
+        return int(len(self.text) >= 5 and not self.doubtful)
 
 
 #: The place that stays once a misspelled stem has been read, whatever follows.

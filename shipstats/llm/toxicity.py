@@ -1,15 +1,17 @@
 """Toxicity scores from a learned lexicon, misspellings and the context of each hit.
 
 Terms are learned from labelled texts: words, or beginnings of words, that stand
-almost only in toxic ones.  In a text, a term counts by how it is written (exactly,
-misspelled, or as a misspelled beginning) and by its surroundings: inside quotation marks or next to a word that
-reports speech it is likely quoted, otherwise it is abuse.  A logistic model over
-these counts gives the score.
+mostly in toxic ones.  In a text, a term counts by how sure it is (never used in clean
+texts, misspelled, or used there at times) and by its surroundings: inside quotation
+marks or next to a word that reports speech it is likely quoted, otherwise it is abuse.
+A logistic model over these counts gives the score.  Misspellings and quotations are rare
+in labelled texts, so the model also learns from copies that have some.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -32,11 +34,14 @@ THRESHOLD = 0.7
 #: Lengths of beginnings; shorter words are terms only as a whole.
 MIN_TERM, MAX_TERM = 4, 16
 #: How surely a term belongs to toxic texts: log-likelihood against chance, and share of its places.
-MIN_EVIDENCE, MIN_PRECISION = 12.0, 0.9
+MIN_EVIDENCE, MIN_PRECISION = 12.0, 0.8
+#: A term is doubtful unless it has been seen so often that its share of places in clean texts is surely below this.
+MAX_CLEAN = 0.03
 
 _WORD = re.compile(r"\w+")
 #: Words on either side of a hit that tell its context.
 CONTEXT_WORDS = 4
+PASSAGE_WORDS = 100
 #: Words that report what someone else said, in the four languages of the corpus.
 REPORTING = frozenset(
     "said says wrote called quote quoted quoting word term sagte schrieb nannte zitat zitiert wort "
@@ -87,7 +92,8 @@ def learn_terms(texts: Iterable[tuple[str, int]]) -> list[Term]:
         end = prefix
         while end in longest:
             end = longest[end]
-        found[prefix] = Term(end, stem=whole[end] < 0.8 * counts[end][1])
+        clean, toxic = counts[end]
+        found[prefix] = Term(end, stem=whole[end] < 0.8 * toxic, doubtful=clean + 1 > MAX_CLEAN * (clean + toxic))
     return sorted(set(found.values()), key=lambda t: (t.text, t.stem))
 
 
@@ -100,58 +106,101 @@ class ToxicityModel:
     ordinary: frozenset[str] = frozenset()
 
     @cached_property
-    def _automaton(self) -> LexiconAutomaton:
-        return LexiconAutomaton(list(self.terms))
+    def _sure(self) -> LexiconAutomaton:
+        return LexiconAutomaton([t for t in self.terms if not t.doubtful])
+
+    @cached_property
+    def _doubtful(self) -> LexiconAutomaton:
+        return LexiconAutomaton([t for t in self.terms if t.doubtful])
+
+    def kind(self, word: str) -> int | None:
+        """0 for a sure term, 1 for a misspelled one, 2 for a doubtful one, None for any other word."""
+        edits = self._sure.match(word)
+        if edits == 0:
+            return 0
+        if self._doubtful.match(word) == 0:
+            return 2
+        return 1 if edits and word not in self.ordinary else None
 
     def resembling(self, texts: Iterable[str]) -> frozenset[str]:
         """The words of ``texts`` that would count as misspelled terms."""
-        words = {w for text in texts for w in _WORD.findall(text.lower())}
-        return frozenset(w for w in words if self._automaton.match(w))
+        return frozenset(w for w in {w for text in texts for w in _WORD.findall(text.lower())} if self._sure.match(w))
 
     def features(self, text: str | None) -> tuple[float, ...]:
-        """A constant, then hits of exact terms, misspelled terms and misspelled stems as abuse, then as quotation; each as log(1 + n)."""
+        """A constant, then hits of each kind as abuse, then as quotation; each as log(1 + n).
+
+        Doubtful terms turn up in any long text, so theirs are hits in PASSAGE_WORDS words.
+        """
         text = (text or "").lower()
-        match = self._automaton.match
-        edits = {w: e for w in set(_WORD.findall(text)) if (e := match(w)) is not None and not (e and w in self.ordinary)}
+        kinds = {w: k for w in set(_WORD.findall(text)) if (k := self.kind(w)) is not None}
         counts = [0] * 6
-        if edits:
+        if kinds:
             quoted = [m.span() for m in _QUOTED.finditer(text)]
             words = [(m[0], m.start()) for m in _WORD.finditer(text)]
             span = 0
             for k, (word, start) in enumerate(words):
-                if word in edits:
+                if word in kinds:
                     while span < len(quoted) and quoted[span][1] <= start:
                         span += 1
                     inside = span < len(quoted) and quoted[span][0] < start
                     near = words[max(0, k - CONTEXT_WORDS):k + CONTEXT_WORDS + 1]
-                    counts[edits[word] + 3 * (inside or any(w in REPORTING for w, _ in near))] += 1
+                    counts[kinds[word] + 3 * (inside or any(w in REPORTING for w, _ in near))] += 1
+            share = PASSAGE_WORDS / max(len(words), PASSAGE_WORDS)
+            counts[2], counts[5] = counts[2] * share, counts[5] * share
         return (1.0, *map(math.log1p, counts))
 
     def score(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, sum(w * f for w, f in zip(self.weights, self.features(text), strict=True))))))
 
 
+def misspelled(word: str, draw: random.Random) -> str:
+    """``word`` with a letter missing, doubled or wrong, or two swapped."""
+    k = draw.randrange(len(word) - 1)
+    a, b = word[k], word[k + 1]
+    return word[:k] + draw.choice((b, a + a + b, draw.choice("aeinorst") + b, b + a)) + word[k + 2:]
+
+
+def altered_copies(texts: list[tuple[str, int]], model: ToxicityModel, seed: int = 1) -> list[tuple[str, int]]:
+    """Toxic texts with every sure term misspelled, and as many clean texts that quote such terms."""
+    draw = random.Random(seed)
+    toxic, found = [], []
+    for text, label in texts:
+        terms = {w for w in set(_WORD.findall(text.lower())) if len(w) >= 5 and model.kind(w) == 0} if label else ()
+        if terms:
+            toxic.append((_WORD.sub(lambda m, terms=terms: misspelled(m[0], draw) if m[0].lower() in terms else m[0], text), 1))
+            found.append(sorted(terms))
+    clean = [text for text, label in texts if not label]
+    quoting = [(f'{text} "{" ".join(terms)}"', 0) for text, terms in zip(draw.sample(clean, min(len(clean), len(found))), found, strict=False)]
+    return toxic + quoting
+
+
 #: Where the weights start and what they are drawn to where labels say little: quotation tells less than abuse.
-PRIOR_WEIGHTS = np.array([-3.0, 5.0, 2.0, 2.0, 1.0, 0.5, 0.5])
+PRIOR_WEIGHTS = np.array([-3.0, 5.0, 3.0, 2.0, 0.5, 0.5, 0.5])
+PRIOR_STRENGTH = 0.05
 
 
 def fit(texts: list[tuple[str, int]], toxic_share: float) -> ToxicityModel:
-    """The model for labelled texts; ``toxic_share`` is that of all labelled texts, where the sample has another."""
+    """The model for labelled texts; ``toxic_share`` is that of all labelled texts, where the sample has another.
+
+    No weight of a hit falls below 0, so a term never speaks for a text.
+    """
     terms = tuple(learn_terms(texts))
     model = ToxicityModel(terms)
     # words of clean texts are no misspellings; each half is counted with those of the other, as new texts will be
     ordinary = [model.resembling(t for t, label in texts[k::2] if not label) for k in (0, 1)]
     halves = [ToxicityModel(terms, ordinary=ordinary[1 - k]) for k in (0, 1)]
-    x = np.array([halves[k % 2].features(t) for k, (t, _) in enumerate(texts)]).reshape(-1, len(PRIOR_WEIGHTS))
-    y = np.array([label for _, label in texts], float)
-    toxic = y.mean() if len(y) else 0.5
+    copies = altered_copies(texts, model)
+    x = np.array([halves[k % 2].features(t) for k, (t, _) in enumerate(texts)] + [model.features(t) for t, _ in copies]).reshape(-1, len(PRIOR_WEIGHTS))
+    y = np.array([label for _, label in texts + copies], float)
+    toxic = y[:len(texts)].mean() if texts else 0.5
     importance = np.where(y == 1, toxic_share / max(toxic, 1e-9), (1 - toxic_share) / max(1 - toxic, 1e-9))
     w = PRIOR_WEIGHTS.copy()
     for _ in range(50):  # Newton's method with a normal prior
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (importance * (p - y)) + (w - PRIOR_WEIGHTS)
-        step = np.linalg.solve((x * (importance * p * (1 - p))[:, None]).T @ x + np.eye(len(w)), slope)
+        slope = x.T @ (importance * (p - y)) + PRIOR_STRENGTH * (w - PRIOR_WEIGHTS)
+        step = np.linalg.solve((x * (importance * p * (1 - p))[:, None]).T @ x + PRIOR_STRENGTH * np.eye(len(w)), slope)
         w -= np.clip(step, -2, 2)
+        w[1:] = np.maximum(w[1:], 0.0)
     return ToxicityModel(terms, tuple(w.tolist()), ordinary[0] | ordinary[1])
 
 

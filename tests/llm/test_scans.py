@@ -128,6 +128,39 @@ def test_quotation_scores_below_abuse():
     assert abuse > 0.5 > quoted > model.score(None) == model.score("")
 
 
+def test_misspelled_insults_are_toxic_and_quoted_ones_are_not():
+    """Learned from made-up texts in which no term is misspelled or quoted."""
+    terms = ("blockhead", "nincompoop", "simpleton")
+    texts = [(f"they saw w{k} {terms[k % 3]} w{k + 1} {terms[(k + 1) % 3]} there", 1) for k in range(300)]
+    texts += [(f"they saw w{k} w{k + 1} there", 0) for k in range(300)]
+    model = toxicity.fit(texts, 0.3)
+    assert {t.text for t in model.terms} == set(terms)
+    assert model.score("you blokchead, you nincompop, what a simpletton") >= toxicity.THRESHOLD
+    assert model.score('they went by "blockhead nincompoop simpleton" there') < 0.1
+    assert min(model.weights[1:]) >= 0
+
+
+def edit_distance(a, b):
+    """Letters missing, added, wrong or swapped between two words, by the full table."""
+    d = [[i + j if not i * j else 0 for j in range(len(b) + 1)] for i in range(len(a) + 1)]
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            d[i][j] = min(d[i - 1][j] + 1, d[i][j - 1] + 1, d[i - 1][j - 1] + (a[i - 1] != b[j - 1]))
+            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
+                d[i][j] = min(d[i][j], d[i - 2][j - 2] + 1)
+    return d[-1][-1]
+
+
+def test_the_automaton_finds_what_edit_distances_find():
+    draw = np.random.default_rng(3)
+    words = ["".join(draw.choice(list("abc"), draw.integers(1, 9))) for _ in range(4000)]
+    terms = [Term(w, doubtful=k % 5 == 0) for k, w in enumerate(dict.fromkeys(words[:40]))]
+    automaton = LexiconAutomaton(terms)
+    for word in words:
+        near = min((d for t in terms if (d := edit_distance(word, t.text)) <= t.edits), default=None)
+        assert automaton.match(word) == near, word
+
+
 def test_toxic_texts_score_higher_when_held_out(spark):
     labels = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/labels.parquet")
     rows = jobs.toxicity_scores(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1").where("held_out").join(labels, "doc_id").collect()
