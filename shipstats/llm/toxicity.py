@@ -42,6 +42,8 @@ _WORD = re.compile(r"\w+")
 #: Words on either side of a hit that tell its context.
 CONTEXT_WORDS = 4
 PASSAGE_WORDS = 100
+#: About so many words are remembered with their kind; texts repeat most of theirs.
+KNOWN_WORDS = 100_000
 #: Words that report what someone else said, in the four languages of the corpus.
 REPORTING = frozenset(
     "said says wrote called quote quoted quoting word term sagte schrieb nannte zitat zitiert wort "
@@ -113,6 +115,10 @@ class ToxicityModel:
     def _doubtful(self) -> LexiconAutomaton:
         return LexiconAutomaton([t for t in self.terms if t.doubtful])
 
+    @cached_property
+    def _kinds(self) -> dict[str, int | None]:
+        return {}
+
     def kind(self, word: str) -> int | None:
         """0 for a sure term, 1 for a misspelled one, 2 for a doubtful one, None for any other word."""
         edits = self._sure.match(word)
@@ -132,19 +138,24 @@ class ToxicityModel:
         Doubtful terms turn up in any long text, so theirs are hits in PASSAGE_WORDS words.
         """
         text = (text or "").lower()
-        kinds = {w: k for w in set(_WORD.findall(text)) if (k := self.kind(w)) is not None}
+        words = _WORD.findall(text)
+        known = self._kinds
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        distinct = set(words)
+        known.update((w, self.kind(w)) for w in distinct.difference(known))
+        kinds = {w: k for w in distinct if (k := known[w]) is not None}
         counts = [0] * 6
         if kinds:
             quoted = [m.span() for m in _QUOTED.finditer(text)]
-            words = [(m[0], m.start()) for m in _WORD.finditer(text)]
+            starts = [m.start() for m in _WORD.finditer(text)] if quoted else []
             span = 0
-            for k, (word, start) in enumerate(words):
-                if word in kinds:
-                    while span < len(quoted) and quoted[span][1] <= start:
-                        span += 1
-                    inside = span < len(quoted) and quoted[span][0] < start
-                    near = words[max(0, k - CONTEXT_WORDS):k + CONTEXT_WORDS + 1]
-                    counts[kinds[word] + 3 * (inside or any(w in REPORTING for w, _ in near))] += 1
+            for k in [k for k, word in enumerate(words) if word in kinds]:
+                while span < len(quoted) and quoted[span][1] <= starts[k]:
+                    span += 1
+                inside = span < len(quoted) and quoted[span][0] < starts[k]
+                near = words[max(0, k - CONTEXT_WORDS):k + CONTEXT_WORDS + 1]
+                counts[kinds[words[k]] + 3 * (inside or not REPORTING.isdisjoint(near))] += 1
             share = PASSAGE_WORDS / max(len(words), PASSAGE_WORDS)
             counts[2], counts[5] = counts[2] * share, counts[5] * share
         return (1.0, *map(math.log1p, counts))
