@@ -32,6 +32,8 @@ REACH = 0.04
 #: Ranges are made larger rather than hold fewer vectors than this, and more of them are made rather than hold more.
 LEAST_ROWS, MOST_ROWS = 100, 50_000
 SAMPLE_VECTORS = 10_000
+#: Queries that an exact search compares with one block of MOST_ROWS vectors at a time.
+MOST_QUERIES = 20_000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -130,7 +132,21 @@ def _search(k: int):
     return search
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, curves: int = CURVES) -> DataFrame:
+def _in_blocks(searched: DataFrame, candidates: DataFrame, most_queries: int, most_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables in blocks of bounded size, each once for every block of the other; ``range`` numbers the pairs of blocks."""
+    across, down = (max(1, -(-df.count() // most)) for df, most in ((searched, most_queries), (candidates, most_rows)))
+
+    def own(column: str, blocks: int):
+        return F.pmod(F.xxhash64(column), F.lit(blocks))
+
+    looking = searched.select("query_id", "embedding", F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("there"))
+    rows = candidates.select("vec_id", "embedding", F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("there"))
+    looking = looking.select((F.col("there") * across + own("query_id", across)).alias("range"), "query_id", "embedding")
+    rows = rows.select((own("vec_id", down) * across + F.col("there")).alias("range"), "vec_id", "embedding")
+    return looking, rows
+
+
+def nearest(vectors: DataFrame, is_query, k: int = 20, curves: int = CURVES, exact: bool = False) -> DataFrame:
     """The ``k`` nearest vectors found for each query: (query_id, rank, vec_id, score).
 
     ``is_query`` is a condition on vec_id.  ``score`` is the inner product in double
@@ -140,6 +156,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, curves: int = CURVES) ->
 
     Of equal vectors only the k + 1 with the smallest ids can be among anyone's
     nearest, so the others are searched for but not searched; equal queries share one search.
+
+    With ``exact`` every query is compared with every vector, block by block, and no curve is laid.
     """
     usable = stage(_usable(vectors), "vectors")
     empty = "query_id long, rank int, vec_id long, score double"
@@ -151,7 +169,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, curves: int = CURVES) ->
     n = candidates.count()
     ranges = max(1, min(RANGES, n // LEAST_ROWS), n // MOST_ROWS)
     reach = max(1, round(ranges * REACH))
-    laid = lay_curves(np.array([r.embedding for r in sample], float), np.array([r.vec_id for r in sample]), ranges, curves)
+    laid = lay_curves(np.array([r.embedding for r in sample], float), np.array([r.vec_id for r in sample]), ranges, 0 if exact else curves)
 
     def along_curves(steps: range):
         def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,8 +185,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, curves: int = CURVES) ->
 
     queries = usable.where(is_query)
     searched = stage(queries.groupBy("embedding").agg(F.min("vec_id").alias("query_id")), "queries")
-    rows = candidates.mapInArrow(along_curves(range(1)), "range long, vec_id long, embedding array<float>")
-    looking = searched.select("query_id", "embedding").mapInArrow(along_curves(range(-reach, reach + 1)), "range long, query_id long, embedding array<float>")
+    if exact:
+        looking, rows = _in_blocks(searched, candidates, MOST_QUERIES, MOST_ROWS)
+    else:
+        rows = candidates.mapInArrow(along_curves(range(1)), "range long, vec_id long, embedding array<float>")
+        looking = searched.select("query_id", "embedding").mapInArrow(along_curves(range(-reach, reach + 1)), "range long, query_id long, embedding array<float>")
     found = (looking.groupBy("range").cogroup(rows.groupBy("range")).applyInArrow(_search(k + 1), "query_id long, vec_id long, score double")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = [F.desc("score"), F.col("vec_id")]

@@ -261,14 +261,18 @@ def test_articles_of_different_kinds_are_kept_together():
     assert article("<body><p>x</p><main><article class=a>One half.</article><article class=b>Another.</article></main>") == "One half. Another."
 
 
-def test_neighbours_of_random_vectors(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_neighbours_of_random_vectors(spark, monkeypatch, exact):
+    monkeypatch.setattr(curves, "MOST_QUERIES", 70)  # several blocks on either side
     rng = np.random.default_rng(9)
     made = rng.normal(size=(6000, 32)).astype(np.float32)
     made[100:2100] = made[100]  # a third of all vectors are equal
     rows = [(k, v.tolist()) for k, v in enumerate(made)]
     odd = [(7000, None), (7020, [0.0] * 32), (7040, [float("nan")] * 32), (7060, [None] * 32), (None, [1.0] * 32), (7080, [1.0]), rows[0]]
     found = {}
-    for r in curves.nearest(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0).collect():
+    if exact:
+        monkeypatch.setattr(curves, "MOST_ROWS", 1500)
+    for r in curves.nearest(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, exact=exact).collect():
         found.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
     products = made.astype(np.float64) @ made.astype(np.float64).T
     hits = 0
@@ -279,7 +283,7 @@ def test_neighbours_of_random_vectors(spark):
         assert sorted(r for r, _, _ in got) == list(range(1, 21))
         assert all(abs(s - products[q, i]) < 1e-9 for _, i, s in got)
         hits += len({i for _, i, _ in got} & set(true))
-    assert hits / (20 * len(found)) >= 0.9
+    assert hits / (20 * len(found)) >= (1 if exact else 0.9)
 
 
 @pytest.mark.parametrize("n", [0, 1, 5])
