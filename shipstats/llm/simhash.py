@@ -134,7 +134,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS, crowd: int = CROWD) -> Da
 
 def _pairs(stored: DataFrame, looked_up: DataFrame, segments: list[tuple[int, int]], max_bits: int) -> DataFrame:
     n = len(segments)
-    other = looked_up.withColumnRenamed("fp", "other")
+    # Spark takes an exploded table for as small as its source and would broadcast it.
+    other = looked_up.withColumnRenamed("fp", "other").hint("merge")
     found = stored.join(other, ["start", "value"]).where(F.col("fp") < F.col("other"))
     found = found.withColumn("diff", F.col("fp").bitwiseXOR(F.col("other")))
     for length in range(3, n):
