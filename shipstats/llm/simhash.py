@@ -155,7 +155,7 @@ def _midpoint_stars(members: DataFrame, max_bits: int) -> DataFrame:
         if radius <= max_bits // 2:
             inner = reached
     hubs = inner.groupBy("mid").agg(F.min("fp").alias("hub"))
-    return (reached.join(hubs, "mid").where(F.col("fp") != F.col("hub"))
+    return (reached.join(hubs.hint("merge"), "mid").where(F.col("fp") != F.col("hub"))
             .select(F.col("fp").alias("a"), F.col("hub").alias("b")).distinct())
 
 

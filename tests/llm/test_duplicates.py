@@ -129,7 +129,7 @@ def test_perfect_hash_numbers_every_key_once():
 def test_lookup_values_are_never_broadcast(spark):
     """Each fingerprint has 69 of them, so a table that looks small would fill the driver's memory."""
     prints = spark.range(3000).select(F.xxhash64("id").alias("fp"))
-    for crowd in (simhash.CROWD,):
+    for crowd in (simhash.CROWD, 0):
         plan = simhash.links(prints, crowd=crowd)._jdf.queryExecution().executedPlan().toString()
         inner = [line for line in plan.splitlines() if "Join" in line and "Inner" in line]
         assert inner and all("SortMergeJoin" in line for line in inner)
