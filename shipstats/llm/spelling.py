@@ -137,7 +137,8 @@ def near_pairs(words: DataFrame) -> DataFrame:
     ``words`` (word, n) holds letters as :func:`letter_runs` gives them, at least 4 in each word.
     """
     ranks = bigram_ranks(words)
-    met = _keyed(words, pivot_keys, ranks, "p").join(_keyed(words, prefix_keys, ranks, "q"), "key")
+    # Spark takes the keys for as small a table as the words and would broadcast them.
+    met = _keyed(words, pivot_keys, ranks, "p").join(_keyed(words, prefix_keys, ranks, "q").hint("merge"), "key")
     near = met.where((F.col("p") != F.col("q")) & (F.abs(F.length("p") - F.length("q")) <= 1) & (F.levenshtein("p", "q", 1) == 1))
     ordered = F.col("p") < F.col("q")
     return near.select(F.least("p", "q").alias("a"), F.when(ordered, F.col("n_p")).otherwise(F.col("n_q")).alias("n_a"),

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from shipstats.llm import spelling
+from shipstats.sources.storage import stage
 from tests.llm.rows import documents
 
 LETTERS = "abcdéß"
@@ -82,3 +83,10 @@ def test_no_words(spark):
 def test_shorter_words_are_refused(spark):
     with pytest.raises(ValueError):
         spelling.spelling_variants(documents(spark), min_chars=3)
+
+
+def test_keys_are_never_broadcast(spark):
+    """Each word has dozens of them, so a table that looks small would fill the driver's memory."""
+    words = stage(spark.createDataFrame([(w, 3) for w in made_up_words()], "word string, n long"), "words")
+    plan = spelling.near_pairs(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
