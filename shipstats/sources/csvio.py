@@ -27,9 +27,13 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder, replacing what is there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+#: Fields may hold line breaks, so one task reads a file from start to end; this keeps files near 100 MB.
+FILE_ROWS = 500_000
+
+
+def write_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write ``df`` as a CSV folder of files of at most ``file_rows`` rows, replacing what is there."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 # The reader turns a parsed value equal to ``nullValue`` into NULL, and a quoted

@@ -31,6 +31,14 @@ def test_csv_round_trip_keeps_values(spark, scratch):
         assert fh.readline().strip() == ",".join(CLEAN_SCHEMA.fieldNames())
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch):
+    """One task reads a whole file, since fields may hold line breaks."""
+    df = frame(spark, odd_rows()).drop("ingested_at").coalesce(1)
+    csvio.write_csv(df, f"{scratch}/clean", file_rows=3)
+    assert len([f for f in os.listdir(f"{scratch}/clean") if f.endswith(".csv")]) == 2
+    assert sorted(csvio.read_csv(spark, f"{scratch}/clean", CLEAN_SCHEMA).collect()) == sorted(df.collect())
+
+
 def test_raw_csv_ingest_quarantines_bad_rows(spark, scratch):
     raw = frame(spark, odd_rows())
     csvio.write_csv(raw, f"{scratch}/good")
