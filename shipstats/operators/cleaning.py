@@ -43,16 +43,34 @@ COST_GROUP = ["shipping_mode", "carrier"]
 # ---------------------------------------------------------------- versions
 
 
-def latest_versions(df: DataFrame, key: str = "order_id", order: str = "ingested_at") -> DataFrame:
+# Keys with a larger share of the rows than this are thinned out before the shuffle.
+FREQUENT_SHARE = 0.001
+
+
+def newest_rows(df: DataFrame, key: str = "order_id", order: str = "ingested_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
-    Planned as a partial top-1 per key before the shuffle and a final top-1
-    after it, so repeated versions are thinned out map-side.
+    Planned as a top-1 per key on both sides of a shuffle, or as one without a
+    shuffle where the rows of a key already lie together.
     """
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
+def latest_versions(df: DataFrame, key: str = "order_id", order: str = "ingested_at", partitions: int | None = None) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order``; dealt by key to ``partitions`` if given.
+
+    A top-1 before the shuffle sorts whatever a task reads, which for whole input
+    splits means sorting on disk.  Only NULL and the keys that may be frequent, at
+    most 1 / ``FREQUENT_SHARE`` of them, go through it, so that none lands whole in
+    one task; all other rows are first sorted after the shuffle, in its smaller parts.
+    """
+    found = df.stat.freqItems([key], FREQUENT_SHARE).first()[0]
+    frequent = F.col(key).isNull() | F.col(key).isin([k for k in found or () if k is not None])
+    thinned = newest_rows(df.filter(frequent), key, order).unionByName(df.filter(~frequent))
+    return newest_rows(thinned.repartition(*([partitions] if partitions else []), key), key, order)
+
+
 def current_orders(raw: DataFrame) -> DataFrame:
     """Current state of every order: its latest ingested version, 13 columns."""
     return latest_versions(raw).select(*RAW_COLUMNS)

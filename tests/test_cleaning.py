@@ -93,6 +93,20 @@ def test_repair_by_segment_treats_null_segment_as_group(spark):
     assert out["5"]["weight_kg"] == 30.0
 
 
+def test_only_frequent_orders_are_sorted_before_the_shuffle(spark):
+    ids = F.when(F.col("id") % 2 == 0, F.lit("often")).when(F.col("id") % 101 == 0, F.lit(None)).otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 40_000, 1, 4).select(ids.alias("order_id"), F.timestamp_seconds(F.col("id")).alias("ingested_at"))
+    latest = cleaning.latest_versions(rows)
+    got = {r[0]: r[1].timestamp() for r in latest.collect()}
+    assert len(got) == latest.count() == 19_804
+    assert got["often"] == 39_998 and got[None] == 39_895 and got["1"] == 1
+    planned = cleaning.latest_versions(rows)._jdf.queryExecution().executedPlan().toString()
+    below = planned.split("Union")[1].split("\n")
+    sorts = [line.split("Sort [")[0] for line in below if "Sort [" in line]
+    # Only the first branch of the union, drawn with a colon, may sort.
+    assert sorts and all(":" in indent for indent in sorts)
+
+
 def test_validation_rules_and_duplicate_profile(spark):
     rows = [
         order("1", actual=dt.date(2025, 7, 1), cost=-5.0, segment=None),
