@@ -24,6 +24,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{row['n']}-{(row['h'] or 0) & (1 << 64) - 1:016x}"
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total length of the files under ``path``; reads no file's content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
 def cleaning_run(spark: SparkSession, data_dir: str) -> CleaningRun:
     path = table_path(data_dir, "freight_orders")
     key = (spark.sparkContext.applicationId, path, fingerprint(spark, path))

@@ -16,7 +16,7 @@ import hashlib
 from shipstats.functions.expressions import month_label
 from shipstats.operators import approx, cleaning, corridors, cube, enrich, forecast, history, metrics, models, network, panels, perturb, sampling, shifts, whatif
 from shipstats.plans import refresh, report_sql
-from shipstats.plans.context import clean, cleaning_run, fingerprint, movements
+from shipstats.plans.context import clean, cleaning_run, fingerprint, movements, stored_bytes
 from shipstats.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LANE, RAW_COLUMNS
 from shipstats.sources import csvio, partitions, upsert
 from shipstats.sources.ingest import land_orders
@@ -552,13 +552,18 @@ def incremental_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed in arrival batches (one per ingest month) to a current-orders table
     partitioned by order month, so each batch rewrites only the months it touches."""
     raw = orders_in(spark, data_dir)
-    target, layout = run_folder(spark, data_dir, "current-orders"), upsert.by_month()
+    target, layout = run_folder(spark, data_dir, "current-orders"), monthly_layout(spark, data_dir)
     months = [r[0] for r in raw.select(F.date_format("ingested_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
     for m in months:
         upsert.apply_batch(spark, target, arrivals_in_month(raw, m), layout)
     return upsert.read_target(spark, target, layout)
 
 
+def monthly_layout(spark: SparkSession, data_dir: str) -> upsert.Layout:
+    """Current orders by month, with a bucket for every 32 MB of the feed, so that a task's share does not grow with it."""
+    return upsert.by_month(buckets=max(8, stored_bytes(spark, table_path(data_dir, "freight_orders")) >> 25))
+
+
 def arrivals_in_month(raw: DataFrame, month: str) -> DataFrame:
     """Rows that arrived in ``month`` (yyyy-MM), as a range on ``ingested_at`` so the filter
     reaches the Parquet scan and skips row groups of other months."""
@@ -609,7 +614,7 @@ def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed streamed into a current-state table, newest version per order."""
-    target, layout = run_folder(spark, data_dir, "current-state"), upsert.by_month()
+    target, layout = run_folder(spark, data_dir, "current-state"), monthly_layout(spark, data_dir)
     feeds.current_state(_stream(spark, data_dir), target, f"{target}-checkpoint", layout)
     return upsert.read_target(spark, target, layout)
 

@@ -155,6 +155,30 @@ def test_a_stop_before_the_switch_leaves_the_table_as_it_was(spark, scratch, mon
     assert costs == {"1": 5.0, "2": 100.0}
 
 
+def test_a_batch_is_merged_without_shuffling_stored_rows(spark, scratch):
+    lay = upsert.by_month()
+    first = frame(spark, [order(str(i), order_date=D(2025, 1 + i % 3, 5)) for i in range(20)])
+    upsert.apply_batch(spark, scratch, first, lay)
+    newer = frame(spark, [order(str(i), cost=5.0, ingested=T0 + dt.timedelta(hours=1)) for i in range(5)])
+    buckets = partitions.Buckets("order_id", lay.buckets)
+    schema = upsert._with_part(RAW_SCHEMA, lay)
+    with partitions.bucketed_parts(spark, scratch, schema, lay.column, buckets) as stored:
+        rows = upsert.merged(stored, newer.repartition(lay.buckets, "order_id"), lay)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "REPARTITION_BY_NUM" in plan
+        assert rows.filter("freight_cost = 5").count() == 5 and rows.count() == 20
+
+
+def test_a_table_stored_in_other_buckets_or_none_is_still_merged(spark, scratch):
+    rows = [order(str(i) if i else None, order_date=D(2025, 1 + i % 3, 5) if i % 4 else None) for i in range(20)]
+    few, more = upsert.by_month(buckets=2), upsert.by_month(buckets=3)
+    partitions.replace_parts(frame(spark, rows[:9]).withColumn(few.column, few.value), scratch, few.column)
+    for lay, part in ((few, rows[9:15]), (more, rows[15:]), (more, rows[2:12])):
+        upsert.apply_batch(spark, scratch, frame(spark, part), lay)
+    key = F.coalesce("order_id", F.lit(""))
+    assert upsert.read_target(spark, scratch, more).orderBy(key).collect() == frame(spark, rows).orderBy(key).collect()
+
+
 def test_partitions_can_be_chosen_or_left_out_without_reading_them(spark, scratch):
     lay = upsert.by_month()
     upsert.apply_batch(spark, scratch, frame(spark, [order(str(m), order_date=D(2025, m, 5)) for m in (1, 2, 3)]), lay)
