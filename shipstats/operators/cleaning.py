@@ -45,6 +45,8 @@ COST_GROUP = ["shipping_mode", "carrier"]
 
 # Keys with a larger share of the rows than this are thinned out before the shuffle.
 FREQUENT_SHARE = 0.001
+# Rows of the feed that one task sorts to find the current orders; about 60 MB in memory.
+ROWS_A_PART = 250_000
 
 
 def newest_rows(df: DataFrame, key: str = "order_id", order: str = "ingested_at") -> DataFrame:
@@ -72,8 +74,13 @@ def latest_versions(df: DataFrame, key: str = "order_id", order: str = "ingested
 
 
 def current_orders(raw: DataFrame) -> DataFrame:
-    """Current state of every order: its latest ingested version, 13 columns."""
-    return latest_versions(raw).select(*RAW_COLUMNS)
+    """Current state of every order: its latest ingested version, 13 columns.
+
+    The feed's row count decides the number of parts after the shuffle, so that a
+    part still fits a task's memory when the feed grows; Spark deals out small feeds.
+    """
+    parts = raw.count() // ROWS_A_PART
+    return latest_versions(raw, partitions=parts if parts > 1 else None).select(*RAW_COLUMNS)
 
 
 # ---------------------------------------------------------------- rule 1

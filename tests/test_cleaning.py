@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from shipstats.functions.medians import exact_medians
 from shipstats.operators import cleaning
 from shipstats.operators.cleaning import CleaningRun
+from shipstats.schema import RAW_SCHEMA
 from tests.fixtures import T0, cleaning_rows, frame, order
 
 import datetime as dt
@@ -107,6 +108,18 @@ def test_only_frequent_orders_are_sorted_before_the_shuffle(spark):
     assert sorts and all(":" in indent for indent in sorts)
 
 
+def test_parts_of_the_current_orders_do_not_grow_with_the_feed(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_A_PART", 1_000)
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields[1:-1]]
+    order_id, arrival = (F.col("id") % 30_000).cast("string"), F.timestamp_seconds(F.col("id"))
+    raw = spark.range(40_000).select(order_id.alias("order_id"), *columns, arrival.alias("ingested_at"))
+    current = cleaning.current_orders(raw)
+    parts = current.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.min("ingested_at").alias("first")).collect()
+    assert sum(p["n"] for p in parts) == 30_000
+    assert max(p["n"] for p in parts) < 1_500
+    assert min(p["first"] for p in parts).timestamp() == 10_000
+
+
 def test_validation_rules_and_duplicate_profile(spark):
     rows = [
         order("1", actual=dt.date(2025, 7, 1), cost=-5.0, segment=None),
